@@ -330,3 +330,33 @@ def public(staged: DataFrame, table: str) -> DataFrame:
     cols = {"stg_games": schemas.STG_GAMES, "stg_player_box": schemas.STG_PLAYER_BOX,
             "stg_teams": schemas.STG_TEAMS, "stg_players": schemas.STG_PLAYERS}[table]
     return staged.select(*cols)
+
+
+def merge_staged(existing: DataFrame | None, incoming: DataFrame, table: str) -> DataFrame:
+    """Upsert staged rows by key, never deleting: the later arrival of each key wins.
+
+    Both sides carry their arrival columns. On an exact arrival tie (the
+    same document replayed) the existing row is kept, so replaying an
+    increment changes no value, not even ``ingested_at``.
+    """
+    key = schemas.STAGING_KEYS[table]
+    cols = incoming.columns
+    new = incoming.select(*cols, F.lit(0).alias("_existing"))
+    if existing is None:
+        both = new
+    else:
+        both = existing.select(*cols, F.lit(1).alias("_existing")).unionByName(new)
+    rest = [c for c in cols if c not in key]
+    order = F.struct(*[F.col(c) for c in schemas.ARRIVAL], F.col("_existing"))
+    return (both.groupBy(*key)
+                .agg(F.max_by(F.struct(*rest), order).alias("_v"))
+                .select(*key, *[F.col(f"_v.{c}").alias(c) for c in rest]))
+
+
+def merge_rejects(existing: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Quarantine list with each (feed, feed_id) once; earlier entries are kept as they are."""
+    rows = incoming.select(*REJECT_COLUMNS)
+    if existing is not None:
+        rows = existing.select(*REJECT_COLUMNS).unionByName(
+            rows.join(existing.select("feed", "feed_id"), ["feed", "feed_id"], "left_anti"))
+    return rows.dropDuplicates(["feed", "feed_id"])
