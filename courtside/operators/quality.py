@@ -13,6 +13,7 @@ that plain files do not enforce.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -153,24 +154,30 @@ def warehouse_freshness(dim_games: DataFrame, as_of: dt.date | str | None = None
                          detail.alias("detail"))
 
 
+def check_builders(wh: Warehouse, stg_games: DataFrame | None = None,
+                   as_of: dt.date | str | None = None) -> dict[str, Callable[[], DataFrame]]:
+    """The thirteen checks by name, each planned only when called."""
+    return {
+        "player_points_reconcile": lambda: player_points_reconcile(wh),
+        "player_impossible_shooting": lambda: player_impossible_shooting(wh),
+        "player_minutes_range": lambda: player_minutes_range(wh),
+        "dnp_leaked_into_facts": lambda: dnp_leaked_into_facts(wh),
+        "team_rows_per_game": lambda: team_rows_per_game(wh),
+        "team_game_below_five_players": lambda: team_game_below_five_players(wh),
+        "staging_not_transformed": lambda: staging_not_transformed(wh, stg_games),
+        "player_ts_pct_range": lambda: player_ts_pct_range(wh),
+        "team_pace_range": lambda: team_pace_range(wh),
+        "team_rating_range": lambda: team_rating_range(wh),
+        "team_off_def_mirror": lambda: team_off_def_mirror(wh),
+        "team_game_thin_roster_recent": lambda: team_game_thin_roster_recent(wh, as_of),
+        "warehouse_freshness": lambda: warehouse_freshness(wh.dim_games, as_of),
+    }
+
+
 def all_checks(wh: Warehouse, stg_games: DataFrame,
                as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
     """The thirteen checks by name."""
-    return {
-        "player_points_reconcile": player_points_reconcile(wh),
-        "player_impossible_shooting": player_impossible_shooting(wh),
-        "player_minutes_range": player_minutes_range(wh),
-        "dnp_leaked_into_facts": dnp_leaked_into_facts(wh),
-        "team_rows_per_game": team_rows_per_game(wh),
-        "team_game_below_five_players": team_game_below_five_players(wh),
-        "staging_not_transformed": staging_not_transformed(wh, stg_games),
-        "player_ts_pct_range": player_ts_pct_range(wh),
-        "team_pace_range": team_pace_range(wh),
-        "team_rating_range": team_rating_range(wh),
-        "team_off_def_mirror": team_off_def_mirror(wh),
-        "team_game_thin_roster_recent": team_game_thin_roster_recent(wh, as_of),
-        "warehouse_freshness": warehouse_freshness(wh.dim_games, as_of),
-    }
+    return {name: build() for name, build in check_builders(wh, stg_games, as_of).items()}
 
 
 def quality_report(wh: Warehouse, stg_games: DataFrame,

@@ -9,7 +9,7 @@ window over ``game_id`` (two rows per game) instead of a self join.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,24 +17,36 @@ from pyspark.sql import functions as F
 from courtside.functions import codes, metrics
 
 
-@dataclass
 class Warehouse:
-    """The five published tables."""
+    """The five published tables.
 
-    dim_teams: DataFrame
-    dim_games: DataFrame
-    dim_players: DataFrame
-    fact_player_game_stats: DataFrame
-    fact_team_game_stats: DataFrame
+    Tables may be given as DataFrames or as functions that build one; a
+    function is called the first time its table is used.
+    """
+
+    NAMES = ("dim_teams", "dim_games", "dim_players", "fact_player_game_stats", "fact_team_game_stats")
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        missing = set(self.NAMES) - set(tables)
+        if missing:
+            raise ValueError(f"missing warehouse tables: {sorted(missing)}")
+        self._given = tables
+        self._built: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._built:
+            given = self._given[name]
+            self._built[name] = given() if callable(given) else given
+        return self._built[name]
+
+    dim_teams = property(lambda self: self.table("dim_teams"))
+    dim_games = property(lambda self: self.table("dim_games"))
+    dim_players = property(lambda self: self.table("dim_players"))
+    fact_player_game_stats = property(lambda self: self.table("fact_player_game_stats"))
+    fact_team_game_stats = property(lambda self: self.table("fact_team_game_stats"))
 
     def tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_teams": self.dim_teams,
-            "dim_games": self.dim_games,
-            "dim_players": self.dim_players,
-            "fact_player_game_stats": self.fact_player_game_stats,
-            "fact_team_game_stats": self.fact_team_game_stats,
-        }
+        return {n: self.table(n) for n in self.NAMES}
 
 
 DIM_TEAMS = ["team_id", "team_name", "team_city", "full_name", "abbreviation", "conference", "division"]
@@ -185,14 +197,26 @@ def build_team_facts(stg_games: DataFrame, dim_games: DataFrame) -> DataFrame:
     )
 
 
-def build_warehouse(stg_games: DataFrame, stg_player_box: DataFrame,
-                    stg_teams: DataFrame, stg_players: DataFrame) -> Warehouse:
-    """All five tables from staging; dimensions first, facts from the game dimension."""
-    dim_games = build_dim_games(stg_games)
-    return Warehouse(
-        dim_teams=build_dim_teams(stg_games, stg_teams),
-        dim_games=dim_games,
-        dim_players=build_dim_players(stg_player_box, stg_games, stg_players),
-        fact_player_game_stats=build_player_facts(stg_player_box, dim_games),
-        fact_team_game_stats=build_team_facts(stg_games, dim_games),
+Source = DataFrame | Callable[[], DataFrame]
+
+
+def _get(source: Source) -> DataFrame:
+    return source() if callable(source) else source
+
+
+def build_warehouse(stg_games: Source, stg_player_box: Source,
+                    stg_teams: Source, stg_players: Source) -> Warehouse:
+    """All five tables from staging, each built when first used; facts come from the game dimension.
+
+    Staged tables may be given as DataFrames or as functions returning one.
+    """
+    holder: dict[str, Warehouse] = {}
+    wh = Warehouse(
+        dim_teams=lambda: build_dim_teams(_get(stg_games), _get(stg_teams)),
+        dim_games=lambda: build_dim_games(_get(stg_games)),
+        dim_players=lambda: build_dim_players(_get(stg_player_box), _get(stg_games), _get(stg_players)),
+        fact_player_game_stats=lambda: build_player_facts(_get(stg_player_box), holder["wh"].dim_games),
+        fact_team_game_stats=lambda: build_team_facts(_get(stg_games), holder["wh"].dim_games),
     )
+    holder["wh"] = wh
+    return wh

@@ -8,7 +8,7 @@ plan needs more than once.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,50 +18,85 @@ from courtside.operators import staging, warehouse
 from courtside.sources import feeds
 
 
-@dataclass
 class Staging:
-    """The four staged tables (with arrival columns) and the documents staging rejected."""
+    """The four staged tables (with arrival columns) and the documents staging rejected.
 
-    stg_games: DataFrame
-    stg_player_box: DataFrame
-    stg_teams: DataFrame
-    stg_players: DataFrame
-    rejects: DataFrame
+    Tables may be given as DataFrames or as functions that build one; a
+    function is called the first time its table is used, so a report that
+    needs one staged table does not plan the decoding of all four feeds.
+    """
+
+    NAMES = ("stg_games", "stg_player_box", "stg_teams", "stg_players", "rejects")
+
+    def __init__(self, **tables: DataFrame | Callable[[], DataFrame]):
+        self._given = tables
+        self._built: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in self._built:
+            given = self._given[name]
+            self._built[name] = given() if callable(given) else given
+        return self._built[name]
+
+    stg_games = property(lambda self: self.table("stg_games"))
+    stg_player_box = property(lambda self: self.table("stg_player_box"))
+    stg_teams = property(lambda self: self.table("stg_teams"))
+    stg_players = property(lambda self: self.table("stg_players"))
+    rejects = property(lambda self: self.table("rejects"))
 
     def public(self, name: str) -> DataFrame:
         """A staged table with its documented columns only."""
         return staging.public(self.table(name), name)
 
     def warehouse(self) -> warehouse.Warehouse:
-        return warehouse.build_warehouse(self.stg_games, self.stg_player_box,
-                                         self.stg_teams, self.stg_players)
+        """The warehouse built from these staged tables, each built when first used."""
+        return warehouse.build_warehouse(lambda: self.stg_games, lambda: self.stg_player_box,
+                                         lambda: self.stg_teams, lambda: self.stg_players)
+
+
+class _LazyCandidates(dict):
+    """Decoded candidates per staged table, each decoded on first use."""
+
+    def __init__(self, spark: SparkSession, source_dir: str):
+        super().__init__()
+        self._spark, self._dir = spark, source_dir
+
+    def __missing__(self, table: str) -> staging.Candidates:
+        feed, decode = staging.CANDIDATES[table]
+        self[table] = decode(feeds.read_feed(self._spark, self._dir, feed))
+        return self[table]
+
+    def items(self):
+        return [(t, self[t]) for t in staging.CANDIDATES]
+
+    def values(self):
+        return [self[t] for t in staging.CANDIDATES]
 
 
 def candidates(spark: SparkSession, source_dir: str) -> dict[str, staging.Candidates]:
-    """Decoded candidate rows and rejects of all four feeds."""
-    out = {}
-    for table, (feed, decode) in staging.CANDIDATES.items():
-        out[table] = decode(feeds.read_feed(spark, source_dir, feed))
-    return out
+    """Decoded candidate rows and rejects of all four feeds, each decoded when first used."""
+    return _LazyCandidates(spark, source_dir)
 
 
 def stage_from(cands: dict[str, staging.Candidates], ingested_at: Column | None = None) -> Staging:
     """Latest row per key of every staged table, from decoded candidates."""
     stamp = ingested_at if ingested_at is not None else F.current_timestamp()
-    tables = {t: staging.keep_latest(c.rows, schemas.STAGING_KEYS[t]).withColumn("ingested_at", stamp)
-              for t, c in cands.items()}
-    rejects = None
-    for c in cands.values():
-        part = c.rejects.select(*staging.REJECT_COLUMNS)
-        rejects = part if rejects is None else rejects.unionByName(part)
-    return Staging(rejects=rejects, **tables)
+
+    def latest(t: str) -> Callable[[], DataFrame]:
+        return lambda: staging.keep_latest(cands[t].rows, schemas.STAGING_KEYS[t]).withColumn("ingested_at", stamp)
+
+    def rejects() -> DataFrame:
+        parts = [cands[t].rejects.select(*staging.REJECT_COLUMNS) for t in staging.CANDIDATES]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    return Staging(rejects=rejects, **{t: latest(t) for t in staging.CANDIDATES})
 
 
 def stage_feeds(spark: SparkSession, source_dir: str, ingested_at: Column | None = None) -> Staging:
-    """All four feeds of a source folder, staged in one pass."""
+    """All four feeds of a source folder, staged lazily table by table."""
     return stage_from(candidates(spark, source_dir), ingested_at)
 
 

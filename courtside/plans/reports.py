@@ -228,7 +228,8 @@ def lines_corrected_to_dnp(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _check(name: str, spark: SparkSession, source_dir: str, as_of: dt.date | str | None) -> DataFrame:
     st = _staged(spark, source_dir)
-    return quality.all_checks(st.warehouse(), st.stg_games, as_of)[name]
+    return quality.check_builders(st.warehouse(), st.stg_games if name == "staging_not_transformed" else None,
+                                  as_of)[name]()
 
 
 def check(name: str):
