@@ -68,8 +68,10 @@ def game_log_windows(rows: DataFrame, keys: list[str], rolling: dict[str, str],
 
     if not rolling:
         return r
-    tail = (F.col("game_no") - 1) % CHUNK >= CHUNK - (length - 1)
-    chunk = F.floor((F.col("game_no") - 1) / CHUNK).cast("long")
+    # A frame may reach back into the previous chunk only, so chunks are at least a frame long.
+    size = max(CHUNK, length)
+    tail = (F.col("game_no") - 1) % size >= size - (length - 1)
+    chunk = F.floor((F.col("game_no") - 1) / size).cast("long")
     own = r.withColumn("_chunk", chunk).withColumn("_copy", F.lit(False))
     copies = r.filter(tail).withColumn("_chunk", chunk + 1).withColumn("_copy", F.lit(True))
     both = own.unionByName(copies)
