@@ -48,6 +48,10 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in self.NAMES}
 
+    def stored(self, store: Callable[[DataFrame], DataFrame]) -> Warehouse:
+        """The same tables, each passed through ``store`` (for example a checkpoint) on first use."""
+        return Warehouse(**{n: (lambda n=n: store(self.table(n))) for n in self.NAMES})
+
 
 DIM_TEAMS = ["team_id", "team_name", "team_city", "full_name", "abbreviation", "conference", "division"]
 DIM_GAMES = ["game_id", "game_date", "season", "season_type", "home_team_id", "away_team_id"]

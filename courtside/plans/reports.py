@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courtside import session
 from courtside.operators import analytics, audits, quality, warehouse
 from courtside.plans import landing, pages
 from courtside.sources import feeds
@@ -26,6 +27,13 @@ def _wh(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
     return landing.warehouse_from_feeds(spark, source_dir)
 
 
+def _stored_wh(spark: SparkSession, source_dir: str) -> tuple[warehouse.Warehouse, DataFrame]:
+    """The warehouse and staged games, each computed once, for reports made of many parts."""
+    st = _staged(spark, source_dir)
+    stored = landing.Staging(**{n: (lambda n=n: session.materialize(st.table(n))) for n in landing.Staging.NAMES})
+    return stored.warehouse().stored(session.materialize), stored.stg_games
+
+
 # --- staging -----------------------------------------------------------------
 
 def stage_games(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -148,12 +156,13 @@ def player_game_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_trends_page(spark: SparkSession, source_dir: str, team_id: int | None = None,
                      season_type: str = "regular") -> DataFrame:
-    return pages.team_trends_page(_wh(spark, source_dir), team_id, season_type)
+    return pages.team_trends_page(_stored_wh(spark, source_dir)[0], team_id, season_type)
 
 
 def player_deep_dive_page(spark: SparkSession, source_dir: str, player_id: int | None = None,
                           season_type: str = "regular", min_games: int = analytics.MIN_GAMES) -> DataFrame:
-    return pages.player_deep_dive_page(_wh(spark, source_dir), player_id, season_type, min_games)
+    return pages.player_deep_dive_page(_stored_wh(spark, source_dir)[0], player_id,
+                                       season_type, min_games)
 
 
 # --- staging audits ----------------------------------------------------------
@@ -257,8 +266,8 @@ warehouse_freshness = check("warehouse_freshness")
 
 
 def quality_report(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None) -> DataFrame:
-    st = _staged(spark, source_dir)
-    return quality.quality_report(st.warehouse(), st.stg_games, as_of)
+    wh, stg_games = _stored_wh(spark, source_dir)
+    return quality.quality_report(wh, stg_games, as_of)
 
 
 def quality_verdict(spark: SparkSession, source_dir: str, as_of: dt.date | str | None = None,
@@ -267,5 +276,5 @@ def quality_verdict(spark: SparkSession, source_dir: str, as_of: dt.date | str |
 
 
 def constraint_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    st = _staged(spark, source_dir)
-    return quality.constraint_violations(st.warehouse(), st.stg_games)
+    wh, stg_games = _stored_wh(spark, source_dir)
+    return quality.constraint_violations(wh, stg_games)

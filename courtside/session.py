@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins (broadcast of
 # small measured sides, skew splitting) and coalesces shuffle partitions.
@@ -45,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set up if a local session has none."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
@@ -57,3 +59,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{shared_dir(spark)}/courtside/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where several parts of one result read the same expensive table:
+    the parts scan the stored copy instead of recomputing it, and a lost
+    executor recomputes from the stored copy, not from the landed feeds.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -27,9 +27,24 @@ def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Spread documents over all cores when the landed files give fewer splits than that.
+
+    Decoding is CPU work per document. A feed landed as a few large files
+    yields as many tasks as row groups, which can leave most cores idle; a
+    round-robin repartition then evens the work out. A feed already split
+    into at least as many parts as the cluster has cores is left as it is,
+    so large inputs get no extra shuffle.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs
+
+
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed feed with its explicit schema."""
-    return spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(source_dir, name))
+    """Batch read of one landed feed with its explicit schema, spread for decoding."""
+    return spread(spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(source_dir, name)))
 
 
 def read_feed_path(spark: SparkSession, path: str, name: str) -> DataFrame:
