@@ -16,7 +16,7 @@ import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.functions import codes
@@ -190,7 +190,8 @@ def quality_report(wh: Warehouse, stg_games: DataFrame,
 def quality_verdict(report: DataFrame, strict: bool = False) -> DataFrame:
     """PASS / FAIL / WARN per check and ``run_failed`` for the whole run.
 
-    The verdict is a global aggregate joined back to the (thirteen) rows.
+    The report has one row per check (thirteen), so the run-wide flag is a
+    window over all of them.
     """
     status = (F.when(F.col("violations") == 0, F.lit("PASS"))
                .when(F.col("severity") == "error", F.lit("FAIL"))
@@ -199,10 +200,9 @@ def quality_verdict(report: DataFrame, strict: bool = False) -> DataFrame:
     failing = F.col("status") == "FAIL"
     if strict:
         failing = failing | (F.col("status") == "WARN")
-    verdict = rows.agg(F.count_if(failing).alias("_failing"))
-    return (rows.crossJoin(F.broadcast(verdict))
-                .select("check_name", "severity", "violations", "status",
-                        (F.col("_failing") > 0).alias("run_failed"))
+    whole_report = Window.partitionBy(F.lit(0))
+    return (rows.select("check_name", "severity", "violations", "status",
+                        (F.max(failing.cast("int")).over(whole_report) > 0).alias("run_failed"))
                 .orderBy("severity", "check_name"))
 
 

@@ -28,7 +28,12 @@ def _wh(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
 
 
 def _stored_wh(spark: SparkSession, source_dir: str) -> tuple[warehouse.Warehouse, DataFrame]:
-    """The warehouse and staged games, each computed once, for reports made of many parts."""
+    """The warehouse and staged games, each computed once, for reports that read a table many times.
+
+    Game logs read their facts three times (counts, offsets, chunk copies)
+    and multi-part reports once per part; from the stored copies each read
+    is a scan, not a new decoding of the landed documents.
+    """
     st = _staged(spark, source_dir)
     stored = landing.Staging(**{n: (lambda n=n: session.materialize(st.table(n))) for n in landing.Staging.NAMES})
     return stored.warehouse().stored(session.materialize), stored.stg_games
@@ -116,7 +121,7 @@ def team_home_away(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def team_game_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _stored_wh(spark, source_dir)[0]
     return analytics.team_game_log(wh.fact_team_game_stats, wh.dim_teams)
 
 
@@ -142,7 +147,7 @@ def player_home_away(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_game_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _stored_wh(spark, source_dir)[0]
     return analytics.player_game_log(wh.fact_player_game_stats, wh.dim_games, wh.dim_teams)
 
 
