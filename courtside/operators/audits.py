@@ -203,3 +203,38 @@ def lines_corrected_to_dnp(box_candidates: DataFrame, stg_player_box: DataFrame)
                   .agg(F.min("src_feed_id").alias("first_played_feed"))
                   .select("game_id", "player_id", "first_played_feed", "staged_feed"))
 
+
+
+# The game-type census in plain SQL (DuckDB dialect) over the landed
+# scoreboard_feed table: every row of every document with a GAME_ID header,
+# a replayed document (same feed_id) once.
+GAME_TYPE_CENSUS_SQL = """
+WITH docs AS (
+    SELECT feed_id, any_value(result_sets[1]) AS rs
+    FROM scoreboard_feed
+    GROUP BY feed_id
+),
+listed AS (
+    SELECT rs.headers AS headers, UNNEST(rs.row_set) AS r
+    FROM docs
+    WHERE list_contains(rs.headers, 'GAME_ID')
+),
+ids AS (
+    SELECT nullif(regexp_replace(r[list_position(headers, 'GAME_ID')], '^\\s+|\\s+$', '', 'g'), '') AS game_id
+    FROM listed
+),
+typed AS (
+    SELECT game_id, substr(game_id, 1, 3) AS prefix FROM ids
+)
+SELECT
+    CASE prefix
+        WHEN '001' THEN 'preseason' WHEN '002' THEN 'regular' WHEN '003' THEN 'allstar'
+        WHEN '004' THEN 'playoffs' WHEN '005' THEN 'playin' WHEN '006' THEN 'cup_final'
+        ELSE 'unknown_' || prefix
+    END AS game_type,
+    bool_or(prefix IN ('002', '004', '005', '006')) AS in_scope,
+    count(DISTINCT game_id) AS games,
+    count(*) AS rows
+FROM typed
+GROUP BY 1
+"""
