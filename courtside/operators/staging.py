@@ -195,9 +195,10 @@ def box_candidates(docs: DataFrame) -> Candidates:
     def line_flags(line: Column) -> Column:
         keys = F.coalesce(F.map_keys(line["p"]["statistics"]), F.array().cast("array<string>"))
         lacks = F.size(F.array_except(stat_keys, keys)) > 0
-        bad = F.lit(False)
-        for k in BOX_COUNTING_STATS:
-            bad = bad | _stat(line, k).try_cast("int").isNull()
+        # One pass over the line's statistics: a counting stat that is NULL or not an integer.
+        bad = F.exists(F.coalesce(F.map_entries(line["p"]["statistics"]),
+                                  F.array().cast("array<struct<key:string,value:string>>")),
+                       lambda e: F.array_contains(stat_keys, e["key"]) & e["value"].try_cast("int").isNull())
         minutes = clean_text(_stat(line, "minutes"))
         bad = bad | (minutes.isNotNull() & ~minutes_valid(minutes))
         person = clean_text(line["p"]["personId"]).try_cast("long")
