@@ -66,8 +66,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "sha")
     candidates = rows.where("maybe_repeated").select("id", "row", "sha")
-    groups = candidates.groupBy("sha").agg(
-        F.max(F.struct("id", "row")).alias("last"), F.count("*").alias("group_size"))
+    # Stored, so that the join below deals out both sides afresh and can split a hot group.
+    groups = stored(candidates.groupBy("sha").agg(
+        F.max(F.struct("id", "row")).alias("last"), F.count("*").alias("group_size")), "exact-groups")
     repeated = candidates.join(groups, "sha").select(
         "id", F.col("last.id").alias("keep_id"), "group_size", (F.col("row") == F.col("last.row")).alias("kept"), "sha")
     return unique.unionByName(repeated).select(
