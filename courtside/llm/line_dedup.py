@@ -16,6 +16,8 @@ from courtside.llm.common import free_name, stored
 #: Relative error of the sketches, and how many errors around the threshold are counted exactly.
 SKETCH_ERROR = 0.1
 EXACT_BAND = 5
+#: Parts that the rows of one line are dealt to for the exact count.
+PARTS = 32
 
 
 def line_table(docs: DataFrame, id_col: str, text_col: str, site_col: str) -> DataFrame:
@@ -38,8 +40,10 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     margin = SKETCH_ERROR * EXACT_BAND
     spread = spread.where(F.col("sites") >= min_sites * (1 - margin))
     near = F.col("sites") <= min_sites * (1 + margin)
+    part = F.pmod(F.xxhash64("id", "pos"), F.lit(PARTS)).cast("int")
+    wanted = spread.where(near).select("line_hash", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
     exact = (
-        lines.join(spread.where(near).select("line_hash"), "line_hash", "left_semi")
+        lines.withColumn("part", part).join(wanted, ["line_hash", "part"], "left_semi")
         .groupBy("line_hash").agg(F.countDistinct("site").alias("sites"), F.min("id").alias("first_id"))
         .where(F.col("sites") >= min_sites)
     )
