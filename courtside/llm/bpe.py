@@ -22,6 +22,8 @@ from courtside.llm.words import KnownWords, loaded
 #: A space before white space or the end, where a cut at single spaces would differ from the pattern's.
 _UNEVEN = regex.compile(r" (?=\s|$)")
 _NONE = np.int64(1) << 62
+#: Words whose ids a worker process keeps at hand, some 300 bytes each.
+KNOWN_WORDS = 200_000
 #: Bytes merged together at most, unless one piece is longer.
 TOGETHER = 1 << 18
 
@@ -109,7 +111,7 @@ class TextEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.merger, self.pattern = PairMerger(ranks), regex.compile(pattern)
-        self.words = KnownWords(self.encode_plain)
+        self.words = KnownWords(self.encode_plain, KNOWN_WORDS)
 
     def encode_plain(self, texts: list[str]) -> list[bytes]:
         cut = [[piece.encode() for piece in self.pattern.findall(t)] for t in texts]
@@ -135,7 +137,8 @@ def encode(text: Column, ranks: str, pattern: str) -> Column:
         out = [x for a in range(0, len(texts), 256) for x in encoder.encode([t or "" for t in texts[a:a + 256]])]
         return pd.Series(out, dtype=object)
 
-    return ids(text)
+    # Else Spark would encode once more for every expression that reads the ids.
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, ranks: str) -> Column:

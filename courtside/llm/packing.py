@@ -24,6 +24,10 @@ from courtside.llm.words import KnownWords, loaded
 
 OPEN_WINDOWS = 64
 PIECE = "id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
+#: Words whose ids a worker process keeps at hand, some 300 bytes each.
+KNOWN_WORDS = 1_000_000
+#: New words encoded in one call.
+TOGETHER = 100
 #: Set in the sequence ids of the second step.
 SECOND = 1 << 62
 #: Characters at which Python splits a text and the tokenizer does not.
@@ -41,7 +45,20 @@ class WordTokenizer:
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
-        self.words = KnownWords(self.encode_plain)
+        self.words = KnownWords(self.encode_words, KNOWN_WORDS)
+        self.between = np.array(self.tokenizer.encode("\0", add_special_tokens=False).ids, "<u4")
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of each word. Many go into one call, with zero bytes between them, which is far cheaper than a call each."""
+        if len(self.between) != 1 or any("\0" in w for w in words):
+            return self.encode_plain(words)
+        out: list[bytes] = []
+        lines = [" \0 ".join([*words[a:a + TOGETHER], ""]) for a in range(0, len(words), TOGETHER)]
+        for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
+            ids = np.array(line.ids, "<u4")
+            ends, flat = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
+            out += [flat[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
+        return out
 
     def encode_plain(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

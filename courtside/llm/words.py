@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-#: Words kept at most; with more, the table starts afresh.
-KNOWN_WORDS = 1_000_000
 #: Longest word kept.
 LONGEST = 48
 
@@ -13,14 +11,15 @@ LONGEST = 48
 class KnownWords:
     """Encodes texts given as lists of words whose ids do not depend on their neighbours.
 
-    ``encode`` turns a list of words into the ids of each, as bytes.
+    ``encode`` turns a list of words into the ids of each, as bytes. With
+    more than ``most`` words the table starts afresh.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self.encode, self.ids = encode, {}
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int):
+        self.encode, self.most, self.ids = encode, most, {}
 
     def texts(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self.ids) > KNOWN_WORDS:
+        if len(self.ids) > self.most:
             self.ids = {}
         new = list(set().union(*texts).difference(self.ids))
         self.ids.update(zip(new, self.encode(new)))
