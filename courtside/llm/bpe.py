@@ -111,6 +111,7 @@ class TextEncoder:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str):
         self.merger, self.pattern = PairMerger(ranks), regex.compile(pattern)
+        self.tokens = {rank: token for token, rank in ranks.items()}
         self.words = KnownWords(self.encode_plain, KNOWN_WORDS)
 
     def encode_plain(self, texts: list[str]) -> list[bytes]:
@@ -124,29 +125,24 @@ class TextEncoder:
                                  for t in texts])
 
 
-def encode(text: Column, ranks: str, pattern: str) -> Column:
-    """Ids of a whole text as little-endian 32-bit binary; a null text is empty.
+def decode(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian 32-bit ids stand for."""
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
-    ``ranks`` is the text of a rank file. ``pattern`` splits texts like
-    GPT-2's, where a match takes in the one space before a word.
-    """
-
-    @F.pandas_udf("binary")
-    def ids(texts: pd.Series) -> pd.Series:
-        encoder = loaded(("encoder", ranks, pattern), lambda: TextEncoder(read_ranks(ranks), pattern))
-        out = [x for a in range(0, len(texts), 256) for x in encoder.encode([t or "" for t in texts[a:a + 256]])]
-        return pd.Series(out, dtype=object)
 
-    # Else Spark would encode once more for every expression that reads the ids.
-    return ids.asNondeterministic()(text)
+def encoded(text: Column, ranks: str, pattern: str) -> Column:
+    """Struct (ids, decoded): a whole text's ids as little-endian 32-bit binary, and the bytes they decode to.
 
+    A null text is empty. ``ranks`` is the text of a rank file. ``pattern``
+    splits texts like GPT-2's, where a match takes in the one space before a
+    word.
+    """
 
-def decode(ids: Column, ranks: str) -> Column:
-    """The bytes that ids stand for; null for null."""
-
-    @F.pandas_udf("binary")
-    def text(column: pd.Series) -> pd.Series:
-        tokens = loaded(("decoder", ranks), lambda: {rank: token for token, rank in read_ranks(ranks).items()}).__getitem__
-        return pd.Series([None if x is None else b"".join(map(tokens, np.frombuffer(x, "<u4").tolist())) for x in column], dtype=object)
+    @F.pandas_udf("ids binary, decoded binary")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        encoder = loaded(("encoder", ranks, pattern), lambda: TextEncoder(read_ranks(ranks), pattern))
+        ids = [x for a in range(0, len(texts), 256) for x in encoder.encode([t or "" for t in texts[a:a + 256]])]
+        return pd.DataFrame({"ids": ids, "decoded": [decode(x, encoder.tokens) for x in ids]}, dtype=object)
 
-    return text(ids)
+    # Else Spark would encode once more for every expression that reads the result.
+    return both.asNondeterministic()(text)

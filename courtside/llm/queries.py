@@ -56,10 +56,10 @@ def packed_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, source: str) -> DataFrame:
     """Digests of every document's byte-level tokens and of the bytes they decode to."""
-    ranks = vocabulary("byte_bpe_50k.tiktoken")
-    ids = _table(spark, source, "documents").select("doc_id", bpe.encode(F.col("text"), ranks, GPT2_PATTERN).alias("ids"))
-    return ids.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-                      F.sha2(bpe.decode(F.col("ids"), ranks), 256).alias("decoded_sha256"))
+    found = _table(spark, source, "documents").select(
+        "doc_id", bpe.encoded(F.col("text"), vocabulary("byte_bpe_50k.tiktoken"), GPT2_PATTERN).alias("found"))
+    return found.select("doc_id", (F.octet_length("found.ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("found.ids", 256).alias("ids_sha256"), F.sha2("found.decoded", 256).alias("decoded_sha256"))
 
 
 def sharded_documents(spark: SparkSession, source: str) -> DataFrame:

@@ -22,10 +22,10 @@ def test_byte_level_ids_match_tiktoken_and_decode(make_docs, odd_rows):
     ranks = vocabulary("byte_bpe_50k.tiktoken")
     known = tiktoken.Encoding("own", pat_str=GPT2_PATTERN, mergeable_ranks=bpe.read_ranks(ranks), special_tokens={})
     rows = odd_rows + [(i, t, "en", "a") for i, t in enumerate(odd_texts(3000) + ["unbroken" * 300, "The cat's 12 hats. " * 50, "<|endoftext|>"], 10)]
-    docs = make_docs(rows).select("text", bpe.encode(F.col("text"), ranks, GPT2_PATTERN).alias("ids"))
-    for r in docs.select("*", bpe.decode(F.col("ids"), ranks).alias("back")).collect():
+    docs = make_docs(rows).select("text", bpe.encoded(F.col("text"), ranks, GPT2_PATTERN).alias("found"))
+    for r in docs.select("text", "found.*").collect():
         assert np.frombuffer(r["ids"], "<u4").tolist() == known.encode_ordinary(r["text"] or "")
-        assert bytes(r["back"]).decode() == (r["text"] or "")
+        assert bytes(r["decoded"]).decode() == (r["text"] or "")
 
 
 def test_word_ids_match_the_tokenizer():
