@@ -141,13 +141,13 @@ def learn_languages(docs: DataFrame, per_language: int = 1000, id_col: str = "do
     """
     order = F.xxhash64(F.col(id_col).cast("string"))
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    limits = (
+    limits = (  # a row for each language
         known.select(F.col(lang_col).alias("lang"), order.alias("place"))
         .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
         .where(F.col("rank") <= per_language).groupBy("lang").agg(F.max("place").alias("last"))
     )
     sample = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), order.alias("place")).join(
-        limits, "lang").where("place <= last").select("lang", "text")
+        F.broadcast(limits), "lang").where("place <= last").select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
