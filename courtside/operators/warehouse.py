@@ -53,20 +53,7 @@ class Warehouse:
         return Warehouse(**{n: (lambda n=n: store(self.table(n))) for n in self.NAMES})
 
 
-DIM_TEAMS = ["team_id", "team_name", "team_city", "full_name", "abbreviation", "conference", "division"]
-DIM_GAMES = ["game_id", "game_date", "season", "season_type", "home_team_id", "away_team_id"]
 DIM_PLAYERS = ["player_id", "player_name", "position", "team_id"]
-FACT_PLAYER = [
-    "game_id", "player_id", "team_id", "min", "pts", "reb", "oreb", "dreb", "ast", "stl", "blk",
-    "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "turnovers", "pf", "plus_minus",
-    "true_shooting_pct", "efg_pct", "game_date", "is_home", "season_type",
-]
-FACT_TEAM = [
-    "game_id", "team_id", "opponent_id", "pts", "opp_pts", "won", "is_home", "reb", "oreb", "dreb",
-    "ast", "stl", "blk", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta", "turnovers", "pf",
-    "possessions", "pace", "off_rating", "def_rating", "net_rating", "true_shooting_pct",
-    "game_date", "season_type",
-]
 
 
 def build_dim_teams(stg_games: DataFrame, stg_teams: DataFrame) -> DataFrame:
@@ -168,25 +155,25 @@ def build_player_facts(stg_player_box: DataFrame, dim_games: DataFrame) -> DataF
 def build_team_facts(stg_games: DataFrame, dim_games: DataFrame) -> DataFrame:
     """Each side of a dimension game that has exactly two staged rows, paired with its opponent.
 
-    The opponent's values come from sums over the game's two rows minus the
-    row's own, so pairing needs no self join.
+    The opponent is the row before or after in the game, so pairing needs no
+    self join.
     """
     g = Window.partitionBy("game_id")
+    by_team, side = g.orderBy("team_id"), F.struct("team_id", "pts")
     units = metrics.possession_units(F.col("fga"), F.col("fta"), F.col("oreb"), F.col("tov"))
     rows = stg_games.select("*", units.alias("_units"))
     paired = rows.select(
         "*",
         F.count(F.lit(1)).over(g).alias("_rows"),
-        (F.sum("team_id").over(g) - F.col("team_id")).alias("opponent_id"),
-        F.when(F.count("pts").over(g) == 2, F.sum("pts").over(g) - F.col("pts")).alias("opp_pts"),
+        F.coalesce(F.lag(side).over(by_team), F.lead(side).over(by_team)).alias("_other"),
         F.when(F.count("_units").over(g) == 2, F.sum("_units").over(g)).alias("_both"),
     ).filter(F.col("_rows") == 2).drop("game_date")
     games = dim_games.select("game_id", "game_date", "season_type", "home_team_id")
     joined = paired.join(games, "game_id", "inner")
     both = F.col("_both")
     return joined.select(
-        "game_id", "team_id", "opponent_id",
-        "pts", F.col("opp_pts").cast("int").alias("opp_pts"),
+        "game_id", "team_id", F.col("_other.team_id").alias("opponent_id"),
+        "pts", F.col("_other.pts").alias("opp_pts"),
         (F.col("wl") == "W").alias("won"),
         (F.col("home_team_id") == F.col("team_id")).alias("is_home"),
         "reb", "oreb", "dreb", "ast", "stl", "blk", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta",
@@ -194,8 +181,8 @@ def build_team_facts(stg_games: DataFrame, dim_games: DataFrame) -> DataFrame:
         metrics.possessions(both, F.lit(0)).alias("possessions"),
         F.when(F.col("min") > 0, metrics.pace(both, F.col("min"))).alias("pace"),
         metrics.rating(F.col("pts"), both).alias("off_rating"),
-        metrics.rating(F.col("opp_pts"), both).alias("def_rating"),
-        metrics.rating(F.col("pts") - F.col("opp_pts"), both).alias("net_rating"),
+        metrics.rating(F.col("_other.pts"), both).alias("def_rating"),
+        metrics.rating(F.col("pts") - F.col("_other.pts"), both).alias("net_rating"),
         metrics.true_shooting(F.col("pts"), F.col("fga"), F.col("fta")).alias("true_shooting_pct"),
         "game_date", "season_type",
     )

@@ -21,10 +21,11 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import schemas, session
@@ -139,18 +140,38 @@ def run_catch_up_ingest(spark: SparkSession, source_dir: str, root: str,
     staging_store, _ = stores(spark, root)
     landing = {f: feeds.feed_path(source_dir, f) for f in ingest.STREAMED}
     run = ingest.catch_up(spark, landing, staging_store, max_files_per_trigger)
+    record_ingest(staging_store, run.failed)
     return JobResult(_count_rows(staging_store, ["stg_games", "stg_player_box"]), failed=run.failed,
                      details={"rejected": run.rejected, "batches": run.batches})
 
 
+def record_ingest(store: TableStore, failed: bool) -> None:
+    """Keep the outcome of the last ingest, which a refresh of the warehouse honours."""
+    store.publish({"ingest_outcome": store.spark.range(1).select(F.lit(failed).alias("failed"))})
+
+
+def ingest_failed(store: TableStore) -> bool:
+    """Whether the last ingest into the store failed."""
+    outcome = store.read("ingest_outcome")
+    return outcome is not None and outcome.first()["failed"]
+
+
+def _rejects_of(rejects: DataFrame, docs: DataFrame, asked: Callable[[Column], Column]) -> DataFrame:
+    """The rejected documents whose request asks for a date in the chosen slice."""
+    date = F.regexp_extract("request", r"\d{4}-\d{2}-\d{2}", 0).try_cast("date")
+    return rejects.join(docs.where(asked(date)).select("feed_id"), "feed_id", "left_semi")
+
+
 def run_reload_date(spark: SparkSession, source_dir: str, root: str,
                     day: dt.date | str | None = None, as_of: dt.date | str | None = None) -> JobResult:
     """Re-stage one date's game rows and every box document of that date's games."""
     d = _as_date(day) if day is not None else _as_date(as_of) - dt.timedelta(days=1)
     staging_store, _ = stores(spark, root)
-    games_cand = staging.game_candidates(feeds.read_feed(spark, source_dir, "scoreboard_feed"))
+    docs = feeds.read_feed(spark, source_dir, "scoreboard_feed")
+    games_cand = staging.game_candidates(docs)
     rows = games_cand.rows.filter(F.col("game_date") == F.lit(d))
-    n1 = _merge_into(staging_store, {"stg_games": _latest(rows, "stg_games")}, [games_cand.rejects])
+    n1 = _merge_into(staging_store, {"stg_games": _latest(rows, "stg_games")},
+                     [_rejects_of(games_cand.rejects, docs, lambda date: date == F.lit(d))])
     games = (staging_store.read("stg_games").filter(F.col("game_date") == F.lit(d))
                           .select("game_id").distinct())
     box_docs = feeds.read_feed(spark, source_dir, "boxscore_feed")
@@ -169,12 +190,17 @@ def run_backfill_season(spark: SparkSession, source_dir: str, root: str, season:
     """Stage one season's game rows, then the box scores of its games without player rows."""
     s = season or season_containing(_as_date(as_of))
     lo, hi = codes.season_bounds(s)
-    in_season = F.col("game_date").between(F.lit(dt.date.fromisoformat(lo)), F.lit(dt.date.fromisoformat(hi)))
+
+    def within(date: Column) -> Column:
+        return date.between(F.lit(dt.date.fromisoformat(lo)), F.lit(dt.date.fromisoformat(hi)))
+
+    in_season = within(F.col("game_date"))
     staging_store, _ = stores(spark, root)
     loaded_before = staging_store.read("stg_player_box")
-    games_cand = staging.game_candidates(feeds.read_feed(spark, source_dir, "scoreboard_feed"))
+    docs = feeds.read_feed(spark, source_dir, "scoreboard_feed")
+    games_cand = staging.game_candidates(docs)
     n1 = _merge_into(staging_store, {"stg_games": _latest(games_cand.rows.filter(in_season), "stg_games")},
-                     [games_cand.rejects])
+                     [_rejects_of(games_cand.rejects, docs, within)])
     season_games = (staging_store.read("stg_games").filter(in_season & codes.in_scope(F.col("game_id")))
                                  .groupBy("game_id").agg(F.max("game_date").alias("game_date")))
     todo = season_games.select("game_id")
@@ -184,15 +210,13 @@ def run_backfill_season(spark: SparkSession, source_dir: str, root: str, season:
     box_docs = box_docs.join(todo.select(F.col("game_id").alias("_g")),
                              clean_text(F.col("game_id")) == F.col("_g"), "left_semi")
     box_cand = staging.box_candidates(box_docs)
-    failed_ids = [r["game_id"] for r in box_cand.rejects.select("game_id").distinct().collect()]
     n2 = _merge_into(staging_store, {"stg_player_box": _latest(box_cand.rows, "stg_player_box")},
                      [box_cand.rejects])
     players = staging_store.read("stg_player_box").groupBy("game_id").agg(F.count(F.lit(1)).alias("players"))
     result = (season_games.join(players, "game_id", "left")
                           .select("game_id", "game_date",
                                   F.coalesce(F.col("players"), F.lit(0)).cast("long").alias("players")))
-    return JobResult(result, failed=(n1 + n2) > 0,
-                     details={"season": s, "failed_game_ids": failed_ids})
+    return JobResult(result, failed=(n1 + n2) > 0, details={"season": s, "rejected": n1 + n2})
 
 
 def run_refresh_reference_data(spark: SparkSession, source_dir: str, root: str,
@@ -232,8 +256,13 @@ def _merge_by_key(new: DataFrame, old: DataFrame | None, key: list[str]) -> Data
 
 
 def run_refresh_warehouse(spark: SparkSession, root: str) -> JobResult:
-    """Rebuild the five tables from all of staging and merge them into the published ones."""
+    """Rebuild the five tables from all of staging and merge them into the published ones.
+
+    After a failed ingest nothing is published, and the refresh fails too.
+    """
     staging_store, wh_store = stores(spark, root)
+    if ingest_failed(staging_store):
+        return JobResult(_count_rows(wh_store, WAREHOUSE), failed=True, details={"skipped": "the last ingest failed"})
     built = staging_of(staging_store).warehouse().tables()
     previous = wh_store.read_all()
     merged = {n: _merge_by_key(df, previous.get(n), schemas.WAREHOUSE_KEYS[n]) for n, df in built.items()}
@@ -267,18 +296,29 @@ def run_nightly(spark: SparkSession, source_dir: str, root: str, as_of: dt.date
         feed, decode = staging.CANDIDATES[t]
         cand = decode(feeds.read_feed(spark, source_dir, feed))
         increments[t] = _latest(cand.rows, t)
-        rejects.append(cand.rejects)
+        known = staging_store.read("quarantine")  # a document fails the run that first meets it, not every later one
+        rejects.append(cand.rejects if known is None else
+                       cand.rejects.join(known.select("feed", "feed_id"), ["feed", "feed_id"], "left_anti"))
     n_reference = _merge_into(staging_store, increments, rejects)
     ingest_run = run_catch_up_ingest(spark, source_dir, root)
-    ingest_failed = n_reference > 0 or ingest_run.failed
-    if not ingest_failed:
-        run_refresh_warehouse(spark, root)
+    failed = n_reference > 0 or ingest_run.failed
+    record_ingest(staging_store, failed)
+    run_refresh_warehouse(spark, root)
     report = quality.quality_report(published_warehouse(spark, root),
                                     staging_of(staging_store).stg_games, as_of)
     verdict = quality.quality_verdict(report, strict).select("run_failed").distinct().collect()
     checks_failed = any(r["run_failed"] for r in verdict)
-    return JobResult(report, failed=ingest_failed or checks_failed,
-                     details={"ingest_failed": ingest_failed, "checks_failed": checks_failed})
+    return JobResult(report, failed=failed or checks_failed,
+                     details={"ingest_failed": failed, "checks_failed": checks_failed})
+
+
+def run_check_warehouse(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
+                        strict: bool = False) -> JobResult:
+    """Judge the published warehouse by itself on all quality checks; fails when the verdict does."""
+    staging_store, _ = stores(spark, root)
+    report = quality.quality_report(published_warehouse(spark, root), staging_of(staging_store).stg_games, as_of)
+    verdict = quality.quality_verdict(report, strict)
+    return JobResult(verdict, failed=bool(verdict.where("run_failed").take(1)))
 
 
 # --- (spark, source folder) entry points ---------------------------------------
@@ -325,14 +365,14 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="courtside.plans.jobs")
     parser.add_argument("job", choices=["stage_all", "catch_up_ingest", "reload_date", "backfill_season",
                                         "refresh_reference_data", "refresh_warehouse",
-                                        "rebuild_warehouse", "nightly_run"])
+                                        "rebuild_warehouse", "nightly_run", "check_warehouse"])
     parser.add_argument("source_dir")
     parser.add_argument("root")
     parser.add_argument("--as-of")
     parser.add_argument("--date")
     parser.add_argument("--season")
     parser.add_argument("--strict", action="store_true")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = session.build_session(args.master)
     runs = {
@@ -346,6 +386,7 @@ def main(argv: list[str] | None = None) -> int:
         "refresh_warehouse": lambda: run_refresh_warehouse(spark, args.root),
         "rebuild_warehouse": lambda: run_rebuild_warehouse(spark, args.root),
         "nightly_run": lambda: run_nightly(spark, args.source_dir, args.root, args.as_of, args.strict),
+        "check_warehouse": lambda: run_check_warehouse(spark, args.root, args.as_of, args.strict),
     }
     result = runs[args.job]()
     result.frame.show(50, truncate=False)

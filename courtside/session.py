@@ -21,18 +21,24 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    "spark.driver.memory": "16g",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
-def build_session(master: str = "local[*]", app: str = "courtside",
-                  shuffle_partitions: int = 8, conf: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings above; extra ``conf`` entries win."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "courtside",
+                  shuffle_partitions: int | None = None, conf: dict[str, str] | None = None) -> SparkSession:
+    """A session with the settings above; extra ``conf`` entries win.
+
+    Without ``master`` and ``shuffle_partitions``, those that ``spark-submit``
+    or the cluster set take effect.
+    """
+    builder = SparkSession.builder.appName(app)
     settings = dict(DEFAULT_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for k, v in settings.items():
         builder = builder.config(k, v)

@@ -27,23 +27,22 @@ def feed_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Session setting with the number of parts to deal landed documents out to before they are decoded.
+DECODE_PARTS = "spark.courtside.decodeParts"
+
+
 def spread(docs: DataFrame) -> DataFrame:
-    """Spread documents over all cores when the landed files give fewer splits than that.
+    """Documents dealt out to as many parts as the session's ``DECODE_PARTS`` asks; as they are without it.
 
-    Decoding is CPU work per document. A feed landed as a few large files
-    yields as many tasks as row groups, which can leave most cores idle; a
-    round-robin repartition then evens the work out. A feed already split
-    into at least as many parts as the cluster has cores is left as it is,
-    so large inputs get no extra shuffle.
+    Decoding is CPU work per document. Set it where feeds land as a few
+    files with few row groups, which give fewer tasks than there are cores.
     """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs
+    parts = docs.sparkSession.conf.get(DECODE_PARTS, None)
+    return docs.repartition(int(parts)) if parts else docs
 
 
 def read_feed(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """Batch read of one landed feed with its explicit schema, spread for decoding."""
+    """Batch read of one landed feed with its explicit schema, dealt out by :func:`spread`."""
     return spread(spark.read.schema(schemas.FEEDS[name]).parquet(feed_path(source_dir, name)))
 
 
@@ -61,8 +60,9 @@ def stream_source(path: str) -> str:
 
 def stream_feed(spark: SparkSession, path: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landing location; each new file is one increment."""
-    reader = spark.readStream.schema(schemas.FEEDS[name])
+    """Streaming read of a landing location; each new file is one increment, however old it is."""
+    # By default the source skips files a week older than the newest it has seen.
+    reader = spark.readStream.schema(schemas.FEEDS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(stream_source(path))

@@ -82,3 +82,14 @@ def test_player_facts_keep_played_lines_only_and_checks_count_breaks(spark):
     cv = {(r["table_name"], r["rule"]): r["violations"] for r in quality.constraint_violations(wh, st.stg_games).collect()}
     assert len(cv) == 19 and cv[("dim_games", "primary_key")] == 0
     assert cv[("fact_player_game_stats", "fk_player_id")] == 0
+
+
+def test_opponents_keep_their_points_and_ids(spark):
+    top = 2**63 - 1
+    lines = [dict(team_line("0022500001", top, "AAA", "AAA vs. BBB", "W", 0), PTS=None),
+             team_line("0022500001", top - 1, "BBB", "BBB @ AAA", "L", 90),
+             team_line("0022500002", 1, "CCC", "CCC vs. DDD", "W", 100), team_line("0022500002", 2, "DDD", "DDD @ CCC", "L", 90),
+             team_line("0022500002", 3, "EEE", "DDD @ CCC", "L", 80)]  # a stray third team: no fact
+    _, wh = build(spark, [scoreboard_doc(1, lines)])
+    facts = {r["team_id"]: (r["opponent_id"], r["pts"], r["opp_pts"], r["def_rating"] is None) for r in wh.fact_team_game_stats.collect()}
+    assert facts == {top: (top - 1, None, 90, False), top - 1: (top, 90, None, True)}
