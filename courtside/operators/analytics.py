@@ -10,7 +10,7 @@ depend on the order rows are added in.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside.operators.sequence import game_log_windows
@@ -91,6 +91,32 @@ def team_season_summary(fact_team: DataFrame, dim_games: DataFrame) -> DataFrame
                      .groupBy("team_id", "season", "season_type").agg(*_team_aggs()))
 
 
+def conference_standings(fact_team: DataFrame, dim_games: DataFrame, stg_teams: DataFrame) -> DataFrame:
+    """Each conference's teams ranked by regular-season record, per season, with games behind the leader."""
+    won = (fact_team.where("season_type = 'regular'").join(dim_games.select("game_id", "season"), "game_id")
+                    .groupBy("season", "team_id").agg(F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses")))
+    teams = won.join(stg_teams.select("season", "team_id", "conference"), ["season", "team_id"], "left")
+    played, lead = F.col("wins") + F.col("losses"), F.col("wins") - F.col("losses")
+    group = Window.partitionBy("season", "conference")  # the teams of one league season
+    rated = teams.withColumn("win_pct", F.when(played > 0, F.col("wins") * 100.0 / played).cast("double"))
+    return rated.select(
+        "season", "team_id", "conference", "wins", "losses", "win_pct",
+        F.rank().over(group.orderBy(F.col("win_pct").desc_nulls_last())).alias("rank"),
+        ((F.max(lead).over(group) - lead) / 2.0).cast("double").alias("games_behind"))
+
+
+def head_to_head(fact_team: DataFrame) -> DataFrame:
+    """Every two teams that met, from both sides, per season type: record, means and the latest game."""
+    last = F.max(F.struct("game_date", "game_id"))
+    means = {"ppg": "pts", "opp_ppg": "opp_pts", "off_rating": "off_rating", "def_rating": "def_rating",
+             "net_rating": "net_rating", "pace": "pace", "ts_pct": "true_shooting_pct"}
+    return (fact_team.groupBy("team_id", "opponent_id", "season_type")
+                     .agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"), F.count_if(~F.col("won")).alias("losses"),
+                          *[mean(src).alias(name) for name, src in means.items()], last.alias("_last"))
+                     .select("*", F.col("_last.game_id").alias("last_game_id"), F.col("_last.game_date").alias("last_game_date"))
+                     .drop("_last"))
+
+
 def team_home_away(fact_team: DataFrame) -> DataFrame:
     """Record and mean ratings per team, season type and venue."""
     venue = F.when(F.col("is_home"), F.lit("Home")).otherwise(F.lit("Away"))

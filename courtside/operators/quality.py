@@ -253,3 +253,15 @@ def constraint_violations(wh: Warehouse, stg_games: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") > 2).alias("violations"))),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def warehouse_verdict(wh: Warehouse, stg_games: DataFrame, as_of: dt.date | str | None = None, strict: bool = False) -> DataFrame:
+    """Every check and constraint of a warehouse as it is, with its status and ``run_failed`` for the whole run."""
+    checks = quality_report(wh, stg_games, as_of).select(
+        F.lit("check").alias("kind"), F.col("check_name").alias("name"), "severity", "violations")
+    constraints = constraint_violations(wh, stg_games).select(
+        F.lit("constraint").alias("kind"), F.concat_ws(".", "table_name", "rule").alias("name"), F.lit("error").alias("severity"), "violations")
+    named = checks.unionByName(constraints).withColumn("check_name", F.concat_ws(":", "kind", "name"))
+    return quality_verdict(named, strict).select(
+        F.split_part("check_name", F.lit(":"), F.lit(1)).alias("kind"), F.split_part("check_name", F.lit(":"), F.lit(2)).alias("name"),
+        "severity", "violations", "status", "run_failed")

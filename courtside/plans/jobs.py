@@ -314,11 +314,13 @@ def run_nightly(spark: SparkSession, source_dir: str, root: str, as_of: dt.date
 
 def run_check_warehouse(spark: SparkSession, root: str, as_of: dt.date | str | None = None,
                         strict: bool = False) -> JobResult:
-    """Judge the published warehouse by itself on all quality checks; fails when the verdict does."""
+    """Judge the stored warehouse by itself on all checks and constraints; fails when the verdict does."""
     staging_store, _ = stores(spark, root)
-    report = quality.quality_report(published_warehouse(spark, root), staging_of(staging_store).stg_games, as_of)
-    verdict = quality.quality_verdict(report, strict)
-    return JobResult(verdict, failed=bool(verdict.where("run_failed").take(1)))
+    verdict = session.materialize(quality.warehouse_verdict(
+        published_warehouse(spark, root), staging_of(staging_store).stg_games, as_of, strict))
+    counts = {r["status"]: r["count"] for r in verdict.groupBy("status").count().collect()}
+    return JobResult(verdict, failed=bool(verdict.where("run_failed").take(1)),
+                     details={"checks": sum(counts.values()), "failed": counts.get("FAIL", 0), "warned": counts.get("WARN", 0)})
 
 
 # --- (spark, source folder) entry points ---------------------------------------
@@ -361,6 +363,16 @@ def nightly_run(spark: SparkSession, source_dir: str, root: str | None = None,
     return run_nightly(spark, source_dir, _root(spark, root, "nightly"), as_of, strict).frame
 
 
+def check_warehouse(spark: SparkSession, source_dir: str, root: str | None = None,
+                    as_of: dt.date | str | None = None, strict: bool = False) -> DataFrame:
+    """Judge the root's warehouse; where none is published yet, ``source_dir`` is staged and published first."""
+    r = _root(spark, root, "check")
+    if not stores(spark, r)[1].exists():
+        run_stage_all(spark, source_dir, r)
+        run_refresh_warehouse(spark, r)
+    return run_check_warehouse(spark, r, as_of, strict).frame
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="courtside.plans.jobs")
     parser.add_argument("job", choices=["stage_all", "catch_up_ingest", "reload_date", "backfill_season",

@@ -111,6 +111,16 @@ def team_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.team_summary(_wh(spark, source_dir).fact_team_game_stats)
 
 
+def conference_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    staged = _staged(spark, source_dir)
+    wh = staged.warehouse()
+    return analytics.conference_standings(wh.fact_team_game_stats, wh.dim_games, staged.stg_teams)
+
+
+def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    return analytics.head_to_head(_wh(spark, source_dir).fact_team_game_stats)
+
+
 def team_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return analytics.team_season_summary(wh.fact_team_game_stats, wh.dim_games)

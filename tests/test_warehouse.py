@@ -1,6 +1,6 @@
 import datetime as dt
 
-from courtside.operators import quality, staging
+from courtside.operators import analytics, quality, staging
 from courtside.operators.audits import audit_matchup_agreement, unresolved_games
 from courtside.plans import landing
 
@@ -93,3 +93,18 @@ def test_opponents_keep_their_points_and_ids(spark):
     _, wh = build(spark, [scoreboard_doc(1, lines)])
     facts = {r["team_id"]: (r["opponent_id"], r["pts"], r["opp_pts"], r["def_rating"] is None) for r in wh.fact_team_game_stats.collect()}
     assert facts == {top: (top - 1, None, 90, False), top - 1: (top, 90, None, True)}
+
+
+def test_conference_standings_rank_by_record(spark):
+    def game(n, winner, loser):
+        g, names = f"00225000{n:02d}", {1: "AAA", 2: "BBB", 3: "CCC"}
+        home, away = names[winner], names[loser]
+        return [team_line(g, winner, home, f"{home} vs. {away}", "W", 100), team_line(g, loser, away, f"{away} @ {home}", "L", 90)]
+
+    _, wh = build(spark, [scoreboard_doc(1, game(1, 1, 2) + game(2, 1, 3) + game(3, 2, 3) + game(4, 2, 3))])
+    teams = spark.createDataFrame([("2025-26", 1, "East"), ("2025-26", 2, "East"), ("2024-25", 3, "East")], "season string, team_id long, conference string")
+    rows = analytics.conference_standings(wh.fact_team_game_stats, wh.dim_games, teams).collect()
+    assert {r["team_id"]: tuple(r)[2:] for r in rows} == {
+        1: ("East", 2, 0, 100.0, 1, 0.0), 2: ("East", 2, 1, 200 / 3, 2, 0.5), 3: (None, 0, 3, 0.0, 1, 0.0)}
+    met = {(r["team_id"], r["opponent_id"]): r for r in analytics.head_to_head(wh.fact_team_game_stats).collect()}
+    assert len(met) == 6 and tuple(met[3, 2])[3:8] == (2, 0, 2, 90.0, 100.0) and met[3, 2]["last_game_id"] == "0022500004"
