@@ -25,7 +25,7 @@ from courtside.llm.words import KnownWords, loaded
 OPEN_WINDOWS = 64
 PIECE = "id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 #: Words whose ids a worker process keeps at hand, some 300 bytes each.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 600_000
 #: New words encoded in one call.
 TOGETHER = 100
 #: Set in the sequence ids of the second step.

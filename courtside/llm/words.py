@@ -11,17 +11,20 @@ LONGEST = 48
 class KnownWords:
     """Encodes texts given as lists of words whose ids do not depend on their neighbours.
 
-    ``encode`` turns a list of words into the ids of each, as bytes. With
-    more than ``most`` words the table starts afresh.
+    ``encode`` turns a list of words into the ids of each, as bytes. Once
+    ``most`` words are known, those not met since half of them came go.
     """
 
     def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], most: int):
-        self.encode, self.most, self.ids = encode, most, {}
+        self.encode, self.most, self.ids, self.older = encode, most, {}, {}
 
     def texts(self, texts: list[list[str]]) -> list[bytes]:
-        if len(self.ids) > self.most:
-            self.ids = {}
-        new = list(set().union(*texts).difference(self.ids))
+        if 2 * len(self.ids) > self.most:
+            self.ids, self.older = {}, self.ids
+        new = set().union(*texts).difference(self.ids)
+        met = new.intersection(self.older)
+        self.ids.update((word, self.older[word]) for word in met)
+        new = list(new - met)
         self.ids.update(zip(new, self.encode(new)))
         out = [b"".join(map(self.ids.__getitem__, words)) for words in texts]
         for word in new:
