@@ -117,6 +117,31 @@ def head_to_head(fact_team: DataFrame) -> DataFrame:
                      .drop("_last"))
 
 
+def league_trends(fact_team: DataFrame, dim_games: DataFrame) -> DataFrame:
+    """The league's scoring, efficiency, pace, threes and home wins per season, season type and month."""
+    means = {"ppg": "pts", "off_rating": "off_rating", "pace": "pace", "ts_pct": "true_shooting_pct", "fg3a_pg": "fg3a"}
+    return (fact_team.join(dim_games.select("game_id", "season"), "game_id")
+                     .groupBy("season", "season_type", F.trunc("game_date", "month").alias("month"))
+                     .agg(F.countDistinct("game_id").alias("games"), *[mean(src).alias(name) for name, src in means.items()],
+                          F.try_divide(F.count_if(F.col("is_home") & F.col("won")) * 100.0, F.count_if("is_home"))
+                           .cast("double").alias("home_win_pct")))
+
+
+#: Season types that the team page offers.
+PAGE_SEASON_TYPES = ("regular", "playoffs", "playin")
+
+
+def team_headlines(dim_teams: DataFrame, fact_team: DataFrame) -> DataFrame:
+    """Record, win rate and mean ratings of every team in every season type of the page, also where it has no games."""
+    listed = dim_teams.select("team_id", "full_name", F.explode(F.array(*map(F.lit, PAGE_SEASON_TYPES))).alias("season_type"))
+    found = listed.join(team_summary(fact_team), ["team_id", "season_type"], "left")
+    games, wins, losses = (F.coalesce(F.col(c), F.lit(0)).cast("long") for c in ("games", "wins", "losses"))
+    return found.select(
+        "team_id", "season_type", "full_name", games.alias("games"), wins.alias("wins"), losses.alias("losses"),
+        F.concat(wins.cast("string"), F.lit("–"), losses.cast("string")).alias("record"),
+        F.try_divide(wins * F.lit(100.0).cast("double"), games).alias("win_rate"), "net_rating", "off_rating", "def_rating", "pace")
+
+
 def team_home_away(fact_team: DataFrame) -> DataFrame:
     """Record and mean ratings per team, season type and venue."""
     venue = F.when(F.col("is_home"), F.lit("Home")).otherwise(F.lit("Away"))

@@ -8,7 +8,7 @@ orders or collects whole tables.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtside import schemas
@@ -204,6 +204,47 @@ def lines_corrected_to_dnp(box_candidates: DataFrame, stg_player_box: DataFrame)
                   .select("game_id", "player_id", "first_played_feed", "staged_feed"))
 
 
+def box_score_corrections(box_candidates: DataFrame) -> DataFrame:
+    """Every value of a player's line that differs from the version before, with both values as text.
+
+    Versions are numbered in arrival order; replayed documents count once.
+    Applied in order to a line's first version, the rows give the staged line.
+    """
+    values = [c for c in schemas.STG_PLAYER_BOX if c not in ("game_id", "player_id", "ingested_at")]
+    line = Window.partitionBy("game_id", "player_id").orderBy(*schemas.ARRIVAL)  # the few versions of one line
+    now = F.struct(*[F.col(c).cast("string").alias(c) for c in values])
+    versions = box_candidates.dropDuplicates(["src_feed_id", "src_pos"]).select(
+        "game_id", "player_id", F.row_number().over(line).alias("version"), F.col("src_feed_id").alias("feed_id"),
+        now.alias("_new"), F.lag(now).over(line).alias("_old")).where("version > 1")
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_old.{c}").alias("old_value"),
+                               F.col(f"_new.{c}").alias("new_value")) for c in values])
+    changed = F.filter(pairs, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return versions.select("game_id", "player_id", "version", "feed_id", F.inline(changed)).select(
+        "game_id", "player_id", "version", "column_name", "feed_id", "old_value", "new_value")
+
+
+def load_history(docs: DataFrame, candidates: staging.Candidates, table: str) -> DataFrame:
+    """Per landing day of one feed: documents, rejects, rows skipped, and keys listed first or again.
+
+    Days are UTC. A replayed document counts once, a key once per day.
+    """
+    def day(landed_at: str) -> Column:
+        return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(landed_at)) / 86400).cast("int"))
+
+    listed = (staging.skipped_rows(docs) if table == "stg_games" else
+              docs.select("feed_id", "landed_at", F.lit(0).cast("long").alias("skipped_rows")).dropDuplicates(["feed_id"]))
+    rejected = candidates.rejects.select("feed_id", F.lit(True).alias("_rejected"))
+    per_day = (listed.join(rejected, "feed_id", "left")
+                     .groupBy(day("landed_at").alias("landed_date"))
+                     .agg(F.count(F.lit(1)).alias("documents"), F.count("_rejected").alias("rejected"),
+                          F.sum(F.when(F.col("_rejected").isNull(), F.col("skipped_rows")).otherwise(0)).alias("skipped_rows")))
+    days = candidates.rows.groupBy(*schemas.STAGING_KEYS[table]).agg(F.sort_array(F.collect_set(day("src_landed_at"))).alias("_days"))
+    keys = (days.select(F.posexplode("_days").alias("_nth", "landed_date"))
+                .groupBy("landed_date").agg(F.count_if(F.col("_nth") == 0).alias("new_keys"), F.count_if(F.col("_nth") > 0).alias("rewritten_keys")))
+    return per_day.join(keys, "landed_date", "left").select(
+        F.lit(staging.CANDIDATES[table][0]).alias("feed"), "landed_date", "documents", "rejected", "skipped_rows",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("new_keys", "rewritten_keys")])
+
 
 # The game-type census in plain SQL (DuckDB dialect) over the landed
 # scoreboard_feed table: every row of every document with a GAME_ID header,

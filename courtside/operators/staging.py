@@ -172,6 +172,13 @@ def game_rows_all_types(docs: DataFrame) -> DataFrame:
     return rows.select("feed_id", "src_pos", feeds.header_value(F.col("_row"), "GAME_ID").alias("game_id"))
 
 
+def skipped_rows(docs: DataFrame) -> DataFrame:
+    """Each document once, with how many of its listed rows staging skips as out of scope."""
+    d = feeds.with_header_index(docs, ["GAME_ID"])
+    skipped = F.filter("_rows", lambda r: ~F.coalesce(codes.in_scope(feeds.header_value(r, "GAME_ID")), F.lit(False)))
+    return d.select("feed_id", "landed_at", F.size(skipped).cast("long").alias("skipped_rows")).dropDuplicates(["feed_id"])
+
+
 # --- box scores --------------------------------------------------------------
 
 def _stat(line: Column, key: str) -> Column:

@@ -48,6 +48,22 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         return {n: self.table(n) for n in self.NAMES}
 
+    def only(self, team_id: int | None = None, player_id: int | None = None, season_type: str | None = None,
+             season: str | None = None) -> Warehouse:
+        """The same dimensions with the facts of one team, player, season type or season; None leaves a choice open."""
+        def narrowed(name: str, **wanted) -> DataFrame:
+            facts = self.table(name)
+            for column, value in wanted.items():
+                if value is not None:
+                    facts = facts.where(F.col(column) == F.lit(value))
+            if season is not None:
+                facts = facts.join(self.dim_games.where(F.col("season") == F.lit(season)).select("game_id"), "game_id", "left_semi")
+            return facts
+
+        return Warehouse(**{n: (lambda n=n: self.table(n)) for n in self.NAMES} | {
+            "fact_player_game_stats": lambda: narrowed("fact_player_game_stats", team_id=team_id, player_id=player_id, season_type=season_type),
+            "fact_team_game_stats": lambda: narrowed("fact_team_game_stats", team_id=team_id, season_type=season_type)})
+
     def stored(self, store: Callable[[DataFrame], DataFrame]) -> Warehouse:
         """The same tables, each passed through ``store`` (for example a checkpoint) on first use."""
         return Warehouse(**{n: (lambda n=n: store(self.table(n))) for n in self.NAMES})

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from courtside import schemas, session
 from courtside.functions import codes
 from courtside.functions.text import clean_text
-from courtside.operators import quality, staging, warehouse
+from courtside.operators import analytics, quality, staging, warehouse
 from courtside.plans.landing import Staging
 from courtside.plans.store import TableStore
 from courtside.sources import feeds
@@ -82,7 +82,7 @@ def _merge_into(store: TableStore, increments: dict[str, DataFrame],
     """Merge staged increments and rejects into the staging store in one commit."""
     frames = {t: staging.merge_staged(store.read(t), rows, t) for t, rows in increments.items()}
     found = [r.select(*staging.REJECT_COLUMNS) for r in rejects]
-    all_rejects = reduce(DataFrame.unionByName, found) if found else None
+    all_rejects = session.materialize(reduce(DataFrame.unionByName, found)) if found else None
     n_rejected = all_rejects.count() if all_rejects is not None else 0
     if n_rejected:
         frames["quarantine"] = staging.merge_rejects(store.read("quarantine"), all_rejects)
@@ -134,6 +134,19 @@ def run_stage_all(spark: SparkSession, source_dir: str, root: str) -> JobResult:
     return JobResult(_count_rows(staging_store, STAGED), failed=n > 0, details={"rejected": n})
 
 
+def run_stage(spark: SparkSession, source_dir: str, root: str, table: str) -> JobResult:
+    """Upsert one feed's documents into its staged table; reports that table as stored."""
+    staging_store, _ = stores(spark, root)
+    feed, decode = staging.CANDIDATES[table]
+    docs = feeds.read_feed(spark, source_dir, feed)
+    cand = decode(docs)
+    details = {"rejected": _merge_into(staging_store, {table: _latest(cand.rows, table)}, [cand.rejects])}
+    if table == "stg_games":
+        loaded = staging.skipped_rows(docs).join(cand.rejects, "feed_id", "left_anti")
+        details["skipped_rows"] = loaded.agg(F.sum("skipped_rows")).first()[0] or 0
+    return JobResult(staging.public(staging_store.read(table), table), failed=details["rejected"] > 0, details=details)
+
+
 def run_catch_up_ingest(spark: SparkSession, source_dir: str, root: str,
                         max_files_per_trigger: int | None = None) -> JobResult:
     """Stream the game-finder and box-score landing locations into staging."""
@@ -258,7 +271,7 @@ def _merge_by_key(new: DataFrame, old: DataFrame | None, key: list[str]) -> Data
 def run_refresh_warehouse(spark: SparkSession, root: str) -> JobResult:
     """Rebuild the five tables from all of staging and merge them into the published ones.
 
-    After a failed ingest nothing is published, and the refresh fails too.
+    Broken constraints are counted before readers see the new tables, and reported. After a failed ingest nothing is published, and the refresh fails too.
     """
     staging_store, wh_store = stores(spark, root)
     if ingest_failed(staging_store):
@@ -266,8 +279,32 @@ def run_refresh_warehouse(spark: SparkSession, root: str) -> JobResult:
     built = staging_of(staging_store).warehouse().tables()
     previous = wh_store.read_all()
     merged = {n: _merge_by_key(df, previous.get(n), schemas.WAREHOUSE_KEYS[n]) for n, df in built.items()}
-    wh_store.publish(merged)
-    return JobResult(_count_rows(wh_store, WAREHOUSE))
+    broken: dict[str, int] = {}
+
+    def review(tables: dict[str, DataFrame]) -> None:
+        found = quality.constraint_violations(warehouse.Warehouse(**tables), staging_of(staging_store).stg_games)
+        broken.update({f"{r['table_name']}.{r['rule']}": r["violations"] for r in found.where("violations > 0").collect()})
+
+    wh_store.publish(merged, review)
+    return JobResult(_count_rows(wh_store, WAREHOUSE), details={"constraint_violations": broken})
+
+
+#: The staged tables that each warehouse table is built from.
+BUILT_FROM = {
+    "dim_teams": ["stg_games", "stg_teams"],
+    "dim_games": ["stg_games"],
+    "dim_players": ["stg_games", "stg_player_box", "stg_players"],
+    "fact_player_game_stats": ["stg_games", "stg_player_box"],
+    "fact_team_game_stats": ["stg_games"],
+}
+
+
+def run_build(spark: SparkSession, root: str, table: str) -> JobResult:
+    """Build one warehouse table from staging and merge it by key; reports that table as stored."""
+    staging_store, wh_store = stores(spark, root)
+    built = staging_of(staging_store).warehouse().table(table)
+    wh_store.publish({table: _merge_by_key(built, wh_store.read(table), schemas.WAREHOUSE_KEYS[table])})
+    return JobResult(wh_store.read(table))
 
 
 def run_rebuild_warehouse(spark: SparkSession, root: str) -> JobResult:
@@ -323,8 +360,86 @@ def run_check_warehouse(spark: SparkSession, root: str, as_of: dt.date | str | N
                      details={"checks": sum(counts.values()), "failed": counts.get("FAIL", 0), "warned": counts.get("WARN", 0)})
 
 
+def run_publish_dashboard(spark: SparkSession, root: str) -> JobResult:
+    """Write every table that the dashboard shows from one version of the published warehouse, all at once."""
+    wh = published_warehouse(spark, root)
+    teams, players = wh.fact_team_game_stats, wh.fact_player_game_stats
+    reports = {
+        "list_teams": analytics.list_teams(wh.dim_teams),
+        "list_seasons": analytics.list_seasons(wh.dim_games),
+        "qualified_players": analytics.qualified_players(players, wh.dim_players, wh.dim_teams),
+        "team_summary": analytics.team_summary(teams),
+        "team_game_log": analytics.team_game_log(teams, wh.dim_teams),
+        "team_home_away": analytics.team_home_away(teams),
+        "player_summary": analytics.player_summary(players),
+        "player_game_log": analytics.player_game_log(players, wh.dim_games, wh.dim_teams),
+        "player_home_away": analytics.player_home_away(players),
+    }
+    store = TableStore(spark, f"{root}/dashboard")
+    store.publish(reports)
+    return JobResult(_count_rows(store, list(reports)).withColumnRenamed("table_name", "report"))
+
+
 # --- (spark, source folder) entry points ---------------------------------------
 
+def stage_games(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return run_stage(spark, source_dir, _root(spark, root, "stage"), "stg_games").frame
+
+
+def stage_player_box(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return run_stage(spark, source_dir, _root(spark, root, "stage"), "stg_player_box").frame
+
+
+def stage_teams(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return run_stage(spark, source_dir, _root(spark, root, "stage"), "stg_teams").frame
+
+
+def stage_rosters(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return run_stage(spark, source_dir, _root(spark, root, "stage"), "stg_players").frame
+
+
+def _build(spark: SparkSession, source_dir: str, root: str | None, table: str) -> DataFrame:
+    """Stage what the table needs from ``source_dir``, then build and merge it."""
+    r = _root(spark, root, "build")
+    for staged in BUILT_FROM[table]:
+        run_stage(spark, source_dir, r, staged)
+    return run_build(spark, r, table).frame
+
+
+def build_dim_teams(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _build(spark, source_dir, root, "dim_teams")
+
+
+def build_dim_games(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _build(spark, source_dir, root, "dim_games")
+
+
+def build_dim_players(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _build(spark, source_dir, root, "dim_players")
+
+
+def build_player_facts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _build(spark, source_dir, root, "fact_player_game_stats")
+
+
+def build_team_facts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _build(spark, source_dir, root, "fact_team_game_stats")
+
+
+def publish_dashboard(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Refresh the root's dashboard tables; where no warehouse is published yet, ``source_dir`` is staged and published first."""
+    r = _root(spark, root, "dashboard")
+    _publish_first(spark, source_dir, r)
+    return run_publish_dashboard(spark, r).frame
+
+
+def _publish_first(spark: SparkSession, source_dir: str, root: str) -> None:
+    """Publish a warehouse from ``source_dir`` where the root has none."""
+    if not stores(spark, root)[1].exists():
+        run_stage_all(spark, source_dir, root)
+        run_refresh_warehouse(spark, root)
+
+
 def catch_up_ingest(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     return run_catch_up_ingest(spark, source_dir, _root(spark, root, "catch_up")).frame
 
@@ -367,9 +482,7 @@ def check_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
                     as_of: dt.date | str | None = None, strict: bool = False) -> DataFrame:
     """Judge the root's warehouse; where none is published yet, ``source_dir`` is staged and published first."""
     r = _root(spark, root, "check")
-    if not stores(spark, r)[1].exists():
-        run_stage_all(spark, source_dir, r)
-        run_refresh_warehouse(spark, r)
+    _publish_first(spark, source_dir, r)
     return run_check_warehouse(spark, r, as_of, strict).frame
 
 
@@ -377,7 +490,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="courtside.plans.jobs")
     parser.add_argument("job", choices=["stage_all", "catch_up_ingest", "reload_date", "backfill_season",
                                         "refresh_reference_data", "refresh_warehouse",
-                                        "rebuild_warehouse", "nightly_run", "check_warehouse"])
+                                        "rebuild_warehouse", "nightly_run", "check_warehouse", "publish_dashboard"])
     parser.add_argument("source_dir")
     parser.add_argument("root")
     parser.add_argument("--as-of")
@@ -399,6 +512,7 @@ def main(argv: list[str] | None = None) -> int:
         "rebuild_warehouse": lambda: run_rebuild_warehouse(spark, args.root),
         "nightly_run": lambda: run_nightly(spark, args.source_dir, args.root, args.as_of, args.strict),
         "check_warehouse": lambda: run_check_warehouse(spark, args.root, args.as_of, args.strict),
+        "publish_dashboard": lambda: run_publish_dashboard(spark, args.root),
     }
     result = runs[args.job]()
     result.frame.show(50, truncate=False)

@@ -12,9 +12,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from courtside import session
-from courtside.operators import analytics, audits, quality, warehouse
+from courtside.operators import analytics, audits, quality, staging, warehouse
 from courtside.plans import landing, pages
 from courtside.sources import feeds
 
@@ -121,6 +122,20 @@ def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.head_to_head(_wh(spark, source_dir).fact_team_game_stats)
 
 
+def league_trends(spark: SparkSession, source_dir: str) -> DataFrame:
+    wh = _wh(spark, source_dir)
+    return analytics.league_trends(wh.fact_team_game_stats, wh.dim_games)
+
+
+def team_headlines(spark: SparkSession, source_dir: str, team_id: int | None = None, season_type: str | None = None,
+                   season: str | None = None) -> DataFrame:
+    wh = _wh(spark, source_dir).only(season=season)
+    found = analytics.team_headlines(wh.dim_teams, wh.fact_team_game_stats)
+    for column, value in (("team_id", team_id), ("season_type", season_type)):
+        found = found if value is None else found.where(F.col(column) == F.lit(value))
+    return found
+
+
 def team_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     wh = _wh(spark, source_dir)
     return analytics.team_season_summary(wh.fact_team_game_stats, wh.dim_games)
@@ -248,6 +263,17 @@ def lines_corrected_to_dnp(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.lines_corrected_to_dnp(cands["stg_player_box"].rows, st.stg_player_box)
 
 
+def box_score_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audits.box_score_corrections(landing.candidates(spark, source_dir)["stg_player_box"].rows)
+
+
+def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    cands = landing.candidates(spark, source_dir)
+    games, box = (audits.load_history(feeds.read_feed(spark, source_dir, staging.CANDIDATES[t][0]), cands[t], t)
+                  for t in ("stg_games", "stg_player_box"))
+    return games.unionByName(box)
+
+
 # --- warehouse checks --------------------------------------------------------
 
 def _check(name: str, spark: SparkSession, source_dir: str, as_of: dt.date | str | None) -> DataFrame:

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -80,8 +81,12 @@ class TableStore:
     def read_all(self) -> dict[str, DataFrame]:
         return {n: self.spark.read.parquet(f) for n, f in self.manifest().items()}
 
-    def publish(self, frames: dict[str, DataFrame]) -> dict[str, str]:
-        """Write ``frames`` as new versions and commit them with the other tables unchanged."""
+    def publish(self, frames: dict[str, DataFrame],
+                review: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, str]:
+        """Write ``frames`` as new versions and commit them with the other tables unchanged.
+
+        ``review`` sees the written tables before readers do; if it raises, nothing is published.
+        """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
         tables = dict(self.manifest())
@@ -89,5 +94,7 @@ class TableStore:
             folder = f"{self.root}/{name}/v={version}"
             df.write.mode("errorifexists").parquet(folder)
             tables[name] = folder
+        if review:
+            review({name: self.spark.read.parquet(tables[name]) for name in frames})
         self._commit(tables, version)
         return tables

@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtside import session
 from courtside.operators import staging
 from courtside.plans.store import TableStore
 from courtside.sources import feeds
@@ -52,7 +53,7 @@ def merge_documents(store: TableStore, table: str, docs: DataFrame) -> int:
     incoming = staging.keep_latest(cand.rows, staging.schemas.STAGING_KEYS[table]) \
                       .withColumn("ingested_at", F.current_timestamp())
     merged = staging.merge_staged(store.read(table), incoming, table)
-    rejects = cand.rejects.select(*staging.REJECT_COLUMNS)
+    rejects = session.materialize(cand.rejects.select(*staging.REJECT_COLUMNS))
     n_rejected = rejects.count()
     frames = {table: merged}
     if n_rejected:
