@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing run of any Unicode white space, tabs included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# Every character that Unicode counts as white space, tabs and line ends included.
+_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_text(col: Column) -> Column:
     """Trim white space of any kind from both ends; NULL stays NULL."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    return F.btrim(col, F.lit(_SPACE))
 
 
 def clean_text(col: Column) -> Column:

@@ -1,10 +1,10 @@
 """Data-quality checks of the published warehouse.
 
-Every check is one global aggregate that returns exactly one row, also
-when nothing is wrong: ``check_name``, ``severity`` (``error`` or
-``warning``), ``violations`` and a fixed ``detail`` text. Global
-aggregates combine partial counts from every partition, so no check
-gathers rows in one place. :func:`quality_report` runs all thirteen,
+Every check returns exactly one row, also when nothing is wrong:
+``check_name``, ``severity`` (``error`` or ``warning``), ``violations`` and
+a ``detail`` text. Checks of the same rows are counted together in one
+global aggregate, which combines partial counts from every partition, so
+no check gathers rows in one place. :func:`quality_report` runs all thirteen,
 :func:`quality_verdict` turns the report into PASS / FAIL / WARN, and
 :func:`constraint_violations` stands in for the keys and foreign keys
 that plain files do not enforce.
@@ -15,15 +15,15 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside import schemas
 from courtside.functions import codes
 from courtside.operators.warehouse import Warehouse
 
-CHECK_COLUMNS = ["check_name", "severity", "violations", "detail"]
-
 # Months (1-12) in which a stale warehouse is an error rather than a warning.
 IN_SEASON_MONTHS = (11, 12, 1, 2, 3, 4, 5)
 
@@ -34,96 +34,87 @@ FRESHNESS_DAYS = 3
 RECENT_DAYS = 7
 
 
-def _one_row(counted: DataFrame, name: str, severity: str, detail: str) -> DataFrame:
-    """Shape a one-row frame holding ``violations`` into a check row."""
-    return counted.select(F.lit(name).alias("check_name"), F.lit(severity).alias("severity"),
-                          F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"),
-                          F.lit(detail).alias("detail"))
-
-
-def _count_rows(df: DataFrame, cond: Column, name: str, severity: str, detail: str) -> DataFrame:
-    counted = df.agg(F.count_if(F.coalesce(cond, F.lit(False))).alias("violations"))
-    return _one_row(counted, name, severity, detail)
-
-
-def player_points_reconcile(wh: Warehouse) -> DataFrame:
-    pts = F.col("fgm") * 2 + F.col("fg3m") + F.col("ftm")
-    return _count_rows(wh.fact_player_game_stats, F.col("pts") != pts, "player_points_reconcile",
-                       "error", "pts <> 2*(fgm-fg3m) + 3*fg3m + ftm")
-
-
-def player_impossible_shooting(wh: Warehouse) -> DataFrame:
-    c = F.col
-    cond = ((c("fgm") > c("fga")) | (c("fg3m") > c("fgm")) | (c("fg3m") > c("fg3a"))
-            | (c("ftm") > c("fta")))
-    return _count_rows(wh.fact_player_game_stats, cond, "player_impossible_shooting", "error",
-                       "fgm>fga, fg3m>fgm, fg3m>fg3a or ftm>fta")
-
-
-def player_minutes_range(wh: Warehouse) -> DataFrame:
-    cond = (F.col("min") < 0) | (F.col("min") > 75)
-    return _count_rows(wh.fact_player_game_stats, cond, "player_minutes_range", "error",
-                       "min outside 0-75 — likely a MM:SS parsing failure")
-
-
-def dnp_leaked_into_facts(wh: Warehouse) -> DataFrame:
-    return _count_rows(wh.fact_player_game_stats, F.col("min").isNull(), "dnp_leaked_into_facts",
-                       "error", "fact rows with NULL minutes — the DNP filter stopped working")
-
-
-def team_rows_per_game(wh: Warehouse) -> DataFrame:
-    per_game = wh.fact_team_game_stats.groupBy("game_id").agg(F.count(F.lit(1)).alias("_n"))
-    joined = wh.dim_games.select("game_id").join(per_game, "game_id", "left")
-    return _count_rows(joined, F.coalesce(F.col("_n"), F.lit(0)) != 2, "team_rows_per_game", "error",
-                       "games without exactly 2 fact_team_game_stats rows")
-
-
-def _players_per_team_game(wh: Warehouse, fact: DataFrame | None = None) -> DataFrame:
-    fact = wh.fact_player_game_stats if fact is None else fact
-    return fact.groupBy("game_id", "team_id").agg(F.count(F.lit(1)).alias("_n"))
-
-
-def team_game_below_five_players(wh: Warehouse) -> DataFrame:
-    return _count_rows(_players_per_team_game(wh), F.col("_n").between(1, 4),
-                       "team_game_below_five_players", "error",
-                       "team-games with fewer than 5 players — truncated box score")
-
-
-def staging_not_transformed(wh: Warehouse, stg_games: DataFrame) -> DataFrame:
-    staged = stg_games.filter(codes.in_scope(F.col("game_id"))).select("game_id").distinct()
-    missing = staged.join(wh.fact_team_game_stats.select("game_id"), "game_id", "left_anti")
-    return _one_row(missing.agg(F.count(F.lit(1)).alias("violations")), "staging_not_transformed",
-                    "error", "in-scope staging games with no fact_team_game_stats rows")
-
-
-def player_ts_pct_range(wh: Warehouse) -> DataFrame:
-    ts = F.col("true_shooting_pct")
-    return _count_rows(wh.fact_player_game_stats, (ts < 0) | (ts > 1.5), "player_ts_pct_range",
-                       "error", "true_shooting_pct outside 0-1.5")
-
-
-def team_pace_range(wh: Warehouse) -> DataFrame:
-    p = F.col("pace")
-    return _count_rows(wh.fact_team_game_stats, (p < 80) | (p > 130), "team_pace_range", "error",
-                       "pace outside 80-130 possessions per 48 min")
-
-
-def team_rating_range(wh: Warehouse) -> DataFrame:
-    def out(c: str) -> Column:
-        return F.coalesce((F.col(c) < 70) | (F.col(c) > 160), F.lit(False))
-    return _count_rows(wh.fact_team_game_stats, out("off_rating") | out("def_rating"),
-                       "team_rating_range", "error",
-                       "off_rating or def_rating outside 70-160 per 100 poss")
+class Check(NamedTuple):
+    """Counts the rows for which the SQL condition ``broken`` is true, each ``weight`` times."""
+
+    name: str
+    severity: str
+    broken: str
+    detail: str
+    weight: str = "1"
+
+
+PLAYER_LINES = [
+    Check("player_points_reconcile", "error", "pts <> fgm * 2 + fg3m + ftm", "pts <> 2*(fgm-fg3m) + 3*fg3m + ftm"),
+    Check("player_impossible_shooting", "error", "fgm > fga OR fg3m > fgm OR fg3m > fg3a OR ftm > fta",
+          "fgm>fga, fg3m>fgm, fg3m>fg3a or ftm>fta"),
+    Check("player_minutes_range", "error", "min < 0 OR min > 75", "min outside 0-75 — likely a MM:SS parsing failure"),
+    Check("dnp_leaked_into_facts", "error", "min IS NULL",
+          "fact rows with NULL minutes — the DNP filter stopped working"),
+    Check("player_ts_pct_range", "error", "true_shooting_pct < 0 OR true_shooting_pct > 1.5",
+          "true_shooting_pct outside 0-1.5"),
+]
+TEAM_LINES = [
+    Check("team_pace_range", "error", "pace < 80 OR pace > 130", "pace outside 80-130 possessions per 48 min"),
+    Check("team_rating_range", "error", "off_rating < 70 OR off_rating > 160 OR def_rating < 70 OR def_rating > 160",
+          "off_rating or def_rating outside 70-160 per 100 poss"),
+]
+RATING_PAIRS = [
+    Check("team_off_def_mirror", "error", "abs(def_rating - opponent_off_rating) > 0.01",
+          "team-games where def_rating <> the opponent off_rating"),
+]
+ROSTERS = [
+    Check("team_game_below_five_players", "error", "players BETWEEN 1 AND 4",
+          "team-games with fewer than 5 players — truncated box score"),
+]
+RECENT_ROSTERS = [
+    Check("team_game_thin_roster_recent", "warning", "players BETWEEN 5 AND 7",
+          "recently loaded team-games with 5-7 players — possible truncation"),
+]
+GAMES = [
+    Check("team_rows_per_game", "error", "sides <> 2", "games without exactly 2 fact_team_game_stats rows", "listed"),
+    Check("staging_not_transformed", "error", "staged AND sides = 0",
+          "in-scope staging games with no fact_team_game_stats rows"),
+]
+
+
+def count_broken(df: DataFrame, checks: list[Check]) -> DataFrame:
+    """One row per check, all counted in a single pass over ``df``."""
+    counts = df.agg(*(F.sum(F.when(F.expr(c.broken), F.expr(c.weight))).alias(c.name) for c in checks))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(c.name).alias("check_name"), F.lit(c.severity).alias("severity"),
+                 F.coalesce(F.col(c.name), F.lit(0)).cast("long").alias("violations"),
+                 F.lit(c.detail).alias("detail")) for c in checks))))
+
+
+def roster_sizes(fact_player: DataFrame) -> DataFrame:
+    """Number of players of every team in every game."""
+    return fact_player.groupBy("game_id", "team_id").agg(F.count("*").alias("players"))
+
+
+def rating_pairs(fact_team: DataFrame) -> DataFrame:
+    """Every team-game's defensive rating next to its opponent's offensive one."""
+    other = fact_team.select("game_id", F.col("team_id").alias("opponent_id"),
+                             F.col("off_rating").alias("opponent_off_rating"))
+    return fact_team.select("game_id", "opponent_id", "def_rating").join(other, ["game_id", "opponent_id"])
+
+
+def game_presence(wh: Warehouse, stg_games: DataFrame | None) -> DataFrame:
+    """Each game's rows in the dimension (``listed``) and team facts (``sides``), and whether it is ``staged``.
+
+    The ids of all tables are counted together, which takes one shuffle of
+    partial counts and no join.
+    """
+    tables = {"listed": wh.dim_games, "sides": wh.fact_team_game_stats}
+    if stg_games is not None:
+        tables["staged"] = stg_games.filter(codes.in_scope(F.col("game_id")))
+    ids = reduce(DataFrame.unionByName, (df.select("game_id", F.lit(name).alias("place")) for name, df in tables.items()))
 
+    def rows(name: str) -> Column:
+        return F.count_if(F.col("place") == name)
 
-def team_off_def_mirror(wh: Warehouse) -> DataFrame:
-    a = wh.fact_team_game_stats.select("game_id", "opponent_id", "def_rating")
-    b = wh.fact_team_game_stats.select("game_id", F.col("team_id").alias("opponent_id"),
-                                       F.col("off_rating").alias("_opp_off"))
-    paired = a.join(b, ["game_id", "opponent_id"], "inner")
-    return _count_rows(paired, F.abs(F.col("def_rating") - F.col("_opp_off")) > 0.01,
-                       "team_off_def_mirror", "error",
-                       "team-games where def_rating <> the opponent off_rating")
+    return ids.groupBy("game_id").agg(rows("listed").alias("listed"), rows("sides").alias("sides"),
+                                      (rows("staged") > 0).alias("staged"))
 
 
 def _as_date(as_of: dt.date | str | None) -> dt.date:
@@ -132,14 +123,6 @@ def _as_date(as_of: dt.date | str | None) -> dt.date:
     return as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
 
 
-def team_game_thin_roster_recent(wh: Warehouse, as_of: dt.date | str | None = None) -> DataFrame:
-    since = _as_date(as_of) - dt.timedelta(days=RECENT_DAYS)
-    recent = wh.fact_player_game_stats.filter(F.col("game_date") >= F.lit(since))
-    return _count_rows(_players_per_team_game(wh, recent), F.col("_n").between(5, 7),
-                       "team_game_thin_roster_recent", "warning",
-                       "recently loaded team-games with 5-7 players — possible truncation")
-
-
 def warehouse_freshness(dim_games: DataFrame, as_of: dt.date | str | None = None) -> DataFrame:
     day = _as_date(as_of)
     severity = "error" if day.month in IN_SEASON_MONTHS else "warning"
@@ -154,37 +137,33 @@ def warehouse_freshness(dim_games: DataFrame, as_of: dt.date | str | None = None
                          detail.alias("detail"))
 
 
+def _checked_rows(wh: Warehouse, stg_games: DataFrame | None,
+                  as_of: dt.date | str | None) -> list[tuple[list[Check], Callable[[], DataFrame]]]:
+    """Checks with the rows they count."""
+    since = _as_date(as_of) - dt.timedelta(days=RECENT_DAYS)
+    return [
+        (PLAYER_LINES, lambda: wh.fact_player_game_stats),
+        (TEAM_LINES, lambda: wh.fact_team_game_stats),
+        (RATING_PAIRS, lambda: rating_pairs(wh.fact_team_game_stats)),
+        (ROSTERS, lambda: roster_sizes(wh.fact_player_game_stats)),
+        (RECENT_ROSTERS, lambda: roster_sizes(wh.fact_player_game_stats.filter(F.col("game_date") >= F.lit(since)))),
+        (GAMES, lambda: game_presence(wh, stg_games)),
+    ]
+
+
 def check_builders(wh: Warehouse, stg_games: DataFrame | None = None,
                    as_of: dt.date | str | None = None) -> dict[str, Callable[[], DataFrame]]:
-    """The thirteen checks by name, each planned only when called."""
-    return {
-        "player_points_reconcile": lambda: player_points_reconcile(wh),
-        "player_impossible_shooting": lambda: player_impossible_shooting(wh),
-        "player_minutes_range": lambda: player_minutes_range(wh),
-        "dnp_leaked_into_facts": lambda: dnp_leaked_into_facts(wh),
-        "team_rows_per_game": lambda: team_rows_per_game(wh),
-        "team_game_below_five_players": lambda: team_game_below_five_players(wh),
-        "staging_not_transformed": lambda: staging_not_transformed(wh, stg_games),
-        "player_ts_pct_range": lambda: player_ts_pct_range(wh),
-        "team_pace_range": lambda: team_pace_range(wh),
-        "team_rating_range": lambda: team_rating_range(wh),
-        "team_off_def_mirror": lambda: team_off_def_mirror(wh),
-        "team_game_thin_roster_recent": lambda: team_game_thin_roster_recent(wh, as_of),
-        "warehouse_freshness": lambda: warehouse_freshness(wh.dim_games, as_of),
-    }
-
-
-def all_checks(wh: Warehouse, stg_games: DataFrame,
-               as_of: dt.date | str | None = None) -> dict[str, DataFrame]:
-    """The thirteen checks by name."""
-    return {name: build() for name, build in check_builders(wh, stg_games, as_of).items()}
+    """The thirteen checks by name, each planned by itself and only when called."""
+    return {c.name: (lambda c=c, rows=rows: count_broken(rows(), [c]))
+            for checks, rows in _checked_rows(wh, stg_games, as_of) for c in checks} | {
+        "warehouse_freshness": lambda: warehouse_freshness(wh.dim_games, as_of)}
 
 
 def quality_report(wh: Warehouse, stg_games: DataFrame,
                    as_of: dt.date | str | None = None) -> DataFrame:
     """All thirteen checks, passing ones included, ordered by severity then name."""
-    rows = reduce(DataFrame.unionByName, all_checks(wh, stg_games, as_of).values())
-    return rows.orderBy("severity", "check_name")
+    counted = [count_broken(rows(), checks) for checks, rows in _checked_rows(wh, stg_games, as_of)]
+    return reduce(DataFrame.unionByName, counted, warehouse_freshness(wh.dim_games, as_of)).orderBy("severity", "check_name")
 
 
 def quality_verdict(report: DataFrame, strict: bool = False) -> DataFrame:
@@ -208,51 +187,46 @@ def quality_verdict(report: DataFrame, strict: bool = False) -> DataFrame:
 
 # --- constraints -------------------------------------------------------------
 
-def _violations(table: str, rule: str, count: DataFrame) -> DataFrame:
-    return count.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                        F.coalesce(F.col("violations"), F.lit(0)).cast("long").alias("violations"))
+def _count_rules(table: str, df: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """One row per rule of a table with the rows that break it, all counted in a single pass."""
+    counts = df.agg(*(F.count_if(broken).alias(rule) for rule, broken in rules.items()))
+    return counts.select(F.inline(F.array(*(
+        F.struct(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.col(rule).alias("violations"))
+        for rule in rules))))
 
 
-def _duplicate_keys(df: DataFrame, key: list[str]) -> DataFrame:
-    """Number of key values that occur more than once."""
-    per_key = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
-    return per_key.agg(F.count_if(F.col("_n") > 1).alias("violations"))
+def _repeated_keys(table: str, df: DataFrame, key: list[str], rule: str = "primary_key", most: int = 1) -> DataFrame:
+    """Number of key values that occur more than ``most`` times."""
+    return _count_rules(table, df.groupBy(*key).agg(F.count("*").alias("n")), {rule: F.col("n") > most})
 
 
-def _dangling(df: DataFrame, column: str, dim: DataFrame, dim_key: str) -> DataFrame:
-    """Rows whose non-NULL ``column`` value is absent from ``dim``."""
-    refs = dim.select(F.col(dim_key).alias(column)).distinct()
-    orphans = df.filter(F.col(column).isNotNull()).join(refs, column, "left_anti")
-    return orphans.agg(F.count(F.lit(1)).alias("violations"))
+def _row_rules(table: str, df: DataFrame, references: dict[str, DataFrame], **rules: Column) -> DataFrame:
+    """Rows whose non-NULL value is absent from a column's referenced keys, and rows that break other rules."""
+    for column, keys in references.items():
+        known = keys.toDF(column).distinct().withColumn(f"{column}_known", F.lit(True))
+        df = df.join(known, column, "left")
+    dangling = {f"fk_{c}": F.col(c).isNotNull() & F.col(f"{c}_known").isNull() for c in references}
+    return _count_rules(table, df, dangling | rules)
 
 
 def constraint_violations(wh: Warehouse, stg_games: DataFrame) -> DataFrame:
-    """Breaches of keys, foreign keys, required values and home != away, zero counts included."""
-    ft, fp = wh.fact_team_game_stats, wh.fact_player_game_stats
-    parts = [
-        _violations("dim_teams", "primary_key", _duplicate_keys(wh.dim_teams, ["team_id"])),
-        _violations("dim_games", "primary_key", _duplicate_keys(wh.dim_games, ["game_id"])),
-        _violations("dim_players", "primary_key", _duplicate_keys(wh.dim_players, ["player_id"])),
-        _violations("fact_player_game_stats", "primary_key", _duplicate_keys(fp, ["game_id", "player_id"])),
-        _violations("fact_team_game_stats", "primary_key", _duplicate_keys(ft, ["game_id", "team_id"])),
-        _violations("dim_games", "fk_home_team_id", _dangling(wh.dim_games, "home_team_id", wh.dim_teams, "team_id")),
-        _violations("dim_games", "fk_away_team_id", _dangling(wh.dim_games, "away_team_id", wh.dim_teams, "team_id")),
-        _violations("dim_players", "fk_team_id", _dangling(wh.dim_players, "team_id", wh.dim_teams, "team_id")),
-        _violations("fact_player_game_stats", "fk_game_id", _dangling(fp, "game_id", wh.dim_games, "game_id")),
-        _violations("fact_player_game_stats", "fk_player_id", _dangling(fp, "player_id", wh.dim_players, "player_id")),
-        _violations("fact_player_game_stats", "fk_team_id", _dangling(fp, "team_id", wh.dim_teams, "team_id")),
-        _violations("fact_team_game_stats", "fk_game_id", _dangling(ft, "game_id", wh.dim_games, "game_id")),
-        _violations("fact_team_game_stats", "fk_team_id", _dangling(ft, "team_id", wh.dim_teams, "team_id")),
-        _violations("fact_team_game_stats", "fk_opponent_id", _dangling(ft, "opponent_id", wh.dim_teams, "team_id")),
-        _violations("dim_games", "home_ne_away", wh.dim_games.agg(
-            F.count_if(F.col("home_team_id") == F.col("away_team_id")).alias("violations"))),
-        *[_violations("fact_team_game_stats", f"not_null_{c}",
-                      ft.agg(F.count_if(F.col(c).isNull()).alias("violations")))
-          for c in ["won", "pts", "opp_pts"]],
-        _violations("stg_games", "over_two_teams", stg_games.groupBy("game_id").agg(
-            F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") > 2).alias("violations"))),
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Breaches of keys, foreign keys, required values and home != away, zero counts included.
+
+    Every table is read twice: once for its key and once for all rules about single rows.
+    """
+    teams, games, players = wh.dim_teams.select("team_id"), wh.dim_games.select("game_id"), wh.dim_players.select("player_id")
+    return reduce(DataFrame.unionByName, [
+        *(_repeated_keys(name, df, schemas.WAREHOUSE_KEYS[name]) for name, df in wh.tables().items()),
+        _repeated_keys("stg_games", stg_games, ["game_id"], "over_two_teams", most=2),
+        _row_rules("dim_games", wh.dim_games, {"home_team_id": teams, "away_team_id": teams},
+                   home_ne_away=F.col("home_team_id") == F.col("away_team_id")),
+        _row_rules("dim_players", wh.dim_players, {"team_id": teams}),
+        _row_rules("fact_player_game_stats", wh.fact_player_game_stats,
+                   {"game_id": games, "player_id": players, "team_id": teams}),
+        _row_rules("fact_team_game_stats", wh.fact_team_game_stats,
+                   {"game_id": games, "team_id": teams, "opponent_id": teams},
+                   **{f"not_null_{c}": F.col(c).isNull() for c in ("won", "pts", "opp_pts")}),
+    ])
 
 
 def warehouse_verdict(wh: Warehouse, stg_games: DataFrame, as_of: dt.date | str | None = None, strict: bool = False) -> DataFrame:

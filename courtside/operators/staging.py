@@ -199,7 +199,8 @@ def box_candidates(docs: DataFrame) -> Candidates:
                       F.col("box.gameId").alias("_game"), feeds.box_lines(F.col("box")).alias("_lines"))
     stat_keys = F.array(*[F.lit(k) for k in BOX_COUNTING_STATS])
 
-    def line_flags(line: Column) -> Column:
+    def line_fault(line: Column) -> Column:
+        """2 where the line lacks a counting stat, 1 where a value does not convert, else 0."""
         keys = F.coalesce(F.map_keys(line["p"]["statistics"]), F.array().cast("array<string>"))
         lacks = F.size(F.array_except(stat_keys, keys)) > 0
         # One pass over the line's statistics: a counting stat that is NULL or not an integer.
@@ -207,21 +208,19 @@ def box_candidates(docs: DataFrame) -> Candidates:
                                   F.array().cast("array<struct<key:string,value:string>>")),
                        lambda e: F.array_contains(stat_keys, e["key"]) & e["value"].try_cast("int").isNull())
         minutes = clean_text(_stat(line, "minutes"))
-        bad = bad | (minutes.isNotNull() & ~minutes_valid(minutes))
+        bad = bad | F.coalesce(~minutes_valid(minutes), F.lit(False))
         person = clean_text(line["p"]["personId"]).try_cast("long")
         team = clean_text(line["teamId"]).try_cast("long")
         pm = clean_text(_stat(line, "plusMinusPoints"))
         bad = bad | person.isNull() | team.isNull() | feeds.unconvertible(pm, pm.try_cast("decimal(10,2)"))
-        return F.struct(lacks.alias("lacks"), bad.alias("bad"))
+        return F.when(lacks, 2).when(bad, 1).otherwise(0)
 
-    flags = F.transform("_lines", line_flags)
     d = feeds.computed_once(d, ["feed_id", "landed_at", "game_id", "valid_json", "_game", "_lines"],
-                            {"_lacks": F.exists(flags, lambda f: f["lacks"]),
-                             "_bad": F.exists(flags, lambda f: f["bad"])})
+                            {"_fault": F.array_max(F.transform("_lines", line_fault))})
     d = d.withColumn("_reason", _reason(
         (~F.col("valid_json"), "invalid_json"),
-        (F.col("_lacks"), "missing_column"),
-        (F.col("_bad"), "invalid_value"),
+        (F.col("_fault") == 2, "missing_column"),
+        (F.col("_fault") == 1, "invalid_value"),
     ))
     d = d.withColumn("_detail", F.when(F.col("_reason") == "invalid_json", F.lit("payload is not valid JSON"))
                                  .when(F.col("_reason") == "missing_column", F.lit("a player lacks a counting stat"))

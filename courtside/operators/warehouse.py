@@ -64,9 +64,9 @@ class Warehouse:
             "fact_player_game_stats": lambda: narrowed("fact_player_game_stats", team_id=team_id, player_id=player_id, season_type=season_type),
             "fact_team_game_stats": lambda: narrowed("fact_team_game_stats", team_id=team_id, season_type=season_type)})
 
-    def stored(self, store: Callable[[DataFrame], DataFrame]) -> Warehouse:
-        """The same tables, each passed through ``store`` (for example a checkpoint) on first use."""
-        return Warehouse(**{n: (lambda n=n: store(self.table(n))) for n in self.NAMES})
+    def stored(self, store: Callable[[DataFrame, str], DataFrame]) -> Warehouse:
+        """The same tables, each passed with its name through ``store`` on first use."""
+        return Warehouse(**{n: (lambda n=n: store(self.table(n), n)) for n in self.NAMES})
 
 
 DIM_PLAYERS = ["player_id", "player_name", "position", "team_id"]

@@ -82,7 +82,7 @@ def _merge_into(store: TableStore, increments: dict[str, DataFrame],
     """Merge staged increments and rejects into the staging store in one commit."""
     frames = {t: staging.merge_staged(store.read(t), rows, t) for t, rows in increments.items()}
     found = [r.select(*staging.REJECT_COLUMNS) for r in rejects]
-    all_rejects = session.materialize(reduce(DataFrame.unionByName, found)) if found else None
+    all_rejects = session.stored(reduce(DataFrame.unionByName, found), "rejects") if found else None
     n_rejected = all_rejects.count() if all_rejects is not None else 0
     if n_rejected:
         frames["quarantine"] = staging.merge_rejects(store.read("quarantine"), all_rejects)
@@ -268,10 +268,22 @@ def _merge_by_key(new: DataFrame, old: DataFrame | None, key: list[str]) -> Data
     return new.unionByName(kept)
 
 
+def _publish_warehouse(staging_store: TableStore, wh_store: TableStore, tables: dict[str, DataFrame]) -> JobResult:
+    """Publish the five tables; the job's details name the constraints that they break, counted before readers see them."""
+    broken: dict[str, int] = {}
+
+    def review(written: dict[str, DataFrame]) -> None:
+        found = quality.constraint_violations(warehouse.Warehouse(**written), staging_of(staging_store).stg_games)
+        broken.update({f"{r['table_name']}.{r['rule']}": r["violations"] for r in found.where("violations > 0").collect()})
+
+    wh_store.publish(tables, review)
+    return JobResult(_count_rows(wh_store, WAREHOUSE), details={"constraint_violations": broken})
+
+
 def run_refresh_warehouse(spark: SparkSession, root: str) -> JobResult:
     """Rebuild the five tables from all of staging and merge them into the published ones.
 
-    Broken constraints are counted before readers see the new tables, and reported. After a failed ingest nothing is published, and the refresh fails too.
+    After a failed ingest nothing is published, and the refresh fails too.
     """
     staging_store, wh_store = stores(spark, root)
     if ingest_failed(staging_store):
@@ -279,14 +291,7 @@ def run_refresh_warehouse(spark: SparkSession, root: str) -> JobResult:
     built = staging_of(staging_store).warehouse().tables()
     previous = wh_store.read_all()
     merged = {n: _merge_by_key(df, previous.get(n), schemas.WAREHOUSE_KEYS[n]) for n, df in built.items()}
-    broken: dict[str, int] = {}
-
-    def review(tables: dict[str, DataFrame]) -> None:
-        found = quality.constraint_violations(warehouse.Warehouse(**tables), staging_of(staging_store).stg_games)
-        broken.update({f"{r['table_name']}.{r['rule']}": r["violations"] for r in found.where("violations > 0").collect()})
-
-    wh_store.publish(merged, review)
-    return JobResult(_count_rows(wh_store, WAREHOUSE), details={"constraint_violations": broken})
+    return _publish_warehouse(staging_store, wh_store, merged)
 
 
 #: The staged tables that each warehouse table is built from.
@@ -310,8 +315,7 @@ def run_build(spark: SparkSession, root: str, table: str) -> JobResult:
 def run_rebuild_warehouse(spark: SparkSession, root: str) -> JobResult:
     """Build the five tables from staging alone and publish them in place of the old ones."""
     staging_store, wh_store = stores(spark, root)
-    wh_store.publish(staging_of(staging_store).warehouse().tables())
-    return JobResult(_count_rows(wh_store, WAREHOUSE))
+    return _publish_warehouse(staging_store, wh_store, staging_of(staging_store).warehouse().tables())
 
 
 def published_warehouse(spark: SparkSession, root: str) -> warehouse.Warehouse:
@@ -353,8 +357,8 @@ def run_check_warehouse(spark: SparkSession, root: str, as_of: dt.date | str | N
                         strict: bool = False) -> JobResult:
     """Judge the stored warehouse by itself on all checks and constraints; fails when the verdict does."""
     staging_store, _ = stores(spark, root)
-    verdict = session.materialize(quality.warehouse_verdict(
-        published_warehouse(spark, root), staging_of(staging_store).stg_games, as_of, strict))
+    verdict = session.stored(quality.warehouse_verdict(
+        published_warehouse(spark, root), staging_of(staging_store).stg_games, as_of, strict), "verdict").orderBy("severity", "kind", "name")
     counts = {r["status"]: r["count"] for r in verdict.groupBy("status").count().collect()}
     return JobResult(verdict, failed=bool(verdict.where("run_failed").take(1)),
                      details={"checks": sum(counts.values()), "failed": counts.get("FAIL", 0), "warned": counts.get("WARN", 0)})

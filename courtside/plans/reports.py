@@ -1,7 +1,10 @@
 """Every read-only report as a function of (spark, source folder).
 
-Each function stages the landed feeds of ``source_dir``, builds what it
+Each function stages the landed feeds of its source folder, builds what it
 needs from them and returns a lazy DataFrame; nothing is collected.
+Reports on the warehouse alone also take a published
+:class:`~courtside.operators.warehouse.Warehouse` in place of the folder,
+narrowed with ``only`` where wanted; then they decode and store nothing.
 Parameters that a dashboard would pass (minimum games, as-of date, the
 selected team or player) are keyword arguments with the defaults the
 reports document.
@@ -19,13 +22,21 @@ from courtside.operators import analytics, audits, quality, staging, warehouse
 from courtside.plans import landing, pages
 from courtside.sources import feeds
 
+#: A folder of landed feeds, or a warehouse that is already published.
+Source = str | warehouse.Warehouse
+
 
 def _staged(spark: SparkSession, source_dir: str) -> landing.Staging:
     return landing.stage_feeds(spark, source_dir)
 
 
-def _wh(spark: SparkSession, source_dir: str) -> warehouse.Warehouse:
-    return landing.warehouse_from_feeds(spark, source_dir)
+def _wh(spark: SparkSession, source: Source) -> warehouse.Warehouse:
+    return source if isinstance(source, warehouse.Warehouse) else landing.warehouse_from_feeds(spark, source)
+
+
+def _log_wh(spark: SparkSession, source: Source) -> warehouse.Warehouse:
+    """The warehouse for reports that read their facts several times."""
+    return source if isinstance(source, warehouse.Warehouse) else _stored_wh(spark, source)[0]
 
 
 def _stored_wh(spark: SparkSession, source_dir: str) -> tuple[warehouse.Warehouse, DataFrame]:
@@ -36,8 +47,8 @@ def _stored_wh(spark: SparkSession, source_dir: str) -> tuple[warehouse.Warehous
     is a scan, not a new decoding of the landed documents.
     """
     st = _staged(spark, source_dir)
-    stored = landing.Staging(**{n: (lambda n=n: session.materialize(st.table(n))) for n in landing.Staging.NAMES})
-    return stored.warehouse().stored(session.materialize), stored.stg_games
+    stored = landing.Staging(**{n: (lambda n=n: session.stored(st.table(n), n)) for n in landing.Staging.NAMES})
+    return stored.warehouse().stored(session.stored), stored.stg_games
 
 
 # --- staging -----------------------------------------------------------------
@@ -86,30 +97,30 @@ def build_team_facts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- analytics ---------------------------------------------------------------
 
-def list_teams(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.list_teams(_wh(spark, source_dir).dim_teams)
+def list_teams(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.list_teams(_wh(spark, source).dim_teams)
 
 
-def list_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.list_seasons(_wh(spark, source_dir).dim_games)
+def list_seasons(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.list_seasons(_wh(spark, source).dim_games)
 
 
-def qualified_players(spark: SparkSession, source_dir: str,
+def qualified_players(spark: SparkSession, source: Source,
                       min_games: int = analytics.MIN_GAMES) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _wh(spark, source)
     return analytics.qualified_players(wh.fact_player_game_stats, wh.dim_players, wh.dim_teams, min_games)
 
 
-def leading_scorer(spark: SparkSession, source_dir: str, min_games: int = analytics.MIN_GAMES) -> DataFrame:
-    return analytics.leading_scorer(qualified_players(spark, source_dir, min_games))
+def leading_scorer(spark: SparkSession, source: Source, min_games: int = analytics.MIN_GAMES) -> DataFrame:
+    return analytics.leading_scorer(qualified_players(spark, source, min_games))
 
 
-def player_directory(spark: SparkSession, source_dir: str, min_games: int = analytics.MIN_GAMES) -> DataFrame:
-    return analytics.player_directory(qualified_players(spark, source_dir, min_games))
+def player_directory(spark: SparkSession, source: Source, min_games: int = analytics.MIN_GAMES) -> DataFrame:
+    return analytics.player_directory(qualified_players(spark, source, min_games))
 
 
-def team_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.team_summary(_wh(spark, source_dir).fact_team_game_stats)
+def team_summary(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.team_summary(_wh(spark, source).fact_team_game_stats)
 
 
 def conference_standings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,80 +129,80 @@ def conference_standings(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.conference_standings(wh.fact_team_game_stats, wh.dim_games, staged.stg_teams)
 
 
-def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.head_to_head(_wh(spark, source_dir).fact_team_game_stats)
+def head_to_head(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.head_to_head(_wh(spark, source).fact_team_game_stats)
 
 
-def league_trends(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
+def league_trends(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _wh(spark, source)
     return analytics.league_trends(wh.fact_team_game_stats, wh.dim_games)
 
 
-def team_headlines(spark: SparkSession, source_dir: str, team_id: int | None = None, season_type: str | None = None,
+def team_headlines(spark: SparkSession, source: Source, team_id: int | None = None, season_type: str | None = None,
                    season: str | None = None) -> DataFrame:
-    wh = _wh(spark, source_dir).only(season=season)
+    wh = _wh(spark, source).only(season=season)
     found = analytics.team_headlines(wh.dim_teams, wh.fact_team_game_stats)
     for column, value in (("team_id", team_id), ("season_type", season_type)):
         found = found if value is None else found.where(F.col(column) == F.lit(value))
     return found
 
 
-def team_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
+def team_season_summary(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _wh(spark, source)
     return analytics.team_season_summary(wh.fact_team_game_stats, wh.dim_games)
 
 
-def team_home_away(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.team_home_away(_wh(spark, source_dir).fact_team_game_stats)
+def team_home_away(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.team_home_away(_wh(spark, source).fact_team_game_stats)
 
 
-def team_game_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _stored_wh(spark, source_dir)[0]
+def team_game_log(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _log_wh(spark, source)
     return analytics.team_game_log(wh.fact_team_game_stats, wh.dim_teams)
 
 
-def team_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.team_trend_series(team_game_log(spark, source_dir))
+def team_trend_series(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.team_trend_series(team_game_log(spark, source))
 
 
-def team_game_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.team_game_report(team_game_log(spark, source_dir))
+def team_game_report(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.team_game_report(team_game_log(spark, source))
 
 
-def player_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.player_summary(_wh(spark, source_dir).fact_player_game_stats)
+def player_summary(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.player_summary(_wh(spark, source).fact_player_game_stats)
 
 
-def player_season_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _wh(spark, source_dir)
+def player_season_summary(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _wh(spark, source)
     return analytics.player_season_summary(wh.fact_player_game_stats, wh.dim_games)
 
 
-def player_home_away(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.player_home_away(_wh(spark, source_dir).fact_player_game_stats)
+def player_home_away(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.player_home_away(_wh(spark, source).fact_player_game_stats)
 
 
-def player_game_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    wh = _stored_wh(spark, source_dir)[0]
+def player_game_log(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _log_wh(spark, source)
     return analytics.player_game_log(wh.fact_player_game_stats, wh.dim_games, wh.dim_teams)
 
 
-def player_trend_series(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.player_trend_series(player_game_log(spark, source_dir))
+def player_trend_series(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.player_trend_series(player_game_log(spark, source))
 
 
-def player_game_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return analytics.player_game_report(player_game_log(spark, source_dir))
+def player_game_report(spark: SparkSession, source: Source) -> DataFrame:
+    return analytics.player_game_report(player_game_log(spark, source))
 
 
-def team_trends_page(spark: SparkSession, source_dir: str, team_id: int | None = None,
+def team_trends_page(spark: SparkSession, source: Source, team_id: int | None = None,
                      season_type: str = "regular") -> DataFrame:
-    return pages.team_trends_page(_stored_wh(spark, source_dir)[0], team_id, season_type)
+    return pages.team_trends_page(_log_wh(spark, source), team_id, season_type)
 
 
-def player_deep_dive_page(spark: SparkSession, source_dir: str, player_id: int | None = None,
+def player_deep_dive_page(spark: SparkSession, source: Source, player_id: int | None = None,
                           season_type: str = "regular", min_games: int = analytics.MIN_GAMES) -> DataFrame:
-    return pages.player_deep_dive_page(_stored_wh(spark, source_dir)[0], player_id,
+    return pages.player_deep_dive_page(_log_wh(spark, source), player_id,
                                        season_type, min_games)
 
 

@@ -67,12 +67,13 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/courtside/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet into the shared checkpoint folder and read it back.
 
-    Used where several parts of one result read the same expensive table:
-    the parts scan the stored copy instead of recomputing it, and a lost
-    executor recomputes from the stored copy, not from the landed feeds.
+    Steps that read the result again scan only the columns they need, and a
+    lost executor costs a read of these files and not the work before. Rows
+    may come back in another order.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

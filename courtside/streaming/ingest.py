@@ -53,7 +53,7 @@ def merge_documents(store: TableStore, table: str, docs: DataFrame) -> int:
     incoming = staging.keep_latest(cand.rows, staging.schemas.STAGING_KEYS[table]) \
                       .withColumn("ingested_at", F.current_timestamp())
     merged = staging.merge_staged(store.read(table), incoming, table)
-    rejects = session.materialize(cand.rejects.select(*staging.REJECT_COLUMNS))
+    rejects = session.stored(cand.rejects.select(*staging.REJECT_COLUMNS), "rejects")
     n_rejected = rejects.count()
     frames = {table: merged}
     if n_rejected:

@@ -299,7 +299,7 @@ def test_refresh_keeps_lines_that_a_rebuild_drops(spark, league, tmp_path):
 
     jobs.run_refresh_warehouse(spark, root)
     assert (G1, 21) in played()
-    jobs.run_rebuild_warehouse(spark, root)
+    assert jobs.run_rebuild_warehouse(spark, root).details == {"constraint_violations": {}}
     assert (G1, 21) not in played() and (G2, 21) in played()
 
 
@@ -313,3 +313,6 @@ def test_dashboard_tables_come_from_the_published_warehouse(spark, league, tmp_p
     one = jobs.published_warehouse(spark, root).only(team_id=2, season_type="regular", season="2025-26")
     assert {r["team_id"] for r in one.fact_team_game_stats.collect()} == {2} and one.fact_player_game_stats.count() == 3
     assert jobs.published_warehouse(spark, root).only(season="1999-00").fact_team_game_stats.count() == 0
+    for report in ("list_teams", "team_summary", "player_summary"):
+        assert close(getattr(reports, report)(spark, jobs.published_warehouse(spark, root)).collect()) == close(EXPECTED[report])
+    assert {r["team_id"] for r in reports.team_game_log(spark, one).collect()} == {2}
