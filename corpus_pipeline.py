@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import is_held_out, stored, text_or_empty
+from courtside.llm.common import is_held_out, text_or_empty
 from courtside.llm.language import UNKNOWN, learn_languages, predicted_language
 from courtside.llm.line_dedup import remove_boilerplate
 from courtside.llm.packing import pack
 from courtside.llm.quality import learn_quality, quality_score
 from courtside.llm.queries import END_OF_DOCUMENT, GOOD, vocabulary
 from courtside.llm.simhash import one_of_each
+from courtside.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import stored
+from courtside.session import stored
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import stored, text_or_empty
+from courtside.llm.common import text_or_empty
+from courtside.session import stored
 
 BLOCKS = 8192
 BLOCK_BITS = 32768

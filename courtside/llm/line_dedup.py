@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import free_name, stored
+from courtside.llm.common import free_name
+from courtside.session import stored
 
 #: Relative error of the sketches, and how many errors around the threshold are counted exactly.
 SKETCH_ERROR = 0.1

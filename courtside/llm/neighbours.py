@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courtside.llm.common import groups_of, stored
+from courtside.llm.common import groups_of
+from courtside.session import stored
 
 #: Rows and queries of a unit.
 UNIT_ROWS, UNIT_QUERIES = 8192, 1024

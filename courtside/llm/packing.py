@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtside.llm.common import stored
 from courtside.llm.words import KnownWords, loaded
+from courtside.session import stored
 
 OPEN_WINDOWS = 64
 PIECE = "id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

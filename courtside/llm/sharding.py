@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import stored
+from courtside.session import stored
 
 #: Points of each shard on the ring.
 POINTS = 256

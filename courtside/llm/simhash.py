@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import groups_of, stored
+from courtside.llm.common import groups_of
 from courtside.llm.components import components
+from courtside.session import stored
 
 #: Fingerprints in one BK-tree.
 TREE_SIZE = 4096
