@@ -51,14 +51,15 @@ def spread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
     return spread.where(~near).select("line_hash", "first_id").unionByName(exact.select("line_hash", "first_id"))
 
 
-def remove_boilerplate(docs: DataFrame, min_sites: int = 10, id_col: str = "doc_id", text_col: str = "text",
+def remove_boilerplate(docs: DataFrame, min_sites: int = 4, id_col: str = "doc_id", text_col: str = "text",
                        site_col: str = "source", removed_col: str | None = None) -> DataFrame:
     """``docs`` without the lines that stand on ``min_sites`` or more distinct sites.
 
     Lines are compared without case and outer spaces. The document with the
     smallest id keeps such a line, so no content leaves the corpus; all
-    others lose it. Every row stays, with all its columns; a text may become
-    empty. ``removed_col`` adds the number of lines removed.
+    others lose it. The default is low because a small corpus, or one with
+    most of its rows on one site, shows even a common passage on few sites.
+    Every row stays, with all its columns; a text may become empty. ``removed_col`` adds the number of lines removed.
 
     Null and empty texts and blank lines stay as they are. A null site is a
     site of its own. Rows that repeat whole are treated alike.

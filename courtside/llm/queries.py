@@ -44,7 +44,7 @@ def nearest_vectors(spark: SparkSession, source: str) -> DataFrame:
 
 
 def documents_without_boilerplate(spark: SparkSession, source: str) -> DataFrame:
-    """All documents less the lines that stand on ten or more sites, with the number of lines removed."""
+    """All documents less the lines that stand on four or more sites, with the number of lines removed."""
     return remove_boilerplate(_table(spark, source, "documents"), removed_col="removed_lines")
 
 

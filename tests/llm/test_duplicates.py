@@ -43,6 +43,19 @@ def test_lines_on_many_sites_stay_in_one_document(make_docs):
     assert out[60]["text"] == "end 0" and out[61]["removed"] == 2
 
 
+def test_passages_on_few_sites_go_and_clean_documents_stay_whole(make_docs):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(i, f"first {i}\n{passage}\nlast {i}", "en", f"s{i}") for i in range(4)]
+    # Most copies of this passage stand on one hot site.
+    rows += [(100 + i, f"open {i}\nhot {passage}", "en", "hot" if i < 20 else f"s{i}") for i in range(23)]
+    clean = [(200 + i, f"own {i}\non three sites\n\nthe end of {i}", "en", f"s{i % 3}") for i in range(30)]
+    clean += [(300 + i, f"own text {i}\non the hot site only", "en", "hot") for i in range(30)]
+    out = {r["doc_id"]: r["text"] for r in remove_boilerplate(make_docs(rows + clean)).collect()}
+    assert out[0] == rows[0][1] and all(out[i] == f"first {i}\nlast {i}" for i in range(1, 4))
+    assert out[100] == rows[4][1] and all(out[100 + i] == f"open {i}" for i in range(1, 23))
+    assert all(out[r[0]] == r[1] for r in clean)
+
+
 def test_sites_near_the_threshold_are_counted_exactly(make_docs):
     rows = [(100 * n + i, f"on {n} sites", "en", f"site {i}") for n in range(5, 30) for i in range(n)]
     lines = line_dedup.line_table(make_docs(rows), "doc_id", "text", "source")
