@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Documents without a recognisable language go, then those of poor quality,
+Documents without any letter go, then those of poor quality,
 then lines repeated across many sites; of near-duplicates one document
 stays, and the rest is packed into sequences. Each stage's result is written
 before the next one reads it.
@@ -22,7 +22,11 @@ from courtside.session import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in one of the languages that the corpus names."""
+    """Documents whose text has a language, which is every text with a letter.
+
+    A text in a language that the corpus does not name counts as the nearest
+    one and stays.
+    """
     trees = learn_languages(docs.where(~is_held_out("doc_id")))
     return docs.where(predicted_language(F.col("text"), trees)["lang"] != UNKNOWN)
 
