@@ -25,9 +25,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Documents whose text has a language, which is every text with a letter.
 
     A text in a language that the corpus does not name counts as the nearest
-    one and stays.
+    one and stays. So does every text with a letter where no document teaches
+    a language.
     """
     trees = learn_languages(docs.where(~is_held_out("doc_id")))
+    if trees is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(predicted_language(F.col("text"), trees)["lang"] != UNKNOWN)
 
 

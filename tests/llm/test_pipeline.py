@@ -24,3 +24,9 @@ def test_stages_drop_what_they_should_and_keep_the_rest(spark, make_docs, tmp_pa
     assert ids[1] == ids[2] == {r[0] for r in rows if r[0] < 1000 or r[0] >= 3000}
     assert ids[3] == set(range(300))
     assert {r["doc_id"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == set(range(300))
+
+
+def test_documents_with_letters_stay_where_no_language_is_known(spark, make_docs, tmp_path):
+    docs = make_docs([(1, "some words", None, "a"), (2, "12 34\nété", None, "b"), (3, "12 34!", None, "a"), (4, "", None, "a"), (5, None, None, "a")])
+    out = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert out.columns == docs.columns and {r["doc_id"] for r in out.collect()} == {1, 2}
