@@ -7,7 +7,8 @@ buckets of its nearest axes in each table and ranks what it finds there by
 the exact distance of the original vectors.
 
 Buckets are searched in bounded units: a part of a bucket's rows against a
-part of its queries. However full a bucket is, no task holds more.
+part of its queries. However full a bucket is, no task holds more. Queries
+whose buckets hold too few rows are compared with all rows, in such units too.
 """
 
 from __future__ import annotations
@@ -112,6 +113,32 @@ def _ranked(count: int, kind: str) -> Callable[[Iterator[pa.RecordBatch]], Itera
     return run
 
 
+def _searched(index: DataFrame, asked: DataFrame, count: int, kind: str) -> DataFrame:
+    """The nearest rows of ``index`` for each row of ``asked`` in the same bucket, best of each unit."""
+
+    def parts(name: str, df: DataFrame, size: int) -> DataFrame:
+        return df.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
+
+    sizes = parts("parts", index, UNIT_ROWS).join(parts("asks", asked, UNIT_QUERIES), "bucket")
+
+    def units(df: DataFrame, query: bool) -> DataFrame:
+        own, other = ("ask", "part") if query else ("part", "ask")
+        spread = F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int")
+        return df.join(sizes, "bucket").select(
+            "bucket", "id", "vector", F.lit(query).alias("query"), spread.alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
+
+    keys = ["bucket", "part", "ask"]
+    return units(index, False).unionByName(units(asked, True)).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
+        _ranked(count, kind), "query_id long, id long, score double")
+
+
+def _best(found: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` distinct rows found for each query, with their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
+    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= count)
+
+
 def nearest(vectors: DataFrame, queries: Column, count: int = 10, tables: int = 12, probes: int = 8, hashes: int = 1,
             id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """The ``count`` nearest rows found for each row where ``queries`` holds, itself excluded.
@@ -123,8 +150,8 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, tables: int =
 
     Ids are longs. Rows with a null id, and vectors that are null, empty or
     zero or hold null or non-finite components take no part; vectors meet
-    only those of their own length. Repeated ids count once. A query with
-    fewer candidates gets those; an empty table gives an empty result.
+    only those of their own length. Repeated ids count once. Only a query with
+    fewer than ``count`` other rows gets fewer, and then all of them; an empty table gives an empty result.
     """
     column = F.col(vector_col)
     kind = "<f4" if vectors.schema[vector_col].dataType.elementType.typeName() == "float" else "<f8"
@@ -147,21 +174,12 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, tables: int =
     index = stored(indexed.mapInArrow(_hashed(tables, hashes, 1, kind), schema), "vector-index")
     asked = stored(rows.where("query").select("id", "size", "vector").mapInArrow(_hashed(tables, hashes, probes, kind), schema), "vector-queries")
 
-    def parts(name: str, df: DataFrame, size: int) -> DataFrame:
-        return df.groupBy("bucket").agg(F.ceil(F.count("*") / size).cast("int").alias(name))
-
-    sizes = parts("parts", index, UNIT_ROWS).join(parts("asks", asked, UNIT_QUERIES), "bucket")
-
-    def units(df: DataFrame, query: bool) -> DataFrame:
-        own, other = ("ask", "part") if query else ("part", "ask")
-        spread = F.pmod(F.xxhash64("id"), F.col(f"{own}s")).cast("int")
-        return df.join(sizes, "bucket").select(
-            "bucket", "id", "vector", F.lit(query).alias("query"), spread.alias(own),
-            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other))
-
-    keys = ["bucket", "part", "ask"]
-    found = units(index, False).unionByName(units(asked, True)).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(
-        _ranked(count, kind), "query_id long, id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return found.distinct().withColumn("rank", rank).where(F.col("rank") <= count).select(
-        "query_id", "rank", F.col("id").alias(id_col), "score")
+    found = stored(_best(_searched(index, asked, count, kind), count), "neighbours")
+    full = found.groupBy("query_id").count().where(F.col("count") >= count)
+    # All vectors of one length are one bucket.
+    short = stored(rows.where("query").join(full, F.col("id") == F.col("query_id"), "left_anti").select(
+        F.col("size").alias("bucket"), "id", "vector"), "short-queries")
+    if not short.isEmpty():
+        everything = indexed.select(F.col("size").alias("bucket"), "id", "vector")
+        found = _best(found.drop("rank").unionByName(_searched(everything, short, count, kind)), count)
+    return found.select("query_id", "rank", F.col("id").alias(id_col), "score")

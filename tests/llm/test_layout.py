@@ -81,6 +81,20 @@ def test_neighbours_are_exact_where_found_and_mostly_found(spark, monkeypatch, h
     assert not found and hits >= 0.9 * 10 * 70
 
 
+def test_queries_with_sparse_buckets_get_full_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "UNIT_ROWS", 4)
+    monkeypatch.setattr(neighbours, "UNIT_QUERIES", 3)
+    draw = np.random.default_rng(5)
+    rows = [(i, draw.normal(size=64 if i < 20 else 48 if i < 31 else 40).tolist()) for i in range(36)]
+    found = {}
+    for r in nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.lit(True)).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["score"], r["vec_id"]))
+    assert all(len(found[query]) == 10 for query in range(20))
+    for same in (rows[20:31], rows[31:]):  # ten other rows at most, so all of them
+        for query, _ in same:
+            assert [g[1:] for g in sorted(found[query])] == exact_nearest(same, query, 10)
+
+
 def test_few_vectors_give_few_neighbours(spark):
     data = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.1]), (1, [1.0, 0.1]), (2, [1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest(data, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
