@@ -8,7 +8,6 @@ to end in a second, small step, cut at the window length.
 
 from __future__ import annotations
 
-import re
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 
@@ -17,54 +16,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from courtside.llm.words import KnownWords, loaded
+from courtside.llm.words import WordTokenizer, loaded, slices
 from courtside.session import stored
 
 OPEN_WINDOWS = 64
 PIECE = "id {id_type}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-#: Words whose ids a worker process keeps at hand, some 300 bytes each.
-KNOWN_WORDS = 1_000_000
-#: New words encoded in one call.
-TOGETHER = 100
 #: Set in the sequence ids of the second step.
 SECOND = 1 << 62
-#: Characters at which Python splits a text and the tokenizer does not.
-_NO_SPACE = re.compile(r"[\x1c-\x1f]")
-#: Anything beyond Latin letters that have one lower case everywhere.
-_NOT_LATIN = re.compile(r"[^\x00-\u024f]|\u0130")
-
-
-class WordTokenizer:
-    """Little-endian 32-bit ids by a lower-casing tokenizer whose tokens never span white space.
-
-    A text's ids are those of its words in a row, so frequent words are looked up.
-    """
-
-    def __init__(self, model: str):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.tokenizer.encode_special_tokens = True
-        self.words = KnownWords(self.encode_words, KNOWN_WORDS)
-        self.between = np.array(self.tokenizer.encode("\0", add_special_tokens=False).ids, "<u4")
-
-    def encode_words(self, words: list[str]) -> list[bytes]:
-        """Ids of each word. Many go into one call, with zero bytes between them, which is far cheaper than a call each."""
-        if len(self.between) != 1 or any("\0" in w for w in words):
-            return self.encode_plain(words)
-        out: list[bytes] = []
-        lines = [" \0 ".join([*words[a:a + TOGETHER], ""]) for a in range(0, len(words), TOGETHER)]
-        for line in self.tokenizer.encode_batch_fast(lines, add_special_tokens=False):
-            ids = np.array(line.ids, "<u4")
-            ends, flat = (4 * np.flatnonzero(ids == self.between)).tolist(), ids.tobytes()
-            out += [flat[a:b] for a, b in zip([0, *(e + 4 for e in ends)], ends)]
-        return out
-
-    def encode_plain(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        return self.words.texts([[t] if _NO_SPACE.search(t) else (t if _NOT_LATIN.search(t) else t.lower()).split() for t in texts])
 
 
 class OpenWindows:
@@ -110,15 +69,14 @@ def _fill(model: str, end_id: int, size: int) -> Callable[[Iterator[pa.RecordBat
         windows = OpenWindows(size, OPEN_WINDOWS, TaskContext.get().partitionId() << 33)
         for batch in batches:
             schema = schema or _schema(batch.schema.field("id").type, pa.field("open", pa.bool_()))
-            for a in range(0, len(batch), 256):
+            for part in slices(batch, "text"):
                 done: list[tuple] = []
-                part = batch.slice(a, 256)
-                texts = tokens.encode([t or "" for t in part.column("text").to_pylist()])
-                for key, ids in zip(part.column("id").to_pylist(), texts):
-                    ids += end
-                    total = len(ids) // 4
+                ids, lengths = tokens.encode(part.column("text"))
+                ends = np.cumsum(lengths)
+                for key, first, last in zip(part.column("id").to_pylist(), (ends - lengths).tolist(), ends.tolist()):
+                    text, total = ids[first:last].tobytes() + end, last - first + 1
                     for start in range(0, total, size):
-                        piece = ids[4 * start:4 * (start + size)]
+                        piece = text[4 * start:4 * (start + size)]
                         done += windows.place(len(piece) // 4, (key, start, len(piece) // 4, piece, total))
                 if done:
                     yield _batch([(*row, False) for row in done], schema)

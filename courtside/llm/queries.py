@@ -8,21 +8,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm import bpe
+from courtside.llm.collocations import collocations
 from courtside.llm.common import is_held_out, text_or_empty
 from courtside.llm.exact_dedup import exact_duplicates
 from courtside.llm.language import learn_languages, predicted_language
+from courtside.llm.lexical_search import search
 from courtside.llm.line_dedup import remove_boilerplate
 from courtside.llm.neighbours import nearest
 from courtside.llm.packing import pack
 from courtside.llm.quality import learn_quality, quality_score
 from courtside.llm.sharding import even_shards
 from courtside.llm.simhash import near_duplicates
+from courtside.llm.token_files import read_documents, write_token_files
 from courtside.llm.url_filter import Rule, judge_urls
+from courtside.session import new_run_dir
 
 #: The split pattern of the byte-level vocabularies.
 GPT2_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The id that ends a document in packed sequences.
 END_OF_DOCUMENT = 2
+#: The id that ends a document in token files.
+END_IN_FILES = 1
 #: Scores from here on count as good.
 GOOD = 0.3
 SITE_RULES = [Rule("net/", "block"), Rule("example.net/en/", "allow"), Rule("example.com/de/", "block"), Rule("org/fr/", "allow")]
@@ -97,3 +103,20 @@ def document_quality(spark: SparkSession, source: str) -> DataFrame:
     model = learn_quality(docs, labels.where(~is_held_out("doc_id")))
     return docs.select("doc_id", is_held_out("doc_id").alias("held_out"), quality_score(text_or_empty("text"), model).alias("score")).select(
         "*", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def token_file_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Every document as read back by its id from token files: its place among all ids, its length and a checksum."""
+    docs, folder = _table(spark, source, "documents"), new_run_dir(spark, "token-files")
+    write_token_files(docs, folder, vocabulary("word_bpe_49k.json"), END_IN_FILES)
+    return read_documents(spark, folder, docs).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def documents_for_benchmark(spark: SparkSession, source: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search(_table(spark, source, "documents"), _table(spark, source, "benchmark"))
+
+
+def document_collocations(spark: SparkSession, source: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations(_table(spark, source, "documents"))

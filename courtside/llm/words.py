@@ -1,11 +1,20 @@
-"""Token ids of frequent words, kept by a worker process between batches and tasks."""
+"""Words of whole batches of text as numbers, and the token ids of texts."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
 #: Longest word kept.
 LONGEST = 48
+#: New words encoded in one call.
+TOGETHER = 100
+#: Bytes of text that :func:`slices` takes together, unless one text is longer.
+SLICE = 1 << 24
 
 
 class KnownWords:
@@ -38,3 +47,79 @@ def loaded(key: tuple, make: Callable[[], object]) -> object:
     if key not in _LOADED:
         _LOADED[key] = make()
     return _LOADED[key]
+
+
+def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+    """A batch cut into runs of rows with a bounded length of text; null texts become empty."""
+    texts = batch.column(text).fill_null("")
+    batch = batch.set_column(batch.schema.get_field_index(text), text, texts)
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(batch):
+        used = ends[start - 1] if start else 0
+        stop = max(int(np.searchsorted(ends, used + SLICE, "right")), start + 1)
+        yield batch.slice(start, stop - start)
+        start = stop
+
+
+def replaced(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts with every ASCII byte looked up in a table of 256 bytes that leaves the others alone."""
+    if not len(texts):
+        return texts
+    texts = pa.concat_arrays([texts])  # a slice keeps the buffers of the whole
+    _, offsets, data = texts.buffers()
+    data = data.to_pybytes().translate(table) if data else b""
+    return pa.StringArray.from_buffers(len(texts), offsets, pa.py_buffer(data), offset=texts.offset)
+
+
+def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words between ASCII white space, the number of each word in turn, and the text it stands in."""
+    lists = pc.ascii_split_whitespace(texts)
+    words = lists.flatten().dictionary_encode()
+    codes = words.indices.to_numpy(zero_copy_only=False)
+    text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    empty = pc.index(words.dictionary, "").as_py()  # beside white space at either end
+    if empty >= 0:
+        there = codes != empty
+        codes, text = codes[there], text[there]
+    return words.dictionary, codes, text
+
+
+class WordTokenizer:
+    """Little-endian 32-bit ids by a tokenizer whose tokens never span white space.
+
+    A text's ids are those of its words in a row, so each distinct word of a
+    batch is encoded once. Nothing is kept between batches.
+    """
+
+    def __init__(self, model: str):
+        self.tokenizer = Tokenizer.from_str(model)
+        self.tokenizer.encode_special_tokens = True
+        self.between = np.array(self.tokenizer.encode("\0", add_special_tokens=False).ids, "<u4")
+
+    def encode_plain(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each word has.
+
+        Many words go into one call, with zero bytes between them, which is far cheaper than a call each.
+        """
+        if len(self.between) != 1 or any("\0" in w for w in words):
+            found = self.encode_plain(words)
+            return np.concatenate([np.zeros(0, "<u4"), *found]), np.array([len(f) for f in found], np.int64)
+        lines = [" \0 ".join([*words[a:a + TOGETHER], ""]) for a in range(0, len(words), TOGETHER)]
+        ids = np.concatenate([np.zeros(0, "<u4"), *self.encode_plain(lines)])
+        ends = np.flatnonzero(ids == self.between)
+        return ids[ids != self.between], np.diff(ends, prepend=-1) - 1
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of all texts in a row, and how many each text has."""
+        words, codes, text = coded_words(texts)
+        ids, lengths = self.encode_words(words.to_pylist())
+        starts, sizes = np.cumsum(lengths) - lengths, lengths[codes]
+        # Ids of the words in turn: a run of places for each.
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        places = np.arange(total) + np.repeat(starts[codes] - ends + sizes, sizes)
+        return ids[places], np.bincount(text, sizes, len(texts)).astype(np.int64)

@@ -3,11 +3,12 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from courtside.llm import bpe, packing
+from courtside.llm import bpe, packing, words
 from courtside.llm.queries import GPT2_PATTERN, vocabulary
 
 LETTERS = "ab'st  \n\t\x1c\0é1２.,!あ𝒳\u0301İΣÀ"
@@ -28,11 +29,16 @@ def test_byte_level_ids_match_tiktoken_and_decode(make_docs, odd_rows):
         assert bytes(r["decoded"]).decode() == (r["text"] or "")
 
 
-def test_word_ids_match_the_tokenizer():
+def test_word_ids_match_the_tokenizer(monkeypatch):
     model = vocabulary("word_bpe_49k.json")
     texts = odd_texts(3000) + ["ΑΣ ΣΑΣ.", "It's <|endoftext|> HERE"]
-    tokenizer = packing.WordTokenizer(model)
-    assert tokenizer.encode(texts) == tokenizer.encode_plain(texts)
+    tokenizer = words.WordTokenizer(model)
+    monkeypatch.setattr(words, "SLICE", 1000)
+    found = []
+    for part in words.slices(pa.RecordBatch.from_pydict({"text": pa.array([*texts, None])}), "text"):
+        ids, lengths = tokenizer.encode(part.column("text"))
+        found += [ids.tolist() for ids in np.split(ids, np.cumsum(lengths)[:-1])]
+    assert found == [ids.tolist() for ids in tokenizer.encode_plain([*texts, ""])]
 
 
 def test_packed_pieces_hold_every_token_once(make_docs, odd_rows, monkeypatch):
