@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.session import stored
+
 
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, lengthened until no column of ``df`` has that name."""
@@ -47,3 +50,24 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[di
             yield from split({k: np.concatenate([kept[k], v]) for k, v in new.items()} if kept else new, last=False)
     if kept:
         yield from split(kept, last=True)
+
+
+def first_by_hash(rows: DataFrame, group: str, place: str, most: int) -> DataFrame:
+    """The ``most`` rows of each group with the smallest 64-bit hash in column ``place``; of equal hashes any.
+
+    Hashes are spread evenly, so a bound on them leaves little more than the
+    rows wanted, and only those are ranked. Where a group comes out short, the
+    bound is widened. Groups are few, as labels or languages are.
+    """
+    spark, sizes = rows.sparkSession, dict(rows.groupBy(group).count().collect())
+    wanted = most + 8 * math.sqrt(most)
+    while True:
+        bounds = spark.createDataFrame([(g, wanted / n * 2.0 ** 64 - 2.0 ** 63) for g, n in sizes.items()],
+                                       f"{group} {rows.schema[group].dataType.simpleString()}, bound double")
+        near = rows.join(F.broadcast(bounds), group).where(F.col(place) <= F.col("bound")).drop("bound")
+        rank = F.row_number().over(Window.partitionBy(group).orderBy(place))
+        found = stored(near.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank"), "sample")
+        held = dict(found.groupBy(group).count().collect())
+        if all(held.get(g, 0) == min(most, n) for g, n in sizes.items()):
+            return found
+        wanted *= 16

@@ -18,16 +18,18 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.common import first_by_hash
+
 #: Longest string in the trees: a context of up to ORDER - 1 bytes and the byte it predicts.
 ORDER = 4
 #: What a text is taken to follow.
 LEAD = b"\n" * (ORDER - 1)
 UNKNOWN = "und"
-#: Bytes scored at a time.
-STEP = 1 << 19
+#: Texts and bytes scored at a time.
+TEXTS, STEP = 1000, 1 << 16
 _LETTER = regex.compile(r"\p{L}")
 
 
@@ -88,7 +90,7 @@ class ContextTrees:
                 cost[i] = np.where(seen[s] > 0, -np.log2(np.maximum(seen[s], 1) / np.maximum(n + d, 1)),
                                    escape[node[s[:-1]]] + shorter)
                 child[node[s[:-1]], symbol[s[-1]]] = i
-        return cls(languages, symbol, child, cost, escape)
+        return cls(languages, symbol, child, cost.astype(np.float32), escape.astype(np.float32))
 
     def _bits(self, data: np.ndarray) -> np.ndarray:
         """Bits of every byte but the first ORDER - 1, a row each."""
@@ -117,7 +119,7 @@ class ContextTrees:
         marks = np.concatenate((starts, ends)) - len(LEAD)  # bytes scored before each mark
         totals, carry = np.zeros((len(marks), len(self.languages))), np.zeros(len(self.languages))
         for at in range(0, max(len(data) - len(LEAD), 0), STEP):
-            run = np.cumsum(self._bits(data[at:at + STEP + len(LEAD)]), axis=0) + carry
+            run = np.cumsum(self._bits(data[at:at + STEP + len(LEAD)]), axis=0, dtype=float) + carry
             here = np.flatnonzero((marks > at) & (marks <= at + len(run)))
             totals[here] = run[marks[here] - at - 1]
             carry = run[-1]
@@ -136,16 +138,14 @@ def learn_languages(docs: DataFrame, per_language: int = 1000, id_col: str = "do
                     lang_col: str = "lang") -> ContextTrees | None:
     """Context trees from up to ``per_language`` whole documents of each language, or None without any.
 
-    The documents are those with the smallest hash of their id. Rows with a
-    null text or language teach nothing.
+    The documents are those with the smallest hash of their id; documents
+    that share the last one's id all count. Rows with a null text or language
+    teach nothing.
     """
     order = F.xxhash64(F.col(id_col).cast("string"))
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    limits = (  # a row for each language
-        known.select(F.col(lang_col).alias("lang"), order.alias("place"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
-        .where(F.col("rank") <= per_language).groupBy("lang").agg(F.max("place").alias("last"))
-    )
+    places = known.select(F.col(lang_col).alias("lang"), order.alias("place"))
+    limits = first_by_hash(places, "lang", "place", per_language).groupBy("lang").agg(F.max("place").alias("last"))  # a row for each language
     sample = known.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"), order.alias("place")).join(
         F.broadcast(limits), "lang").where("place <= last").select("lang", "text")
 
@@ -161,12 +161,15 @@ def learn_languages(docs: DataFrame, per_language: int = 1000, id_col: str = "do
 
 
 def predicted_language(text: Column, trees: ContextTrees | None) -> Column:
-    """Struct (lang, score) of a whole text; ``und`` with score 0 for null, letterless or unlearnable texts."""
+    """Struct (lang, score) of a whole text; ``und`` with score 0 for null, letterless or unlearnable texts.
+
+    Of languages that code a text in equally few bits, the first by name wins.
+    """
     if trees is None:
         return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return trees.predict(texts.tolist())
+        return pd.concat([trees.predict(texts[a:a + TEXTS].tolist()) for a in range(0, max(len(texts), 1), TEXTS)], ignore_index=True)
 
     return predict(text)

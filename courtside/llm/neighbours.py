@@ -168,8 +168,8 @@ def nearest(vectors: DataFrame, queries: Column, count: int = 10, tables: int =
 
     rows = stored(rows.mapInArrow(packed, "id long, query boolean, size long, vector binary"), "vectors")
     # Of equal vectors, only the first few ids can be among any query's nearest.
-    nth = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    indexed = rows.withColumn("nth", nth).where(F.col("nth") <= count + 1).select("id", "size", "vector")
+    nth = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    indexed = rows.withColumn("nth", nth).where(F.col("nth") <= count + 1).dropDuplicates(["vector", "id"]).select("id", "size", "vector")
     schema = "bucket long, id long, vector binary"
     index = stored(indexed.mapInArrow(_hashed(tables, hashes, 1, kind), schema), "vector-index")
     asked = stored(rows.where("query").select("id", "size", "vector").mapInArrow(_hashed(tables, hashes, probes, kind), schema), "vector-queries")

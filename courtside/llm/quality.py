@@ -17,9 +17,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from courtside.llm.common import first_by_hash
+
 #: Buckets that words hash to.
 WORDS = 1 << 14
 _KINDS = [string.ascii_uppercase, string.ascii_lowercase, string.digits, ".,;:'\"()-?", "!", "#$%&*+/<=>@[]^_`{|}~\\", " ", "\n"]
@@ -37,8 +39,8 @@ def features(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     shares = [(len(data) - len(data.translate(None, k))) / n for k in _DELETE]
     stats = [*shares, 1 - sum(shares) if data else 0.0, len(words) / total,
              sum(map(operator.eq, listed, listed[1:])) / total, min(n / total / 20, 2.0), min((data.count(b"\n") + 1) / total * 10, 2.0), np.log1p(len(data)) / 12, 1.0]
-    buckets = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORDS
-    counts = np.log1p(np.fromiter(words.values(), np.float64, len(words)))
+    buckets, place = np.unique(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % WORDS, return_inverse=True)
+    counts = np.bincount(place, np.log1p(np.fromiter(words.values(), np.float64, len(words))), len(buckets))
     norm = np.sqrt((counts ** 2).sum()) or 1.0
     return np.concatenate((buckets, np.arange(WORDS, SIZE))), np.concatenate((counts / norm, stats))
 
@@ -103,8 +105,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2500, id_
     known = labels.where(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"),
         F.xxhash64(F.col(id_col).cast("string")).alias("place"))
-    ranked = known.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("place", "id")))
-    picked = ranked.where(F.col("rank") <= per_label).select("id", "label", "place")
+    picked = first_by_hash(known, "label", "place", per_label).select("id", "label", "place")
     shares = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     sample = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(picked), "id")
 

@@ -134,6 +134,18 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
         _search(radius), "a long, b long")
 
 
+def _grouped(docs: DataFrame, words: int, radius: int, id_col: str, text_col: str) -> DataFrame:
+    """Every row's ``id``, hash of its ``text``, fingerprint (``print``) and ``component_id``."""
+    rows = stored(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"), fingerprints(F.col(text_col), words).alias("print")),
+                  "fingerprints")
+    nodes = stored(rows.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
+    roots = components(near_links(nodes.select("print"), radius))
+    rooted = nodes.join(roots, nodes["print"] == roots["vertex"], "left").select(
+        "print", "first_id", F.coalesce("root", "print").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    return rows.join(rooted.join(smallest, "root").select("print", "component_id"), "print")
+
+
 def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: id, ``fingerprint`` (16 hex digits) and ``component_id``.
 
@@ -143,18 +155,16 @@ def near_duplicates(docs: DataFrame, words: int = 3, radius: int = 2, id_col: st
     rows get the same component. A component is null only where all its ids
     are null. Other columns are ignored; an empty table gives an empty result.
     """
-    rows = stored(docs.select(F.col(id_col).alias("id"), fingerprints(F.col(text_col), words).alias("print")), "fingerprints")
-    nodes = stored(rows.groupBy("print").agg(F.min("id").alias("first_id")), "distinct-fingerprints")
-    roots = components(near_links(nodes.select("print"), radius))
-    rooted = nodes.join(roots, nodes["print"] == roots["vertex"], "left").select(
-        "print", "first_id", F.coalesce("root", "print").alias("root"))
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = rooted.join(smallest, "root").select("print", "component_id")
-    return rows.join(found, "print").select(
+    return _grouped(docs, words, radius, id_col, text_col).select(
         F.col("id").alias(id_col), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
 
 
 def one_of_each(docs: DataFrame, words: int = 3, radius: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with the smallest id of each group of near-duplicates; rows with a null id stay."""
-    groups = near_duplicates(docs, words, radius, id_col, text_col)
-    return docs.join(groups.where(F.col(id_col) != F.col("component_id")).select(id_col), id_col, "left_anti").select(docs.columns)
+    """``docs`` with the smallest id of each group of near-duplicates; rows with a null id stay.
+
+    Where an id stands on several texts, each is judged by its own group.
+    Rows that repeat id and text stay or go together.
+    """
+    gone = _grouped(docs, words, radius, id_col, text_col).where(F.col("id") != F.col("component_id")).select(
+        F.col("id").alias("gone_id"), F.col("text").alias("gone_text"))
+    return docs.join(gone, (docs[id_col] == gone["gone_id"]) & (F.xxhash64(docs[text_col]) == gone["gone_text"]), "left_anti")

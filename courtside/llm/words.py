@@ -13,6 +13,12 @@ from tokenizers import Tokenizer
 LONGEST = 48
 #: New words encoded in one call.
 TOGETHER = 100
+#: Lower-cases A-Z.
+LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
+#: Puts a space before punctuation at the end of a word, which leaves fewer distinct words.
+APART = r"([a-z0-9])([.,;:!?])(\s|$)", r"\1 \2\3"
+#: Bytes of words that a tokenizer keeps, some 13 each.
+KNOWN_BYTES = 1 << 24
 #: Bytes of text that :func:`slices` takes together, unless one text is longer.
 SLICE = 1 << 24
 
@@ -86,40 +92,55 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 class WordTokenizer:
-    """Little-endian 32-bit ids by a tokenizer whose tokens never span white space.
+    """Little-endian 32-bit ids by a tokenizer that lower-cases and keeps words and the punctuation behind them apart.
 
-    A text's ids are those of its words in a row, so each distinct word of a
-    batch is encoded once. Nothing is kept between batches.
+    A text's ids are those of its words in a row, so each distinct word is
+    encoded once and kept in a table of bounded size, a few dozen bytes each.
     """
 
     def __init__(self, model: str):
         self.tokenizer = Tokenizer.from_str(model)
         self.tokenizer.encode_special_tokens = True
         self.between = np.array(self.tokenizer.encode("\0", add_special_tokens=False).ids, "<u4")
+        self.forget()
+
+    def forget(self) -> None:
+        self.known, self.ids, self.lengths = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each word has.
 
         Many words go into one call, with zero bytes between them, which is far cheaper than a call each.
         """
-        if len(self.between) != 1 or any("\0" in w for w in words):
-            found = self.encode_plain(words)
+        listed = words.to_pylist()
+        if len(self.between) != 1 or pc.any(pc.match_substring(words, "\0")).as_py():
+            found = self.encode_plain(listed)
             return np.concatenate([np.zeros(0, "<u4"), *found]), np.array([len(f) for f in found], np.int64)
-        lines = [" \0 ".join([*words[a:a + TOGETHER], ""]) for a in range(0, len(words), TOGETHER)]
+        lines = [" \0 ".join([*listed[a:a + TOGETHER], ""]) for a in range(0, len(listed), TOGETHER)]
         ids = np.concatenate([np.zeros(0, "<u4"), *self.encode_plain(lines)])
         ends = np.flatnonzero(ids == self.between)
         return ids[ids != self.between], np.diff(ends, prepend=-1) - 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in a row, and how many each text has."""
-        words, codes, text = coded_words(texts)
-        ids, lengths = self.encode_words(words.to_pylist())
-        starts, sizes = np.cumsum(lengths) - lengths, lengths[codes]
+        words, codes, text = coded_words(pc.replace_substring_regex(replaced(texts, LOWER), *APART))
+        if self.known.nbytes > KNOWN_BYTES:
+            self.forget()
+        numbers = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        new = numbers < 0
+        numbers[new] = len(self.known) + np.arange(new.sum())
+        added = words.filter(pa.array(new))
+        for name, more in zip(("ids", "lengths"), self.encode_words(added)):
+            setattr(self, name, np.concatenate((getattr(self, name), more)))
+        self.known = pa.concat_arrays([self.known, added])
+
+        numbers = numbers[codes]
+        sizes = self.lengths[numbers]
         # Ids of the words in turn: a run of places for each.
         ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        places = np.arange(total) + np.repeat(starts[codes] - ends + sizes, sizes)
-        return ids[places], np.bincount(text, sizes, len(texts)).astype(np.int64)
+        places = np.arange(ends[-1] if len(ends) else 0)
+        places += np.repeat((np.cumsum(self.lengths) - self.lengths)[numbers] - ends + sizes, sizes)
+        return self.ids[places], np.bincount(text, sizes, len(texts)).astype(np.int64)

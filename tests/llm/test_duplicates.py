@@ -132,3 +132,30 @@ def test_components_of_a_chain_and_a_star(spark):
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {i: 0 for i in range(1, 41)} | {i: 100 for i in range(101, 160)}
     assert components(spark.range(0).select(F.col("id").alias("a"), F.col("id").alias("b"))).count() == 0
+
+
+def test_an_id_on_two_texts_loses_neither(make_docs):
+    draw = random.Random(12)
+    texts = [" ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(3)]
+    docs = make_docs([(1, texts[0], "en", "a"), (5, texts[0], "en", "a"), (5, texts[1], "en", "a"), (7, texts[2], "en", "a"), (7, texts[2], "en", "a")])
+    kept = one_of_each(docs)
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == sorted([(1, texts[0]), (5, texts[1]), (7, texts[2]), (7, texts[2])])
+    assert kept.columns == docs.columns
+
+
+def test_boilerplate_matches_counting_sites_in_a_dictionary(make_docs, odd_rows):
+    draw = random.Random(13)
+    rows = [r for r in odd_rows if r[0] not in (1, 5, None)]
+    rows += [(i, "\n".join(draw.choice([f"Line {draw.randrange(60)} ", "", "  everywhere", f"own {i}"]) for _ in range(6)), "en", draw.choice([None, *"abcdefg"]))
+             for i in range(10, 150)]
+    sites, first = defaultdict(set), {}
+    for i, text, _, site in rows:
+        for line in (text or "").split("\n"):
+            line = line.strip(" ").lower()
+            if line:
+                sites[line].add(site)
+                first[line] = min(i, first.get(line, i))
+    want = {i: None if text is None else "\n".join(x for x in text.split("\n") if len(sites[x.strip(" ").lower()]) < 4 or first[x.strip(" ").lower()] == i)
+            for i, text, *_ in rows}
+    assert {r["doc_id"]: r["text"] for r in remove_boilerplate(make_docs(rows)).collect()} == want
+    assert any(len(w or "") < len(t or "") for w, (_, t, *_) in zip(want.values(), rows))

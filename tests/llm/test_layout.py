@@ -1,14 +1,17 @@
+import math
 import random
+import re
 import zlib
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from courtside.llm import neighbours
 from courtside.llm.neighbours import nearest
-from courtside.llm.sharding import even_shards
+from courtside.llm.sharding import even_shards, ring
 from courtside.llm.url_filter import Rule, judge_urls
 
 
@@ -99,3 +102,43 @@ def test_few_vectors_give_few_neighbours(spark):
     data = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 0.1]), (1, [1.0, 0.1]), (2, [1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r)[:3] for r in nearest(data, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
     assert nearest(data.where("false"), F.lit(True)).count() == 0
+
+
+def test_copies_of_a_row_push_nobody_out(spark):
+    same = [1.0, 2.0]
+    data = spark.createDataFrame([(0, [1.0, 2.1])] + [(1, same)] * 15 + [(2, same), (3, [5.0, 5.0])], "vec_id long, embedding array<double>")
+    assert sorted((r["rank"], r["vec_id"]) for r in nearest(data, F.col("vec_id") == 0, count=3).collect()) == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("slack", [0.0, 0.25])
+def test_shards_match_a_walk_round_the_ring(make_docs, slack):
+    ids, shards = list(range(700)), 5
+    places, owners = ring(shards)
+    hashed = {i: xxhash.xxh64_intdigest(str(i), 42) for i in ids}
+    signed = {i: h - (1 << 64) if h >> 63 else h for i, h in hashed.items()}
+    room = [math.ceil((len(ids) // shards + (s < len(ids) % shards)) * (1 + slack)) for s in range(shards)]
+    arcs = [[] for _ in places]
+    for i in sorted(ids, key=lambda i: (signed[i] <= places[-1], signed[i])):  # past the last point the ring goes on at the first
+        arcs[np.searchsorted(places, signed[i]) % len(places)].append(i)
+    want, waiting = {}, []
+    for arc, owner in list(zip(arcs, owners)) + [([], owner) for owner in owners]:
+        waiting += reversed(arc)
+        while waiting and room[owner]:
+            want[waiting.pop()] = owner
+            room[owner] -= 1
+    found = even_shards(make_docs([(i, "t", "en", "a") for i in ids]), shards, slack=slack)
+    assert {r["doc_id"]: r["shard"] for r in found.collect()} == want
+
+
+def test_urls_match_trying_every_rule(spark):
+    draw = random.Random(14)
+    hosts, paths = ["net", "a.net", "b.a.net", "x-a.net", "org", "q.org", "neta"], ["", "/", "/e", "/en/", "/en/x", "/EN/"]
+    rules = [Rule(n, draw.choice(["allow", "block"])) for n in sorted({draw.choice(hosts) + draw.choice(paths) for _ in range(25)})]
+    urls = sorted({f"http://{draw.choice(['', 'm.', 'M.'])}{draw.choice(hosts)}{draw.choice(paths)}{draw.choice(['', '?x=/en/', 'more', '#'])}" for _ in range(300)})
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {r["page_id"]: r for r in judge_urls(pages, rules).collect()}
+    for i, url in enumerate(urls):
+        host, path = re.fullmatch(r"http://([^/?#]*)([^?#]*).*", url).groups()
+        fits = [r.name for r in rules for h, slash, p in [r.name.partition("/")]
+                if f".{host.lower()}".endswith(f".{h}") and path.startswith(slash + p)]
+        assert len(found[i]["rule"] or "") == max(map(len, fits), default=0) and found[i]["rule"] in (fits or [None])
