@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages.
 
-Documents without any letter go, then those of poor quality,
+Documents without a language go, then those of poor quality,
 then lines repeated across many sites; of near-duplicates one document
 stays, and the rest is packed into sequences. Each stage's result is written
 before the next one reads it.
@@ -21,37 +21,52 @@ from courtside.llm.simhash import one_of_each
 from courtside.session import stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text has a language, which is every text with a letter.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str, languages: list[str] | None = None) -> DataFrame:
+    """Documents in one of ``languages``; without a list, in any that the corpus names.
 
+    Null and empty texts and those without a letter have no language and go.
     A text in a language that the corpus does not name counts as the nearest
-    one and stays. So does every text with a letter where no document teaches
-    a language.
+    one. Where no document teaches a language, every text with a letter stays.
+    Repeated rows are judged alike.
     """
     trees = learn_languages(docs.where(~is_held_out("doc_id")))
     if trees is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(predicted_language(F.col("text"), trees)["lang"] != UNKNOWN)
+    found = predicted_language(F.col("text"), trees)["lang"]
+    return docs.where(found.isin(languages) if languages is not None else found != UNKNOWN)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.
+
+    A null text is scored as the empty text. Repeated rows are judged alike.
+    Without any label all documents stay.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~is_held_out("doc_id"))
     return docs.where(quality_score(text_or_empty("text"), learn_quality(docs, labels)) >= GOOD)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, less the lines that many sites share."""
+    """All documents, less the lines that many sites share.
+
+    Null and empty texts stay as they are, and repeated rows lose the same lines.
+    """
     return remove_boilerplate(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates.
+
+    All null and empty texts are one group. Rows that repeat id and text stay or go together.
+    """
     return one_of_each(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token pieces with their sequence and place in it."""
+    """Token pieces with their sequence and place in it.
+
+    A null or empty text is packed as its end alone, and each repeated row by itself.
+    """
     return pack(docs, vocabulary("word_bpe_49k.json"), END_OF_DOCUMENT)
 
 
