@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.words import WordTokenizer, loaded, slices
+from courtside.llm.words import ENCODED, WordTokenizer, give_back, loaded, slices
 from courtside.session import stored
 
 OPEN_WINDOWS = 64
@@ -69,7 +69,7 @@ def _fill(model: str, end_id: int, size: int) -> Callable[[Iterator[pa.RecordBat
         windows = OpenWindows(size, OPEN_WINDOWS, TaskContext.get().partitionId() << 33)
         for batch in batches:
             schema = schema or _schema(batch.schema.field("id").type, pa.field("open", pa.bool_()))
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", ENCODED):
                 done: list[tuple] = []
                 ids, lengths = tokens.encode(part.column("text"))
                 ends = np.cumsum(lengths)
@@ -82,6 +82,7 @@ def _fill(model: str, end_id: int, size: int) -> Callable[[Iterator[pa.RecordBat
                     yield _batch([(*row, False) for row in done], schema)
         if windows.pieces:
             yield _batch([(*row, True) for rows in windows.pieces.values() for row in rows], schema)
+        give_back()
 
     return run
 

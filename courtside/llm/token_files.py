@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside.llm.common import groups_of
-from courtside.llm.words import WordTokenizer, loaded, slices
+from courtside.llm.words import ENCODED, WordTokenizer, give_back, loaded, slices
 from courtside.session import stored
 
 #: Keys in a part of the index, about; a part takes 1.6 MB.
@@ -112,7 +112,7 @@ def _write(folder: str, model: str, end_id: int, width: int) -> Callable[[Iterat
         system, path = opened(folder)
         with system.open_output_stream(f"{path}/{name}") as out:
             for batch in (b for group in ([first], batches) for b in group):
-                for part in slices(batch, "text"):
+                for part in slices(batch, "text", ENCODED):
                     ids, lengths = tokens.encode(part.column("text"))
                     out.write(np.insert(ids, np.cumsum(lengths), end_id).astype(f"<u{width}").tobytes())
                     lengths += 1
@@ -121,6 +121,7 @@ def _write(folder: str, model: str, end_id: int, width: int) -> Callable[[Iterat
                     yield pa.RecordBatch.from_arrays(
                         [part.column("a"), part.column("b"), pa.array(np.full(len(part), file, np.int32)), pa.array([name] * len(part)),
                          pa.array(starts), pa.array(lengths)], ["a", "b", "file", "name", "at", "length"])
+        give_back()
 
     return run
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -18,9 +19,9 @@ LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Puts a space before punctuation at the end of a word, which leaves fewer distinct words.
 APART = r"([a-z0-9])([.,;:!?])(\s|$)", r"\1 \2\3"
 #: Bytes of words that a tokenizer keeps, some 13 each.
-KNOWN_BYTES = 1 << 24
-#: Bytes of text that :func:`slices` takes together, unless one text is longer.
-SLICE = 1 << 24
+KNOWN_BYTES = 1 << 23
+#: Bytes of text that :func:`slices` takes together, unless one text is longer; and those to encode together.
+SLICE, ENCODED = 1 << 24, 1 << 22
 
 
 class KnownWords:
@@ -55,15 +56,23 @@ def loaded(key: tuple, make: Callable[[], object]) -> object:
     return _LOADED[key]
 
 
-def slices(batch: pa.RecordBatch, text: str) -> Iterator[pa.RecordBatch]:
+def give_back() -> None:
+    """Return freed memory to the system, which allocators else keep for the next task of a worker process."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
+def slices(batch: pa.RecordBatch, text: str, most: int | None = None) -> Iterator[pa.RecordBatch]:
     """A batch cut into runs of rows with a bounded length of text; null texts become empty."""
     texts = batch.column(text).fill_null("")
     batch = batch.set_column(batch.schema.get_field_index(text), text, texts)
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
-    start = 0
+    start, most = 0, most or SLICE
     while start < len(batch):
         used = ends[start - 1] if start else 0
-        stop = max(int(np.searchsorted(ends, used + SLICE, "right")), start + 1)
+        stop = max(int(np.searchsorted(ends, used + most, "right")), start + 1)
         yield batch.slice(start, stop - start)
         start = stop
 
