@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import math
 from collections.abc import Iterator
 
@@ -52,6 +53,14 @@ def groups_of(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[di
         yield from split(kept, last=True)
 
 
+def give_back() -> None:
+    """Return freed memory to the system, which allocators else keep for the next task of a worker process."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def first_by_hash(rows: DataFrame, group: str, place: str, most: int) -> DataFrame:
     """The ``most`` rows of each group with the smallest 64-bit hash in column ``place``; of equal hashes any.
 

@@ -21,7 +21,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import first_by_hash
+from courtside.llm.common import first_by_hash, give_back
 
 #: Longest string in the trees: a context of up to ORDER - 1 bytes and the byte it predicts.
 ORDER = 4
@@ -170,6 +170,8 @@ def predicted_language(text: Column, trees: ContextTrees | None) -> Column:
 
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
-        return pd.concat([trees.predict(texts[a:a + TEXTS].tolist()) for a in range(0, max(len(texts), 1), TEXTS)], ignore_index=True)
+        found = pd.concat([trees.predict(texts[a:a + TEXTS].tolist()) for a in range(0, max(len(texts), 1), TEXTS)], ignore_index=True)
+        give_back()
+        return found
 
     return predict(text)

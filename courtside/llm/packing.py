@@ -17,7 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.words import ENCODED, WordTokenizer, give_back, loaded, slices
+from courtside.llm.common import give_back
+from courtside.llm.words import ENCODED, WordTokenizer, loaded, slices
 from courtside.session import stored
 
 OPEN_WINDOWS = 64

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import first_by_hash
+from courtside.llm.common import first_by_hash, give_back
 
 #: Buckets that words hash to.
 WORDS = 1 << 14
@@ -133,6 +133,7 @@ def quality_score(text: Column, model: FactorisationMachine | None) -> Column:
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
         out = [model.scores([features(t) for t in texts[a:a + 256]]) for a in range(0, len(texts), 256)]
+        give_back()
         return pd.Series(np.concatenate(out) if out else np.zeros(0))
 
     return score(text)

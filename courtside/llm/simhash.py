@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside.llm.common import groups_of
+from courtside.llm.common import give_back, groups_of
 from courtside.llm.components import components
 from courtside.session import stored
 
@@ -54,7 +54,9 @@ def fingerprints(text: Column, words: int = 3) -> Column:
 
     @F.pandas_udf("long")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64))
+        found = np.array([fingerprint(t, words) for t in texts], dtype=np.uint64).view(np.int64)
+        give_back()
+        return pd.Series(found)
 
     return of(text)
 

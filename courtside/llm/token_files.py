@@ -29,8 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtside.llm.common import groups_of
-from courtside.llm.words import ENCODED, WordTokenizer, give_back, loaded, slices
+from courtside.llm.common import give_back, groups_of
+from courtside.llm.words import ENCODED, WordTokenizer, loaded, slices
 from courtside.session import stored
 
 #: Keys in a part of the index, about; a part takes 1.6 MB.

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,10 @@ from tokenizers import Tokenizer
 
 #: Longest word kept.
 LONGEST = 48
-#: New words encoded in one call.
+#: New words encoded as one text.
 TOGETHER = 100
+#: Texts in one call of the tokenizer, which takes far more memory than their ids.
+CALL = 128
 #: Lower-cases A-Z.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 #: Puts a space before punctuation at the end of a word, which leaves fewer distinct words.
@@ -21,7 +23,7 @@ APART = r"([a-z0-9])([.,;:!?])(\s|$)", r"\1 \2\3"
 #: Bytes of words that a tokenizer keeps, some 13 each.
 KNOWN_BYTES = 1 << 23
 #: Bytes of text that :func:`slices` takes together, unless one text is longer; and those to encode together.
-SLICE, ENCODED = 1 << 24, 1 << 22
+SLICE, ENCODED = 1 << 24, 1 << 21
 
 
 class KnownWords:
@@ -56,14 +58,6 @@ def loaded(key: tuple, make: Callable[[], object]) -> object:
     return _LOADED[key]
 
 
-def give_back() -> None:
-    """Return freed memory to the system, which allocators else keep for the next task of a worker process."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
-    if trim:
-        trim(0)
-
-
 def slices(batch: pa.RecordBatch, text: str, most: int | None = None) -> Iterator[pa.RecordBatch]:
     """A batch cut into runs of rows with a bounded length of text; null texts become empty."""
     texts = batch.column(text).fill_null("")
@@ -117,12 +111,12 @@ class WordTokenizer:
         self.known, self.ids, self.lengths = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
 
     def encode_plain(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, "<u4") for some in batched(texts, CALL) for e in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
 
     def encode_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each word has.
 
-        Many words go into one call, with zero bytes between them, which is far cheaper than a call each.
+        Many words go into one text, with zero bytes between them, which is far cheaper than a text each.
         """
         listed = words.to_pylist()
         if len(self.between) != 1 or pc.any(pc.match_substring(words, "\0")).as_py():
