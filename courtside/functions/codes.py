@@ -40,6 +40,11 @@ def game_prefix(game_id: Column) -> Column:
     return F.substring(game_id, 1, 3)
 
 
+def season_digits(game_id: Column) -> Column:
+    """The two digits of a game id that tell its season; ``none`` where it has none."""
+    return F.coalesce(F.nullif(F.regexp_extract(game_id, r"^...([0-9]{2})", 1), F.lit("")), F.lit("none"))
+
+
 def in_scope(game_id: Column) -> Column:
     """True when the game id carries an in-scope type prefix."""
     return game_prefix(game_id).isin(*IN_SCOPE_PREFIXES)

@@ -10,6 +10,8 @@ depend on the order rows are added in.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,7 +24,7 @@ ROLLING_GAMES = 10
 MIN_GAMES = 20
 
 
-def mean(col: str) -> Column:
+def mean(col: str | Column) -> Column:
     """Exact mean of non-NULL values as a double; NULL when there are none."""
     return F.try_divide(F.sum(col).cast("double"), F.count(col))
 
@@ -127,7 +129,51 @@ def league_trends(fact_team: DataFrame, dim_games: DataFrame) -> DataFrame:
                            .cast("double").alias("home_win_pct")))
 
 
-#: Season types that the team page offers.
+def record_vs_playoff_teams(fact_team: DataFrame, dim_games: DataFrame) -> DataFrame:
+    """Every team's regular season against the teams that reached that season's playoffs, beside its other games."""
+    facts = fact_team.join(dim_games.select("game_id", "season"), "game_id")
+    reached = facts.where("season_type = 'playoffs'").select("season", "team_id").distinct().withColumn("playoff_team", F.lit(True))
+    opponents = reached.select("season", F.col("team_id").alias("opponent_id"), F.col("playoff_team").alias("strong"))
+    played = facts.where("season_type = 'regular'").join(opponents, ["season", "opponent_id"], "left")
+    strong = F.col("strong").isNotNull()
+    found = played.groupBy("season", "team_id").agg(
+        F.count("strong").alias("games"), F.count_if(strong & F.col("won")).alias("wins"), F.count_if(strong & ~F.col("won")).alias("losses"),
+        *[mean(F.when(strong, F.col(c))).alias(c) for c in ("net_rating", "off_rating", "def_rating")],
+        F.count_if(~strong).alias("other_games"), mean(F.when(~strong, F.col("net_rating"))).alias("other_net_rating"))
+    return found.join(reached, ["season", "team_id"], "left").select(
+        "season", "team_id", F.coalesce("playoff_team", F.lit(False)).alias("playoff_team"), "games", "wins", "losses", "net_rating",
+        "off_rating", "def_rating", "other_games", "other_net_rating")
+
+
+def adjusted_ratings(fact_team: DataFrame, dim_games: DataFrame) -> DataFrame:
+    """Net ratings of the regular season corrected for the opponents' strength, which are so corrected themselves.
+
+    A team's adjusted rating is its mean net rating plus the mean adjusted
+    rating of its opponents. Spark reduces each season to one row for every
+    two teams that met; these equations are solved exactly, season by season.
+    In every group of teams linked by games the ratings have mean 0.
+    """
+    played = fact_team.where("season_type = 'regular' AND net_rating IS NOT NULL").join(dim_games.select("game_id", "season"), "game_id")
+    meetings = played.groupBy("season", "team_id", "opponent_id").agg(F.count("*").alias("games"), F.sum("net_rating").cast("double").alias("net"))
+
+    def solve(rows: pd.DataFrame) -> pd.DataFrame:
+        teams = np.union1d(rows["team_id"], rows["opponent_id"])
+        own, other = np.searchsorted(teams, rows["team_id"]), np.searchsorted(teams, rows["opponent_id"])
+        met, net = np.zeros((len(teams), len(teams))), np.bincount(own, rows["net"], len(teams))
+        np.add.at(met, (own, other), rows["games"])
+        games = met.sum(axis=1)
+        # Of the many solutions, the shortest has mean 0 in each linked group.
+        rating = np.linalg.lstsq(np.diag(games) - met, net, rcond=None)[0]
+        listed = games > 0
+        average = net[listed] / games[listed]
+        return pd.DataFrame({"season": rows["season"].iloc[0], "team_id": teams[listed], "games": games[listed].astype(int), "net_rating": average,
+                             "schedule": rating[listed] - average, "adjusted_rating": rating[listed]})
+
+    return meetings.groupBy("season").applyInPandas(
+        solve, "season string, team_id long, games long, net_rating double, schedule double, adjusted_rating double")
+
+
+#: Season types that the team and player pages offer.
 PAGE_SEASON_TYPES = ("regular", "playoffs", "playin")
 
 
@@ -195,6 +241,35 @@ def team_game_report(team_log: DataFrame) -> DataFrame:
         F.col("net_rating").alias("NetRtg"), F.col("pace").alias("Pace"))
 
 
+def team_without_player(fact_team: DataFrame, fact_player: DataFrame, dim_games: DataFrame) -> DataFrame:
+    """Every team's regular-season record and net rating in the games that each of its players played and missed.
+
+    Only games between the player's first and last for the team count, and
+    only those with a loaded box score. Running totals over a team's season
+    give what lies between two games, so no player meets every game.
+    """
+    lines = fact_player.where("season_type = 'regular'").join(dim_games.select("game_id", "season"), "game_id").select(
+        "season", "team_id", "game_id", "game_date", "player_id")
+    results = fact_team.select("game_id", "team_id", F.lit(1).alias("n"), F.col("won").cast("int").alias("w"),
+                               F.col("net_rating").alias("net"), F.when(F.col("net_rating").isNotNull(), 1).alias("rated"))
+    games = lines.drop("player_id").distinct().join(results, ["game_id", "team_id"], "left")
+    counts = ["n", "w", "net", "rated"]
+    games = games.select("season", "team_id", "game_id", "game_date", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in counts])
+    so_far = Window.partitionBy("season", "team_id").orderBy("game_date", "game_id").rowsBetween(Window.unboundedPreceding, 0)
+    games = games.select("*", *[F.sum(c).over(so_far).alias(f"{c}_so_far") for c in counts])
+
+    place = ["game_date", "game_id"]
+    after, before = ([F.col(f"{c}_so_far").alias(c) for c in counts], [(F.col(f"{c}_so_far") - F.col(c)).alias(c) for c in counts])
+    found = lines.drop("game_date").join(games, ["season", "team_id", "game_id"]).groupBy("season", "team_id", "player_id").agg(
+        *[F.sum(c).alias(c) for c in counts], F.max(F.struct(*place, *after)).alias("last"), F.min(F.struct(*place, *before)).alias("first"))
+    missed = {c: F.col(f"last.{c}") - F.col(f"first.{c}") - F.col(c) for c in counts}
+    return found.select(
+        "season", "team_id", "player_id", F.col("n").alias("games_with"), F.col("w").alias("wins_with"),
+        F.try_divide(F.col("net").cast("double"), F.col("rated")).alias("net_with"),
+        missed["n"].alias("games_without"), missed["w"].alias("wins_without"),
+        F.try_divide(missed["net"].cast("double"), missed["rated"]).alias("net_without"))
+
+
 # --- players -----------------------------------------------------------------
 
 _PLAYER_MEANS = [("mpg", "min"), ("ppg", "pts"), ("rpg", "reb"), ("apg", "ast"), ("spg", "stl"),
@@ -230,6 +305,31 @@ def player_home_away(fact_player: DataFrame) -> DataFrame:
                             mean("true_shooting_pct").alias("ts_pct")))
 
 
+def player_headlines(dim_players: DataFrame, fact_player: DataFrame) -> DataFrame:
+    """Games and per-game means of every player in every season type of the page, at home and away, also where there are no games."""
+    listed = dim_players.select("player_id", "player_name", F.explode(F.array(*map(F.lit, PAGE_SEASON_TYPES))).alias("season_type"))
+    home, points, shooting = F.col("is_home"), F.col("pts"), F.col("true_shooting_pct")
+    means = {"mpg": "min", "ppg": "pts", "rpg": "reb", "apg": "ast", "home_ppg": F.when(home, points), "away_ppg": F.when(~home, points)}
+    rates = {"ts_percent": shooting, "home_ts_percent": F.when(home, shooting), "away_ts_percent": F.when(~home, shooting)}
+    found = fact_player.groupBy("player_id", "season_type").agg(
+        F.count("*").alias("games"), *[mean(c).alias(name) for name, c in means.items()], *[(100 * mean(c)).alias(name) for name, c in rates.items()])
+    return listed.join(found, ["player_id", "season_type"], "left").select(
+        "player_id", "season_type", "player_name", F.coalesce("games", F.lit(0)).cast("long").alias("games"), "mpg", "ppg", "rpg", "apg",
+        "ts_percent", "home_ppg", "away_ppg", "home_ts_percent", "away_ts_percent")
+
+
+def player_team_history(stg_player_box: DataFrame, stg_games: DataFrame) -> DataFrame:
+    """Every player's stints: unbroken runs of listed games with one team, did-not-play lines included."""
+    lines = stg_player_box.join(stg_games.select("game_id", "team_id", "game_date"), ["game_id", "team_id"])
+    career = Window.partitionBy("player_id").orderBy("game_date", "game_id")  # the games of one player
+    moved = F.lag("team_id").over(career) != F.col("team_id")
+    lines = lines.select("player_id", "team_id", "game_date", "minutes", F.when(moved, 1).otherwise(0).alias("moved"), "game_id")
+    stints = lines.withColumn("stint", (1 + F.sum("moved").over(career.rowsBetween(Window.unboundedPreceding, 0))).cast("int")).groupBy(
+        "player_id", "stint").agg(F.first("team_id").alias("team_id"), F.min("game_date").alias("first_game_date"),
+                                  F.max("game_date").alias("last_game_date"), F.count("*").alias("listed_games"), F.count("minutes").alias("played_games"))
+    return stints.withColumn("is_current", F.col("stint") == F.max("stint").over(Window.partitionBy("player_id")))
+
+
 PLAYER_LOG = ["player_id", "season_type", "game_id", "game_date", "opponent", "is_home", "min",
               "pts", "reb", "ast", "stl", "blk", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta",
               "turnovers", "plus_minus", "true_shooting_pct", "efg_pct", "game_no",

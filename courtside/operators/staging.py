@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courtside import schemas
+from courtside import schemas, session
 from courtside.functions import codes
 from courtside.functions.metrics import minutes_valid
 from courtside.functions.text import clean_text
@@ -67,10 +67,32 @@ REJECT_COLUMNS = ["feed", "feed_id", "game_id", "team_id", "reason", "detail"]
 
 @dataclass
 class Candidates:
-    """Decoded rows of accepted documents, and the documents rejected."""
+    """Decoded documents in one frame: every listed row of an accepted document, and one row for each rejected document.
 
-    rows: DataFrame
-    rejects: DataFrame
+    Both :attr:`rows` and :attr:`rejects` read that frame. After
+    :meth:`stored` they read it from storage, so each document is decoded once.
+    """
+
+    tagged: DataFrame
+    feed: str
+
+    @property
+    def rows(self) -> DataFrame:
+        """Rows of accepted documents with their arrival order."""
+        listed = self.tagged.filter(F.col("_reason").isNull() & F.col("src_pos").isNotNull())
+        return listed.select(*[c for c in self.tagged.columns if not c.startswith("_")])
+
+    @property
+    def rejects(self) -> DataFrame:
+        """One row per rejected document; replayed copies collapse to one."""
+        return (self.tagged.filter(F.col("_reason").isNotNull())
+                    .select(F.lit(self.feed).alias("feed"), F.col("src_feed_id").alias("feed_id"), F.col("_game_id").alias("game_id"),
+                            F.col("_team_id").alias("team_id"), F.col("_reason").alias("reason"), F.col("_detail").alias("detail"))
+                    .dropDuplicates(["feed", "feed_id"]))
+
+    def stored(self) -> Candidates:
+        """The same, decoded and written once."""
+        return Candidates(session.stored(self.tagged, "decoded"), self.feed)
 
 
 def _reason(*cases: tuple[Column, str]) -> Column:
@@ -80,14 +102,20 @@ def _reason(*cases: tuple[Column, str]) -> Column:
     return expr
 
 
-def _rejects(docs: DataFrame, feed: str, game_id: Column, team_id: Column) -> DataFrame:
-    """One row per rejected document; replayed copies collapse to one."""
-    return (docs.filter(F.col("_reason").isNotNull())
-                .select(F.lit(feed).alias("feed"), "feed_id",
-                        game_id.cast("string").alias("game_id"),
-                        team_id.cast("long").alias("team_id"),
-                        F.col("_reason").alias("reason"), F.col("_detail").alias("detail"))
-                .dropDuplicates(["feed", "feed_id"]))
+def _listed(docs: DataFrame, rows: str) -> DataFrame:
+    """One row per entry of the array ``rows`` of an accepted document, as ``_row``; a rejected document gives one row without."""
+    return docs.select("*", F.posexplode_outer(F.when(F.col("_reason").isNull(), F.col(rows))).alias("src_pos", "_row"))
+
+
+def _tagged(listed: DataFrame, table: str, cols: dict[str, Column], game_id: Column | None = None, team_id: Column | None = None) -> Candidates:
+    """Candidates with the table's columns, the arrival order, and what the quarantine list says of a document."""
+    public = getattr(schemas, table.upper())
+    absent = F.lit(None)
+    return Candidates(listed.select(
+        *[cols[c].alias(c) for c in public if c != "ingested_at"],
+        F.col("landed_at").alias("src_landed_at"), F.col("feed_id").alias("src_feed_id"), "src_pos", "_reason", "_detail",
+        (absent if game_id is None else game_id).cast("string").alias("_game_id"),
+        (absent if team_id is None else team_id).cast("long").alias("_team_id")), CANDIDATES[table][0])
 
 
 def _missing_detail(missing: Column) -> Column:
@@ -149,15 +177,8 @@ def game_candidates(docs: DataFrame) -> Candidates:
                                         (F.col("_bad"), "invalid_value")))
     d = d.withColumn("_detail", F.when(F.col("_reason") == "missing_column", _missing_detail(F.col("_missing")))
                                  .when(F.col("_reason").isNotNull(), F.lit("value does not convert")))
-    rejects = _rejects(d, "scoreboard_feed", F.lit(None), F.lit(None))
-
-    rows = d.filter(F.col("_reason").isNull()).select(
-        "feed_id", "landed_at", F.posexplode("_typed").alias("src_pos", "_t"))
-    out = rows.select(*[F.col(f"_t.{c}").alias(c) for c in schemas.STG_GAMES if c != "ingested_at"],
-                      F.col("landed_at").alias("src_landed_at"),
-                      F.col("feed_id").alias("src_feed_id"),
-                      F.col("src_pos"))
-    return Candidates(out.filter(codes.in_scope(F.col("game_id"))), rejects)
+    found = _tagged(_listed(d, "_typed"), "stg_games", {c: F.col(f"_row.{c}") for c in schemas.STG_GAMES if c != "ingested_at"})
+    return Candidates(found.tagged.filter(F.col("_reason").isNotNull() | codes.in_scope(F.col("game_id"))), found.feed)
 
 
 def game_rows_all_types(docs: DataFrame) -> DataFrame:
@@ -188,7 +209,8 @@ def _stat(line: Column, key: str) -> Column:
 def box_candidates(docs: DataFrame) -> Candidates:
     """Decode box-score documents into candidate rows of ``stg_player_box``.
 
-    Invalid JSON rejects a document; so does a player lacking a counting
+    Invalid JSON rejects a document; valid JSON without a box score loads
+    with no rows. A document is also rejected for a player lacking a counting
     stat (``missing_column``), or a NULL or non-integer counting stat,
     minutes that are not ``M:SS``/``MM:SS``, or an id or plus-minus that
     does not convert (``invalid_value``). Did-not-play lines (NULL or
@@ -225,12 +247,7 @@ def box_candidates(docs: DataFrame) -> Candidates:
     d = d.withColumn("_detail", F.when(F.col("_reason") == "invalid_json", F.lit("payload is not valid JSON"))
                                  .when(F.col("_reason") == "missing_column", F.lit("a player lacks a counting stat"))
                                  .when(F.col("_reason").isNotNull(), F.lit("a value does not convert")))
-    rejects = _rejects(d, "boxscore_feed", F.col("game_id"), F.lit(None))
-
-    accepted = d.filter(F.col("_reason").isNull())
-    lines = accepted.select("feed_id", "landed_at", "_game",
-                            F.posexplode("_lines").alias("src_pos", "_l"))
-    line = F.col("_l")
+    line = F.col("_row")
     cols = {
         "game_id": clean_text(F.col("_game")),
         "player_id": clean_text(line["p"]["personId"]).try_cast("long"),
@@ -245,10 +262,7 @@ def box_candidates(docs: DataFrame) -> Candidates:
     for k, c in BOX_COUNTING_STATS.items():
         cols[c] = _stat(line, k).try_cast("int")
     cols["plus_minus"] = clean_text(_stat(line, "plusMinusPoints")).try_cast("decimal(10,2)")
-    out = lines.select(*[cols[c].alias(c) for c in schemas.STG_PLAYER_BOX if c != "ingested_at"],
-                       F.col("landed_at").alias("src_landed_at"),
-                       F.col("feed_id").alias("src_feed_id"), "src_pos")
-    return Candidates(out, rejects)
+    return _tagged(_listed(d, "_lines"), "stg_player_box", cols, game_id=F.col("game_id"))
 
 
 # --- standings and rosters ---------------------------------------------------
@@ -257,35 +271,32 @@ def standings_candidates(docs: DataFrame) -> Candidates:
     """Decode standings documents into candidate rows of ``stg_teams``.
 
     The season is the document's own season column, not the SeasonID header.
+    A row without a team id is kept as it is.
     """
     d = feeds.with_header_index(docs, list(STANDINGS_HEADERS))
     d = d.withColumn("_missing", feeds.missing_headers(list(STANDINGS_HEADERS)))
 
     def bad_row(r: Column) -> Column:
         tid = feeds.header_value(r, "TeamID")
-        return tid.isNull() | tid.try_cast("long").isNull()
+        return feeds.unconvertible(tid, tid.try_cast("long"))
 
     d = d.withColumn("_reason", _reason((F.size("_missing") > 0, "missing_column"),
                                         (F.exists("_rows", bad_row), "invalid_value")))
     d = d.withColumn("_detail", F.when(F.col("_reason") == "missing_column", _missing_detail(F.col("_missing")))
                                  .when(F.col("_reason").isNotNull(), F.lit("TeamID does not convert")))
-    rejects = _rejects(d, "standings_feed", F.lit(None), F.lit(None))
-    rows = feeds.explode_rows(d.filter(F.col("_reason").isNull()))
     r = F.col("_row")
     cols = {out: feeds.header_value(r, h) for h, out in STANDINGS_HEADERS.items()}
     cols["team_id"] = cols["team_id"].try_cast("long")
     cols["season"] = clean_text(F.col("season"))
-    out = rows.select(*[cols[c].alias(c) for c in schemas.STG_TEAMS if c != "ingested_at"],
-                      F.col("landed_at").alias("src_landed_at"),
-                      F.col("feed_id").alias("src_feed_id"), "src_pos")
-    return Candidates(out, rejects)
+    return _tagged(_listed(d, "_rows"), "stg_teams", cols)
 
 
 def roster_candidates(docs: DataFrame) -> Candidates:
     """Decode roster documents into candidate rows of ``stg_players``.
 
     A document whose AGE (or an id) does not convert is rejected whole;
-    other documents of the same team still load.
+    other documents of the same team still load. A row without an id is kept
+    as it is.
     """
     d = feeds.with_header_index(docs, list(ROSTER_HEADERS))
     d = d.withColumn("_missing", feeds.missing_headers(list(ROSTER_HEADERS)))
@@ -295,25 +306,19 @@ def roster_candidates(docs: DataFrame) -> Candidates:
         pid = feeds.header_value(r, "PLAYER_ID")
         tid = feeds.header_value(r, "TeamID")
         return (feeds.unconvertible(age, age.try_cast("decimal(10,2)"))
-                | pid.isNull() | pid.try_cast("long").isNull()
-                | tid.isNull() | tid.try_cast("long").isNull())
+                | feeds.unconvertible(pid, pid.try_cast("long")) | feeds.unconvertible(tid, tid.try_cast("long")))
 
     d = d.withColumn("_reason", _reason((F.size("_missing") > 0, "missing_column"),
                                         (F.exists("_rows", bad_row), "invalid_value")))
     d = d.withColumn("_detail", F.when(F.col("_reason") == "missing_column", _missing_detail(F.col("_missing")))
                                  .when(F.col("_reason").isNotNull(), F.lit("AGE or an id does not convert")))
-    rejects = _rejects(d, "roster_feed", F.lit(None), F.col("team_id"))
-    rows = feeds.explode_rows(d.filter(F.col("_reason").isNull()))
     r = F.col("_row")
     cols = {out: feeds.header_value(r, h) for h, out in ROSTER_HEADERS.items()}
     cols["player_id"] = cols["player_id"].try_cast("long")
     cols["team_id"] = cols["team_id"].try_cast("long")
     cols["age"] = cols["age"].try_cast("decimal(10,2)")
     cols["season"] = clean_text(F.col("season"))
-    out = rows.select(*[cols[c].alias(c) for c in schemas.STG_PLAYERS if c != "ingested_at"],
-                      F.col("landed_at").alias("src_landed_at"),
-                      F.col("feed_id").alias("src_feed_id"), "src_pos")
-    return Candidates(out, rejects)
+    return _tagged(_listed(d, "_rows"), "stg_players", cols, team_id=F.col("team_id"))
 
 
 CANDIDATES = {

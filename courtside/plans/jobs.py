@@ -21,7 +21,7 @@ from __future__ import annotations
 import argparse
 import datetime as dt
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -32,8 +32,9 @@ from courtside import schemas, session
 from courtside.functions import codes
 from courtside.functions.text import clean_text
 from courtside.operators import analytics, quality, staging, warehouse
+from courtside.plans import merging
 from courtside.plans.landing import Staging
-from courtside.plans.store import TableStore
+from courtside.plans.store import BY_SEASON, TableStore
 from courtside.sources import feeds
 from courtside.streaming import ingest
 
@@ -46,6 +47,7 @@ class JobResult:
     frame: DataFrame
     failed: bool = False
     details: dict = field(default_factory=dict)
+    failures: DataFrame | None = None
 
 
 def _root(spark: SparkSession, root: str | None, purpose: str) -> str:
@@ -67,27 +69,8 @@ def _as_date(value: dt.date | str | None) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 
-def season_containing(day: dt.date) -> str:
-    start = day.year if day.month >= codes.SEASON_START_MONTH else day.year - 1
-    return f"{start}-{(start + 1) % 100:02d}"
-
-
-def _latest(rows: DataFrame, table: str) -> DataFrame:
-    return (staging.keep_latest(rows, schemas.STAGING_KEYS[table])
-                   .withColumn("ingested_at", F.current_timestamp()))
-
-
-def _merge_into(store: TableStore, increments: dict[str, DataFrame],
-                rejects: list[DataFrame]) -> int:
-    """Merge staged increments and rejects into the staging store in one commit."""
-    frames = {t: staging.merge_staged(store.read(t), rows, t) for t, rows in increments.items()}
-    found = [r.select(*staging.REJECT_COLUMNS) for r in rejects]
-    all_rejects = session.stored(reduce(DataFrame.unionByName, found), "rejects") if found else None
-    n_rejected = all_rejects.count() if all_rejects is not None else 0
-    if n_rejected:
-        frames["quarantine"] = staging.merge_rejects(store.read("quarantine"), all_rejects)
-    store.publish(frames)
-    return n_rejected
+def season_containing(spark: SparkSession, day: dt.date) -> str:
+    return spark.range(1).select(codes.season_of_date(F.lit(day))).first()[0]
 
 
 def _count_rows(store: TableStore, names: list[str]) -> DataFrame:
@@ -101,17 +84,15 @@ def _count_rows(store: TableStore, names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def staging_of(store: TableStore) -> Staging:
-    """The staged tables of a store; a table never written reads as empty."""
+def staging_of(store: TableStore, seasons: Iterable[str] | None = None) -> Staging:
+    """The staged tables of a store, of some seasons' games or all; a table never written reads as empty."""
     spark = store.spark
-    empty = {"stg_games": schemas.STG_GAMES, "stg_player_box": schemas.STG_PLAYER_BOX,
-             "stg_teams": schemas.STG_TEAMS, "stg_players": schemas.STG_PLAYERS}
     tables = {}
     for t in STAGED:
-        df = store.read(t)
+        df = store.read(t, seasons if t in BY_SEASON else None)
         if df is None:
             cand = staging.CANDIDATES[t][1](spark.createDataFrame([], schemas.FEEDS[staging.CANDIDATES[t][0]]))
-            df = _latest(cand.rows, t).select(*empty[t], *schemas.ARRIVAL)
+            df = merging.latest(cand.rows, t).select(*getattr(schemas, t.upper()), *schemas.ARRIVAL)
         tables[t] = df
     quarantine = store.read("quarantine")
     if quarantine is None:
@@ -127,10 +108,10 @@ def run_stage_all(spark: SparkSession, source_dir: str, root: str) -> JobResult:
     staging_store, _ = stores(spark, root)
     increments, rejects = {}, []
     for t, (feed, decode) in staging.CANDIDATES.items():
-        cand = decode(feeds.read_feed(spark, source_dir, feed))
-        increments[t] = _latest(cand.rows, t)
+        cand = decode(feeds.read_feed(spark, source_dir, feed)).stored()
+        increments[t] = cand.rows
         rejects.append(cand.rejects)
-    n = _merge_into(staging_store, increments, rejects)
+    n = merging.merge_into(staging_store, increments, rejects)
     return JobResult(_count_rows(staging_store, STAGED), failed=n > 0, details={"rejected": n})
 
 
@@ -139,12 +120,12 @@ def run_stage(spark: SparkSession, source_dir: str, root: str, table: str) -> Jo
     staging_store, _ = stores(spark, root)
     feed, decode = staging.CANDIDATES[table]
     docs = feeds.read_feed(spark, source_dir, feed)
-    cand = decode(docs)
-    details = {"rejected": _merge_into(staging_store, {table: _latest(cand.rows, table)}, [cand.rejects])}
+    cand = decode(docs).stored()
+    details = {"rejected": merging.merge_into(staging_store, {table: cand.rows}, [cand.rejects])}
     if table == "stg_games":
         loaded = staging.skipped_rows(docs).join(cand.rejects, "feed_id", "left_anti")
         details["skipped_rows"] = loaded.agg(F.sum("skipped_rows")).first()[0] or 0
-    return JobResult(staging.public(staging_store.read(table), table), failed=details["rejected"] > 0, details=details)
+    return JobResult(staging_of(staging_store).public(table), failed=details["rejected"] > 0, details=details)
 
 
 def run_catch_up_ingest(spark: SparkSession, source_dir: str, root: str,
@@ -181,27 +162,28 @@ def run_reload_date(spark: SparkSession, source_dir: str, root: str,
     d = _as_date(day) if day is not None else _as_date(as_of) - dt.timedelta(days=1)
     staging_store, _ = stores(spark, root)
     docs = feeds.read_feed(spark, source_dir, "scoreboard_feed")
-    games_cand = staging.game_candidates(docs)
+    games_cand = staging.game_candidates(docs).stored()
     rows = games_cand.rows.filter(F.col("game_date") == F.lit(d))
-    n1 = _merge_into(staging_store, {"stg_games": _latest(rows, "stg_games")},
+    n1 = merging.merge_into(staging_store, {"stg_games": rows},
                      [_rejects_of(games_cand.rejects, docs, lambda date: date == F.lit(d))])
-    games = (staging_store.read("stg_games").filter(F.col("game_date") == F.lit(d))
-                          .select("game_id").distinct())
+    games = staging_of(staging_store).stg_games.filter(F.col("game_date") == F.lit(d)).select("game_id").distinct()
     box_docs = feeds.read_feed(spark, source_dir, "boxscore_feed")
     box_docs = box_docs.join(games.select(F.col("game_id").alias("_g")),
                              clean_text(F.col("game_id")) == F.col("_g"), "left_semi")
-    box_cand = staging.box_candidates(box_docs)
-    n2 = _merge_into(staging_store, {"stg_player_box": _latest(box_cand.rows, "stg_player_box")},
+    box_cand = staging.box_candidates(box_docs).stored()
+    n2 = merging.merge_into(staging_store, {"stg_player_box": box_cand.rows},
                      [box_cand.rejects])
-    result = (staging_store.read("stg_player_box").join(games, "game_id", "left_semi")
-                           .select(*schemas.STG_PLAYER_BOX))
+    result = staging_of(staging_store).public("stg_player_box").join(games, "game_id", "left_semi").select(*schemas.STG_PLAYER_BOX)
     return JobResult(result, failed=(n1 + n2) > 0, details={"date": d.isoformat()})
 
 
 def run_backfill_season(spark: SparkSession, source_dir: str, root: str, season: str | None = None,
                         as_of: dt.date | str | None = None) -> JobResult:
-    """Stage one season's game rows, then the box scores of its games without player rows."""
-    s = season or season_containing(_as_date(as_of))
+    """Stage one season's game rows, then the box scores of its games without player rows.
+
+    The result's ``failures`` name the documents rejected, with the game each was for.
+    """
+    s = season or season_containing(spark, _as_date(as_of))
     lo, hi = codes.season_bounds(s)
 
     def within(date: Column) -> Column:
@@ -211,45 +193,46 @@ def run_backfill_season(spark: SparkSession, source_dir: str, root: str, season:
     staging_store, _ = stores(spark, root)
     loaded_before = staging_store.read("stg_player_box")
     docs = feeds.read_feed(spark, source_dir, "scoreboard_feed")
-    games_cand = staging.game_candidates(docs)
-    n1 = _merge_into(staging_store, {"stg_games": _latest(games_cand.rows.filter(in_season), "stg_games")},
+    games_cand = staging.game_candidates(docs).stored()
+    n1 = merging.merge_into(staging_store, {"stg_games": games_cand.rows.filter(in_season)},
                      [_rejects_of(games_cand.rejects, docs, within)])
-    season_games = (staging_store.read("stg_games").filter(in_season & codes.in_scope(F.col("game_id")))
-                                 .groupBy("game_id").agg(F.max("game_date").alias("game_date")))
+    season_games = (staging_of(staging_store).stg_games.filter(in_season & codes.in_scope(F.col("game_id")))
+                                             .groupBy("game_id").agg(F.max("game_date").alias("game_date")))
     todo = season_games.select("game_id")
     if loaded_before is not None:
         todo = todo.join(loaded_before.select("game_id"), "game_id", "left_anti")
     box_docs = feeds.read_feed(spark, source_dir, "boxscore_feed")
     box_docs = box_docs.join(todo.select(F.col("game_id").alias("_g")),
                              clean_text(F.col("game_id")) == F.col("_g"), "left_semi")
-    box_cand = staging.box_candidates(box_docs)
-    n2 = _merge_into(staging_store, {"stg_player_box": _latest(box_cand.rows, "stg_player_box")},
+    box_cand = staging.box_candidates(box_docs).stored()
+    n2 = merging.merge_into(staging_store, {"stg_player_box": box_cand.rows},
                      [box_cand.rejects])
-    players = staging_store.read("stg_player_box").groupBy("game_id").agg(F.count(F.lit(1)).alias("players"))
+    players = staging_of(staging_store).stg_player_box.groupBy("game_id").agg(F.count(F.lit(1)).alias("players"))
     result = (season_games.join(players, "game_id", "left")
                           .select("game_id", "game_date",
                                   F.coalesce(F.col("players"), F.lit(0)).cast("long").alias("players")))
-    return JobResult(result, failed=(n1 + n2) > 0, details={"season": s, "rejected": n1 + n2})
+    return JobResult(result, failed=(n1 + n2) > 0, details={"season": s, "rejected": n1 + n2},
+                     failures=box_cand.rejects.select("game_id", "feed_id", "reason", "detail"))
 
 
 def run_refresh_reference_data(spark: SparkSession, source_dir: str, root: str,
                                season: str | None = None,
                                as_of: dt.date | str | None = None) -> JobResult:
     """Stage one season's standings and rosters; report the teams whose roster failed."""
-    s = season or season_containing(_as_date(as_of))
+    s = season or season_containing(spark, _as_date(as_of))
     staging_store, _ = stores(spark, root)
     of_season = clean_text(F.col("season")) == F.lit(s)
-    standings = staging.standings_candidates(feeds.read_feed(spark, source_dir, "standings_feed").filter(of_season))
+    standings = staging.standings_candidates(feeds.read_feed(spark, source_dir, "standings_feed").filter(of_season)).stored()
     roster_docs = feeds.read_feed(spark, source_dir, "roster_feed").filter(of_season)
-    rosters = staging.roster_candidates(roster_docs)
+    rosters = staging.roster_candidates(roster_docs).stored()
     failed_teams = [r["team_id"] for r in rosters.rejects.select("team_id").distinct().collect()]
-    n = _merge_into(staging_store, {"stg_teams": _latest(standings.rows, "stg_teams"),
-                                    "stg_players": _latest(rosters.rows, "stg_players")},
+    n = merging.merge_into(staging_store, {"stg_teams": standings.rows, "stg_players": rosters.rows},
                     [standings.rejects, rosters.rejects])
-    teams = (staging_store.read("stg_teams").filter(F.col("season") == s).select("team_id")
+    staged = staging_of(staging_store)
+    teams = (staged.stg_teams.filter(F.col("season") == s).select("team_id")
              .unionByName(roster_docs.select("team_id")).distinct())
-    players = (staging_store.read("stg_players").filter(F.col("season") == s)
-                            .groupBy("team_id").agg(F.count(F.lit(1)).alias("players")))
+    players = (staged.stg_players.filter(F.col("season") == s)
+                     .groupBy("team_id").agg(F.count(F.lit(1)).alias("players")))
     failed = rosters.rejects.select("team_id").distinct().withColumn("roster_failed", F.lit(True))
     result = (teams.join(players, "team_id", "left").join(failed, "team_id", "left")
                    .select("team_id", F.coalesce(F.col("players"), F.lit(0)).cast("long").alias("players"),
@@ -268,40 +251,60 @@ def _merge_by_key(new: DataFrame, old: DataFrame | None, key: list[str]) -> Data
     return new.unionByName(kept)
 
 
-def _publish_warehouse(staging_store: TableStore, wh_store: TableStore, tables: dict[str, DataFrame]) -> JobResult:
-    """Publish the five tables; the job's details name the constraints that they break, counted before readers see them."""
+#: The staged tables that each warehouse table is built from.
+BUILT_FROM = {
+    "dim_teams": ["stg_games", "stg_teams"],
+    "dim_games": ["stg_games"],
+    "dim_players": ["stg_games", "stg_player_box", "stg_players"],
+    "fact_player_game_stats": ["stg_games", "stg_player_box"],
+    "fact_team_game_stats": ["stg_games"],
+}
+
+
+def _publish_warehouse(spark: SparkSession, root: str, tables: dict[str, DataFrame], staged: dict, replace: bool) -> JobResult:
+    """Publish new tables, or new parts of them, and note the staged data (``staged``) that they come from.
+
+    The job's details name the constraints that the whole warehouse breaks,
+    counted before readers see it.
+    """
+    staging_store, wh_store = stores(spark, root)
     broken: dict[str, int] = {}
 
     def review(written: dict[str, DataFrame]) -> None:
-        found = quality.constraint_violations(warehouse.Warehouse(**written), staging_of(staging_store).stg_games)
+        whole = published_warehouse(spark, root, written)
+        found = quality.constraint_violations(whole, staging_of(staging_store).stg_games)
         broken.update({f"{r['table_name']}.{r['rule']}": r["violations"] for r in found.where("violations > 0").collect()})
 
-    wh_store.publish(tables, review)
-    return JobResult(_count_rows(wh_store, WAREHOUSE), details={"constraint_violations": broken})
+    wh_store.publish(tables, review, replace, {"staged": staged})
+    return JobResult(_count_rows(wh_store, WAREHOUSE), details={"constraint_violations": broken, "written": sorted(tables)})
 
 
 def run_refresh_warehouse(spark: SparkSession, root: str) -> JobResult:
-    """Rebuild the five tables from all of staging and merge them into the published ones.
+    """Bring the published warehouse up to date with staging, merging by key.
 
-    After a failed ingest nothing is published, and the refresh fails too.
+    The staged folders are compared with those that the last refresh read.
+    Games and facts are built again for seasons with a new folder, and the
+    dimensions of teams and players where a table behind them changed. On
+    unchanged staging nothing is written. After a failed ingest nothing is
+    published, and the refresh fails too.
     """
     staging_store, wh_store = stores(spark, root)
     if ingest_failed(staging_store):
         return JobResult(_count_rows(wh_store, WAREHOUSE), failed=True, details={"skipped": "the last ingest failed"})
-    built = staging_of(staging_store).warehouse().tables()
-    previous = wh_store.read_all()
-    merged = {n: _merge_by_key(df, previous.get(n), schemas.WAREHOUSE_KEYS[n]) for n, df in built.items()}
-    return _publish_warehouse(staging_store, wh_store, merged)
-
-
-#: The staged tables that each warehouse table is built from.
-BUILT_FROM = {
-    "dim_teams": ["stg_games", "stg_teams"],
-    "dim_games": ["stg_games"],
-    "dim_players": ["stg_games", "stg_player_box", "stg_players"],
-    "fact_player_game_stats": ["stg_games", "stg_player_box"],
-    "fact_team_game_stats": ["stg_games"],
-}
+    staged = {t: f for t, f in staging_store.manifest().items() if t in STAGED}
+    before, present = wh_store.notes().get("staged", {}), wh_store.manifest()
+    changed = {t: {p for p, folder in staged.get(t, {}).items() if before.get(t, {}).get(p) != folder} for t in STAGED}
+    seasons = changed["stg_games"] | changed["stg_player_box"]
+    whole, part = staging_of(staging_store).warehouse(), staging_of(staging_store, seasons).warehouse()
+    tables = {}
+    for name, sources in BUILT_FROM.items():
+        if name not in present or any(changed[t] for t in sources):
+            by_season = name in BY_SEASON and name in present
+            built = (part if by_season else whole).table(name)
+            tables[name] = _merge_by_key(built, wh_store.read(name, seasons if by_season else None), schemas.WAREHOUSE_KEYS[name])
+    if not tables:
+        return JobResult(_count_rows(wh_store, WAREHOUSE), details={"written": []})
+    return _publish_warehouse(spark, root, tables, staged, replace=False)
 
 
 def run_build(spark: SparkSession, root: str, table: str) -> JobResult:
@@ -309,23 +312,21 @@ def run_build(spark: SparkSession, root: str, table: str) -> JobResult:
     staging_store, wh_store = stores(spark, root)
     built = staging_of(staging_store).warehouse().table(table)
     wh_store.publish({table: _merge_by_key(built, wh_store.read(table), schemas.WAREHOUSE_KEYS[table])})
-    return JobResult(wh_store.read(table))
+    return JobResult(published_warehouse(spark, root).table(table))
 
 
 def run_rebuild_warehouse(spark: SparkSession, root: str) -> JobResult:
     """Build the five tables from staging alone and publish them in place of the old ones."""
-    staging_store, wh_store = stores(spark, root)
-    return _publish_warehouse(staging_store, wh_store, staging_of(staging_store).warehouse().tables())
+    staging_store, _ = stores(spark, root)
+    staged = {t: f for t, f in staging_store.manifest().items() if t in STAGED}
+    return _publish_warehouse(spark, root, staging_of(staging_store).warehouse().tables(), staged, replace=True)
 
 
-def published_warehouse(spark: SparkSession, root: str) -> warehouse.Warehouse:
-    """The published warehouse, or empty tables of the right shape when none is published."""
-    staging_store, wh_store = stores(spark, root)
-    tables = wh_store.read_all()
-    if len(tables) < len(WAREHOUSE):
-        empty = staging_of(TableStore(spark, f"{root}/_empty")).warehouse().tables()
-        tables = {n: tables.get(n, empty[n]) for n in WAREHOUSE}
-    return warehouse.Warehouse(**tables)
+def published_warehouse(spark: SparkSession, root: str, tables: dict[str, DataFrame] | None = None) -> warehouse.Warehouse:
+    """The published warehouse, or the given tables of it; those without any row are empty tables of the right shape."""
+    tables = stores(spark, root)[1].read_all() if tables is None else tables
+    empty = staging_of(TableStore(spark, f"{root}/_empty")).warehouse()
+    return warehouse.Warehouse(**{n: tables.get(n) if n in tables else (lambda n=n: empty.table(n)) for n in WAREHOUSE})
 
 
 def run_nightly(spark: SparkSession, source_dir: str, root: str, as_of: dt.date | str | None = None,
@@ -335,12 +336,12 @@ def run_nightly(spark: SparkSession, source_dir: str, root: str, as_of: dt.date
     increments, rejects = {}, []
     for t in ["stg_teams", "stg_players"]:
         feed, decode = staging.CANDIDATES[t]
-        cand = decode(feeds.read_feed(spark, source_dir, feed))
-        increments[t] = _latest(cand.rows, t)
+        cand = decode(feeds.read_feed(spark, source_dir, feed)).stored()
+        increments[t] = cand.rows
         known = staging_store.read("quarantine")  # a document fails the run that first meets it, not every later one
         rejects.append(cand.rejects if known is None else
                        cand.rejects.join(known.select("feed", "feed_id"), ["feed", "feed_id"], "left_anti"))
-    n_reference = _merge_into(staging_store, increments, rejects)
+    n_reference = merging.merge_into(staging_store, increments, rejects)
     ingest_run = run_catch_up_ingest(spark, source_dir, root)
     failed = n_reference > 0 or ingest_run.failed
     record_ingest(staging_store, failed)
@@ -520,6 +521,8 @@ def main(argv: list[str] | None = None) -> int:
     }
     result = runs[args.job]()
     result.frame.show(50, truncate=False)
+    if result.failures is not None:
+        result.failures.show(50, truncate=False)
     print(result.details)
     return 1 if result.failed else 0
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtside import session
-from courtside.operators import analytics, audits, quality, staging, warehouse
+from courtside.operators import analytics, audits, changes, quality, staging, warehouse
 from courtside.plans import landing, pages
 from courtside.sources import feeds
 
@@ -46,11 +46,15 @@ def _stored_wh(spark: SparkSession, source_dir: str) -> tuple[warehouse.Warehous
     and multi-part reports once per part; from the stored copies each read
     is a scan, not a new decoding of the landed documents.
     """
-    st = _staged(spark, source_dir)
-    stored = landing.Staging(**{n: (lambda n=n: session.stored(st.table(n), n)) for n in landing.Staging.NAMES})
+    stored = _stored_staging(_staged(spark, source_dir))
     return stored.warehouse().stored(session.stored), stored.stg_games
 
 
+def _stored_staging(st: landing.Staging) -> landing.Staging:
+    """The same staged tables, each written when first used."""
+    return landing.Staging(**{n: (lambda n=n: session.stored(st.table(n), n)) for n in landing.Staging.NAMES})
+
+
 # --- staging -----------------------------------------------------------------
 
 def stage_games(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,6 +151,21 @@ def team_headlines(spark: SparkSession, source: Source, team_id: int | None = No
     return found
 
 
+def record_vs_playoff_teams(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _log_wh(spark, source)
+    return analytics.record_vs_playoff_teams(wh.fact_team_game_stats, wh.dim_games)
+
+
+def adjusted_ratings(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _wh(spark, source)
+    return analytics.adjusted_ratings(wh.fact_team_game_stats, wh.dim_games)
+
+
+def team_without_player(spark: SparkSession, source: Source) -> DataFrame:
+    wh = _log_wh(spark, source)
+    return analytics.team_without_player(wh.fact_team_game_stats, wh.fact_player_game_stats, wh.dim_games)
+
+
 def team_season_summary(spark: SparkSession, source: Source) -> DataFrame:
     wh = _wh(spark, source)
     return analytics.team_season_summary(wh.fact_team_game_stats, wh.dim_games)
@@ -173,6 +192,20 @@ def player_summary(spark: SparkSession, source: Source) -> DataFrame:
     return analytics.player_summary(_wh(spark, source).fact_player_game_stats)
 
 
+def player_headlines(spark: SparkSession, source: Source, player_id: int | None = None, season_type: str | None = None,
+                     season: str | None = None) -> DataFrame:
+    wh = _log_wh(spark, source).only(season=season)
+    found = analytics.player_headlines(wh.dim_players, wh.fact_player_game_stats)
+    for column, value in (("player_id", player_id), ("season_type", season_type)):
+        found = found if value is None else found.where(F.col(column) == F.lit(value))
+    return found
+
+
+def player_team_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    st = _staged(spark, source_dir)
+    return analytics.player_team_history(st.stg_player_box, st.stg_games)
+
+
 def player_season_summary(spark: SparkSession, source: Source) -> DataFrame:
     wh = _wh(spark, source)
     return analytics.player_season_summary(wh.fact_player_game_stats, wh.dim_games)
@@ -285,6 +318,20 @@ def load_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return games.unionByName(box)
 
 
+def warehouse_changes(spark: SparkSession, source_dir: str, since: dt.datetime | None = None) -> DataFrame:
+    """Warehouse rows that the documents landed from ``since`` on added, changed or removed.
+
+    By default ``since`` is 60 days before the last game or box-score document.
+    """
+    cands = {t: c.stored() for t, c in landing.candidates(spark, source_dir).items()}
+    if since is None:
+        landed = [feeds.read_feed(spark, source_dir, f).agg(F.max("landed_at")).first()[0] for f in ("scoreboard_feed", "boxscore_feed")]
+        since = max((t for t in landed if t), default=dt.datetime(1970, 3, 2)) - dt.timedelta(days=60)
+    before = {t: staging.Candidates(c.tagged.where(F.col("src_landed_at") < F.lit(since)), c.feed) for t, c in cands.items()}
+    old, new = (_stored_staging(landing.stage_from(c)).warehouse() for c in (before, cands))
+    return changes.warehouse_changes(old, new)
+
+
 # --- warehouse checks --------------------------------------------------------
 
 def _check(name: str, spark: SparkSession, source_dir: str, as_of: dt.date | str | None) -> DataFrame:

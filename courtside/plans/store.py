@@ -1,13 +1,14 @@
 """Versioned table sets in a shared folder, published all at once.
 
 A store is a folder holding several tables (the four staged tables and
-the quarantine list, or the five warehouse tables). Every write puts the
-new table data into a fresh version folder, then commits a small manifest
-naming the current folder of every table of the store. The manifest is
-written under a temporary name and renamed into place, so readers see
-either the previous or the new set of tables, never a mix, and a job that
-dies before the rename leaves the published set untouched. Old versions
-are kept; nothing in a store is deleted.
+the quarantine list, or the five warehouse tables). Tables of games are
+kept in parts, one for each season, and a write may replace some parts and
+leave the others where they are. New data goes into a fresh version folder;
+then a small manifest is committed that names the current folder of every
+part of every table. The manifest is written under a temporary name and
+renamed into place, so readers see either the previous or the new set of
+tables, never a mix, and a job that dies before the rename leaves the
+published set untouched. Old versions are kept; nothing in a store is deleted.
 
 One writer per store at a time is assumed (jobs of a store run in
 sequence); readers may run at any time.
@@ -18,12 +19,21 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from courtside.functions import codes
 
 COMMITS = "_commits"
 
+#: Tables kept in a part for each season, which the game id tells.
+BY_SEASON = ("stg_games", "stg_player_box", "dim_games", "fact_player_game_stats", "fact_team_game_stats")
+
+#: Folder of each part of a table; a table that is not cut has one part without a name.
+Parts = dict[str, str]
+
 
 class TableStore:
     """Tables of one store under ``root``."""
@@ -39,62 +49,83 @@ class TableStore:
     def _commit_dir(self):
         return self._Path(f"{self.root}/{COMMITS}")
 
-    def manifest(self) -> dict[str, str]:
-        """Table name -> data folder of the latest committed version (empty when none)."""
+    def _latest(self) -> dict:
+        """The last commit, or an empty one."""
         folder = self._commit_dir()
-        if not self._fs.exists(folder):
-            return {}
         names = sorted(s.getPath().getName() for s in self._fs.listStatus(folder)
-                       if s.getPath().getName().endswith(".json"))
+                       if s.getPath().getName().endswith(".json")) if self._fs.exists(folder) else []
         if not names:
-            return {}
+            return {"tables": {}, "notes": {}}
         stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{names[-1]}"))
-        reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
-            self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return json.loads("\n".join(lines))["tables"]
-
-    def _commit(self, tables: dict[str, str], version: str) -> None:
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return json.loads(text)
+
+    def manifest(self) -> dict[str, Parts]:
+        """Table name -> folders of its latest committed version (empty when none)."""
+        return self._latest()["tables"]
+
+    def notes(self) -> dict:
+        """What the last writer that left notes said about the tables."""
+        return self._latest()["notes"]
+
+    def _commit(self, tables: dict[str, Parts], notes: dict, version: str) -> None:
         self._fs.mkdirs(self._commit_dir())
         tmp = self._Path(f"{self.root}/{COMMITS}/.{version}.json.tmp")
         final = self._Path(f"{self.root}/{COMMITS}/{version}.json")
         out = self._fs.create(tmp, False)
-        out.write(bytearray(json.dumps({"version": version, "tables": tables}).encode("utf-8")))
+        out.write(bytearray(json.dumps({"version": version, "tables": tables, "notes": notes}).encode("utf-8")))
         out.close()
         if not self._fs.rename(tmp, final):
             raise RuntimeError(f"could not commit version {version} of {self.root}")
 
     # --- tables -----------------------------------------------------------
+    @staticmethod
+    def part(table: str) -> Column:
+        """The part of a table that a row belongs to."""
+        return codes.season_digits(F.col("game_id")) if table in BY_SEASON else F.lit("")
+
     def exists(self) -> bool:
         return bool(self.manifest())
 
-    def read(self, name: str) -> DataFrame | None:
-        """The committed version of a table, or None when the store has none."""
-        folder = self.manifest().get(name)
-        return self.spark.read.parquet(folder) if folder else None
+    def _read(self, folders: Parts, parts: Iterable[str] | None) -> DataFrame | None:
+        paths = [f for part, f in folders.items() if parts is None or part in parts]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def read(self, name: str, parts: Iterable[str] | None = None) -> DataFrame | None:
+        """The committed version of a table, or of some of its parts; None when the store has none of them."""
+        return self._read(self.manifest().get(name, {}), parts)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        return {n: self.spark.read.parquet(f) for n, f in self.manifest().items()}
+    def read_all(self, parts: Iterable[str] | None = None) -> dict[str, DataFrame]:
+        found = {n: self._read(f, parts) for n, f in self.manifest().items()}
+        return {n: df for n, df in found.items() if df is not None}
 
-    def publish(self, frames: dict[str, DataFrame],
-                review: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, str]:
+    def _write(self, name: str, df: DataFrame, version: str) -> Parts:
+        folder = f"{self.root}/{name}/v={version}"
+        if name not in BY_SEASON:
+            df.write.mode("errorifexists").parquet(folder)
+            return {"": folder}
+        # Rebalanced, so that a season is a few files of a good size however many tasks there were.
+        df.withColumn("part", self.part(name)).hint("rebalance", "part").write.mode("errorifexists").partitionBy("part").parquet(folder)
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._Path(folder))]
+        return {n.removeprefix("part="): f"{folder}/{n}" for n in sorted(names) if n.startswith("part=")}
+
+    def publish(self, frames: dict[str, DataFrame], review: Callable[[dict[str, DataFrame]], None] | None = None,
+                replace: bool = True, notes: dict | None = None) -> dict[str, Parts]:
         """Write ``frames`` as new versions and commit them with the other tables unchanged.
 
-        ``review`` sees the written tables before readers do; if it raises, nothing is published.
+        With ``replace=False`` only the parts that a frame has rows of are
+        replaced. ``review`` sees the new tables before readers do; if it
+        raises, nothing is published. ``notes`` stay until others replace them.
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
         version = f"{stamp}-{uuid.uuid4().hex[:8]}"
-        tables = dict(self.manifest())
+        latest = self._latest()
+        tables = dict(latest["tables"])
         for name, df in frames.items():
-            folder = f"{self.root}/{name}/v={version}"
-            df.write.mode("errorifexists").parquet(folder)
-            tables[name] = folder
+            written = self._write(name, df, version)
+            tables[name] = written if replace else tables.get(name, {}) | written
         if review:
-            review({name: self.spark.read.parquet(tables[name]) for name in frames})
-        self._commit(tables, version)
+            review({name: df for name in tables if (df := self._read(tables[name], None)) is not None})
+        self._commit(tables, latest["notes"] if notes is None else notes, version)
         return tables

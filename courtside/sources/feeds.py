@@ -138,14 +138,18 @@ def explode_rows(docs: DataFrame) -> DataFrame:
 # --- box-score documents -----------------------------------------------------
 
 def parse_box(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Decodes each payload once: ``keep`` columns plus ``box`` and ``valid_json``."""
+    """Decodes each payload once: ``keep`` columns plus ``box`` and ``valid_json``.
+
+    The decoder also reports JSON of another shape as corrupt, so what it
+    reports is looked at again.
+    """
     decoding_settings(docs)
     parsed = F.from_json("payload", schemas.BOX_PAYLOAD,
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
     keep = keep if keep is not None else [c for c in docs.columns if c != "payload"]
     once = computed_once(docs, keep, {"_parsed": parsed})
-    valid = (F.col("_parsed._corrupt_record").isNull()
-             & F.col("_parsed.boxScoreTraditional").isNotNull())
+    corrupt = F.col("_parsed._corrupt_record")
+    valid = F.when(corrupt.isNull(), F.col("_parsed").isNotNull()).otherwise(F.try_parse_json(corrupt).isNotNull())
     return once.select(*keep, valid.alias("valid_json"), F.col("_parsed.boxScoreTraditional").alias("box"))
 
 

@@ -2,7 +2,7 @@
 
 Each feed's landing location is read with the file stream source, oldest
 files first; every micro-batch (one or more newly landed files) is
-decoded, reduced to its latest row per key and merged into the staged
+decoded once, reduced to its latest row per key and merged into the staged
 table of a :class:`~courtside.plans.store.TableStore`. Progress lives in
 a checkpoint folder per feed under the store, so a stopped or failed run
 resumes with the files it had not finished, however many runs were
@@ -21,10 +21,9 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from courtside import session
 from courtside.operators import staging
+from courtside.plans import merging
 from courtside.plans.store import TableStore
 from courtside.sources import feeds
 
@@ -49,17 +48,8 @@ def merge_documents(store: TableStore, table: str, docs: DataFrame) -> int:
 
     Returns the number of documents rejected in the batch.
     """
-    cand = staging.CANDIDATES[table][1](docs)
-    incoming = staging.keep_latest(cand.rows, staging.schemas.STAGING_KEYS[table]) \
-                      .withColumn("ingested_at", F.current_timestamp())
-    merged = staging.merge_staged(store.read(table), incoming, table)
-    rejects = session.stored(cand.rejects.select(*staging.REJECT_COLUMNS), "rejects")
-    n_rejected = rejects.count()
-    frames = {table: merged}
-    if n_rejected:
-        frames["quarantine"] = staging.merge_rejects(store.read("quarantine"), rejects)
-    store.publish(frames)
-    return n_rejected
+    cand = staging.CANDIDATES[table][1](docs).stored()
+    return merging.merge_into(store, {table: cand.rows}, [cand.rejects])
 
 
 def catch_up(spark: SparkSession, landing: dict[str, str], store: TableStore,
