@@ -50,7 +50,7 @@ def _postings(terms: list[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator
                 words, codes, text = coded_words(replaced(part.column("text"), TERMS))
                 number = pc.fill_null(pc.index_in(words, value_set=known), -1).to_numpy(zero_copy_only=False)[codes]
                 held = number >= 0
-                pairs, counts = np.unique(text[held] * len(terms) + number[held], return_counts=True)
+                pairs, counts = np.unique(text[held].astype(np.int64) * len(terms) + number[held], return_counts=True)
                 rows, numbers = np.divmod(pairs, max(len(terms), 1))
                 ends = pa.array(np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32))
                 yield pa.RecordBatch.from_arrays(

@@ -23,7 +23,7 @@ APART = r"([a-z0-9])([.,;:!?])(\s|$)", r"\1 \2\3"
 #: Bytes of words that a tokenizer keeps, some 13 each.
 KNOWN_BYTES = 1 << 23
 #: Bytes of text that :func:`slices` takes together, unless one text is longer; and those to encode together.
-SLICE, ENCODED = 1 << 24, 1 << 21
+SLICE, ENCODED = 1 << 24, 1 << 22
 
 
 class KnownWords:
@@ -86,7 +86,7 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     lists = pc.ascii_split_whitespace(texts)
     words = lists.flatten().dictionary_encode()
     codes = words.indices.to_numpy(zero_copy_only=False)
-    text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
+    text = np.repeat(np.arange(len(lists), dtype=np.int32), pc.list_value_length(lists).to_numpy(zero_copy_only=False))
     empty = pc.index(words.dictionary, "").as_py()  # beside white space at either end
     if empty >= 0:
         there = codes != empty
@@ -108,7 +108,7 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known, self.ids, self.lengths = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        self.known, self.ids, self.lengths = pa.array([], pa.string()), np.zeros(0, "<u4"), np.zeros(0, np.int32)
 
     def encode_plain(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for some in batched(texts, CALL) for e in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)]
@@ -121,18 +121,18 @@ class WordTokenizer:
         listed = words.to_pylist()
         if len(self.between) != 1 or pc.any(pc.match_substring(words, "\0")).as_py():
             found = self.encode_plain(listed)
-            return np.concatenate([np.zeros(0, "<u4"), *found]), np.array([len(f) for f in found], np.int64)
+            return np.concatenate([np.zeros(0, "<u4"), *found]), np.array([len(f) for f in found], np.int32)
         lines = [" \0 ".join([*listed[a:a + TOGETHER], ""]) for a in range(0, len(listed), TOGETHER)]
         ids = np.concatenate([np.zeros(0, "<u4"), *self.encode_plain(lines)])
         ends = np.flatnonzero(ids == self.between)
-        return ids[ids != self.between], np.diff(ends, prepend=-1) - 1
+        return ids[ids != self.between], (np.diff(ends, prepend=-1) - 1).astype(np.int32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of all texts in a row, and how many each text has."""
         words, codes, text = coded_words(pc.replace_substring_regex(replaced(texts, LOWER), *APART))
         if self.known.nbytes > KNOWN_BYTES:
             self.forget()
-        numbers = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy(zero_copy_only=False).astype(np.int64)
+        numbers = pc.fill_null(pc.index_in(words, value_set=self.known), -1).to_numpy(zero_copy_only=False).copy()
         new = numbers < 0
         numbers[new] = len(self.known) + np.arange(new.sum())
         added = words.filter(pa.array(new))
@@ -140,10 +140,10 @@ class WordTokenizer:
             setattr(self, name, np.concatenate((getattr(self, name), more)))
         self.known = pa.concat_arrays([self.known, added])
 
-        numbers = numbers[codes]
-        sizes = self.lengths[numbers]
+        sizes = self.lengths[numbers][codes]
         # Ids of the words in turn: a run of places for each.
-        ends = np.cumsum(sizes)
-        places = np.arange(ends[-1] if len(ends) else 0)
-        places += np.repeat((np.cumsum(self.lengths) - self.lengths)[numbers] - ends + sizes, sizes)
+        ends = np.cumsum(sizes, dtype=np.int32)
+        places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+        starts = (np.cumsum(self.lengths, dtype=np.int32) - self.lengths)[numbers]
+        places += np.repeat(starts[codes] - ends + sizes, sizes)
         return self.ids[places], np.bincount(text, sizes, len(texts)).astype(np.int64)
