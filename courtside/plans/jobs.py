@@ -106,12 +106,9 @@ def staging_of(store: TableStore, seasons: Iterable[str] | None = None) -> Stagi
 def run_stage_all(spark: SparkSession, source_dir: str, root: str) -> JobResult:
     """Stage all four feeds of ``source_dir`` into the staging store."""
     staging_store, _ = stores(spark, root)
-    increments, rejects = {}, []
-    for t, (feed, decode) in staging.CANDIDATES.items():
-        cand = decode(feeds.read_feed(spark, source_dir, feed)).stored()
-        increments[t] = cand.rows
-        rejects.append(cand.rejects)
-    n = merging.merge_into(staging_store, increments, rejects)
+    cands = {t: decode(feeds.read_feed(spark, source_dir, feed)).stored() for t, (feed, decode) in staging.CANDIDATES.items()}
+    dates = merging.document_dates(feeds.read_feed(spark, source_dir, "scoreboard_feed"), cands["stg_games"])
+    n = merging.merge_into(staging_store, {t: c.rows for t, c in cands.items()}, [c.rejects for c in cands.values()], dates)
     return JobResult(_count_rows(staging_store, STAGED), failed=n > 0, details={"rejected": n})
 
 
@@ -121,7 +118,8 @@ def run_stage(spark: SparkSession, source_dir: str, root: str, table: str) -> Jo
     feed, decode = staging.CANDIDATES[table]
     docs = feeds.read_feed(spark, source_dir, feed)
     cand = decode(docs).stored()
-    details = {"rejected": merging.merge_into(staging_store, {table: cand.rows}, [cand.rejects])}
+    dates = merging.document_dates(docs, cand) if table == "stg_games" else None
+    details = {"rejected": merging.merge_into(staging_store, {table: cand.rows}, [cand.rejects], dates)}
     if table == "stg_games":
         loaded = staging.skipped_rows(docs).join(cand.rejects, "feed_id", "left_anti")
         details["skipped_rows"] = loaded.agg(F.sum("skipped_rows")).first()[0] or 0
@@ -152,20 +150,23 @@ def ingest_failed(store: TableStore) -> bool:
 
 def _rejects_of(rejects: DataFrame, docs: DataFrame, asked: Callable[[Column], Column]) -> DataFrame:
     """The rejected documents whose request asks for a date in the chosen slice."""
-    date = F.regexp_extract("request", r"\d{4}-\d{2}-\d{2}", 0).try_cast("date")
-    return rejects.join(docs.where(asked(date)).select("feed_id"), "feed_id", "left_semi")
+    return rejects.join(docs.where(asked(merging.asked_date())).select("feed_id"), "feed_id", "left_semi")
 
 
 def run_reload_date(spark: SparkSession, source_dir: str, root: str,
                     day: dt.date | str | None = None, as_of: dt.date | str | None = None) -> JobResult:
-    """Re-stage one date's game rows and every box document of that date's games."""
+    """Re-stage one date's game rows and every box document of that date's games.
+
+    Of documents that were staged before, only those with games of the date are decoded.
+    """
     d = _as_date(day) if day is not None else _as_date(as_of) - dt.timedelta(days=1)
     staging_store, _ = stores(spark, root)
-    docs = feeds.read_feed(spark, source_dir, "scoreboard_feed")
+    docs = merging.documents_of(staging_store, feeds.read_feed(spark, source_dir, "scoreboard_feed"), d)
     games_cand = staging.game_candidates(docs).stored()
     rows = games_cand.rows.filter(F.col("game_date") == F.lit(d))
     n1 = merging.merge_into(staging_store, {"stg_games": rows},
                      [_rejects_of(games_cand.rejects, docs, lambda date: date == F.lit(d))])
+    decoded = games_cand.tagged.select("src_feed_id").distinct().count()
     games = staging_of(staging_store).stg_games.filter(F.col("game_date") == F.lit(d)).select("game_id").distinct()
     box_docs = feeds.read_feed(spark, source_dir, "boxscore_feed")
     box_docs = box_docs.join(games.select(F.col("game_id").alias("_g")),
@@ -174,7 +175,7 @@ def run_reload_date(spark: SparkSession, source_dir: str, root: str,
     n2 = merging.merge_into(staging_store, {"stg_player_box": box_cand.rows},
                      [box_cand.rejects])
     result = staging_of(staging_store).public("stg_player_box").join(games, "game_id", "left_semi").select(*schemas.STG_PLAYER_BOX)
-    return JobResult(result, failed=(n1 + n2) > 0, details={"date": d.isoformat()})
+    return JobResult(result, failed=(n1 + n2) > 0, details={"date": d.isoformat(), "decoded_documents": decoded})
 
 
 def run_backfill_season(spark: SparkSession, source_dir: str, root: str, season: str | None = None,

@@ -8,15 +8,19 @@ writes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courtside import schemas, session
 from courtside.operators import staging
 from courtside.plans.store import TableStore
 
+#: Documents that are looked up by a list of their ids.
+FEW = 1000
+
 
 def latest(rows: DataFrame, table: str) -> DataFrame:
     """The last version of each key, stamped with the time of loading."""
@@ -46,10 +50,36 @@ def changed_parts(store: TableStore, table: str, incoming: DataFrame) -> DataFra
     return staging.merge_staged(store.read(table, parts), incoming.where(TableStore.part(table).isin(parts)), table)
 
 
-def merge_into(store: TableStore, increments: dict[str, DataFrame], rejects: list[DataFrame]) -> int:
+def asked_date(request: str = "request") -> Column:
+    """The date that a game-finder document was fetched for."""
+    return F.regexp_extract(request, r"\d{4}-\d{2}-\d{2}", 0).try_cast("date")
+
+
+def document_dates(docs: DataFrame, games: staging.Candidates) -> DataFrame:
+    """Which dates each game-finder document has rows of or was asked for: ``feed_id``, ``game_date``."""
+    listed = games.rows.select(F.col("src_feed_id").alias("feed_id"), "game_date")
+    return docs.select("feed_id", asked_date().alias("game_date")).unionByName(listed).distinct()
+
+
+def documents_of(store: TableStore, docs: DataFrame, day: dt.date) -> DataFrame:
+    """The documents that may hold games of a day: those that staging knows to, and those it has not seen.
+
+    Where they are few, their ids become a filter that the Parquet scan uses.
+    """
+    known = store.read("document_dates")
+    if known is None:
+        return docs
+    unseen = docs.select("feed_id").join(known, "feed_id", "left_anti")
+    wanted = session.stored(known.where(F.col("game_date") == F.lit(day)).select("feed_id").unionByName(unseen).distinct(), "documents")
+    ids = [r["feed_id"] for r in wanted.limit(FEW + 1).collect()]
+    return docs.where(F.col("feed_id").isin(ids)) if len(ids) <= FEW else docs.join(wanted, "feed_id", "left_semi")
+
+
+def merge_into(store: TableStore, increments: dict[str, DataFrame], rejects: list[DataFrame], dates: DataFrame | None = None) -> int:
     """Merge candidate rows and rejected documents into the staging store in one commit.
 
-    Returns the number of rejected documents in the increment, known ones included.
+    ``dates`` are those of :func:`document_dates`, kept to find a day's
+    documents again. Returns the number of rejected documents in the increment, known ones included.
     """
     incoming = {t: session.stored(latest(rows, t), "incoming") for t, rows in increments.items()}
     found = {t: changed_parts(store, t, rows) for t, rows in incoming.items()}
@@ -59,6 +89,13 @@ def merge_into(store: TableStore, increments: dict[str, DataFrame], rejects: lis
     new = rejected if known is None else rejected.join(known, ["feed", "feed_id"], "left_anti")
     if not new.isEmpty():
         frames["quarantine"] = staging.merge_rejects(known, rejected)
+    if dates is not None:
+        seen = store.read("document_dates")
+        unseen = session.stored(dates if seen is None else dates.join(
+            seen.withColumnsRenamed({c: f"_{c}" for c in seen.columns}),
+            (F.col("feed_id") == F.col("_feed_id")) & F.col("game_date").eqNullSafe(F.col("_game_date")), "left_anti"), "dates")
+        if not unseen.isEmpty():
+            frames["document_dates"] = unseen if seen is None else seen.unionByName(unseen)
     if frames:
         store.publish(frames, replace=False)
     return rejected.count()

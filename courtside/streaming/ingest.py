@@ -49,7 +49,8 @@ def merge_documents(store: TableStore, table: str, docs: DataFrame) -> int:
     Returns the number of documents rejected in the batch.
     """
     cand = staging.CANDIDATES[table][1](docs).stored()
-    return merging.merge_into(store, {table: cand.rows}, [cand.rejects])
+    dates = merging.document_dates(docs, cand) if table == "stg_games" else None
+    return merging.merge_into(store, {table: cand.rows}, [cand.rejects], dates)
 
 
 def catch_up(spark: SparkSession, landing: dict[str, str], store: TableStore,

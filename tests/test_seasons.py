@@ -62,6 +62,18 @@ def test_a_new_version_rewrites_its_season_only(spark, source, tmp_path):
     assert jobs.run_refresh_warehouse(spark, root).details["written"] == []
 
 
+def test_a_reload_decodes_only_its_date_and_unseen_documents(spark, source, tmp_path):
+    root = str(tmp_path / "root")
+    assert jobs.run_reload_date(spark, source, root, day="2025-11-01").details["decoded_documents"] == 2  # nothing was staged before
+    jobs.run_stage_all(spark, source, root)
+    again = jobs.run_reload_date(spark, source, root, day="2025-11-01")
+    assert again.details["decoded_documents"] == 1 and again.frame.count() == 2
+    land(spark, source, "scoreboard_feed", [scoreboard_doc(9, game("0022500001", "2025-11-01", points=111)), scoreboard_doc(8, game("0022400001", "2024-11-01"))])
+    jobs.run_reload_date(spark, source, root, day="2025-11-01")
+    points = {(r["game_id"], r["pts"]) for r in jobs.stores(spark, root)[0].read("stg_games").where("team_id = 1").collect()}
+    assert points == {("0022500001", 111), ("0022400001", 100)}
+
+
 def test_backfill_names_the_games_that_failed(spark, source, tmp_path):
     land(spark, source, "scoreboard_feed", [scoreboard_doc(3, game("0022500002", "2025-11-02"))])
     land(spark, source, "boxscore_feed", [box_doc(7, "0022500002", "{cut off")])
