@@ -289,7 +289,7 @@ def test_stage_and_build_jobs_keep_their_tables(spark, league, tmp_path):
 def test_refresh_keeps_lines_that_a_rebuild_drops(spark, league, tmp_path):
     root = str(tmp_path)
     jobs.run_stage_all(spark, league, root)
-    assert jobs.run_refresh_warehouse(spark, root).details == {"constraint_violations": {}}
+    assert jobs.run_refresh_warehouse(spark, root).details == {"constraint_violations": {}, "written": sorted(jobs.WAREHOUSE)}
     rested = player(21, "Di", "Ra", minutes=None)  # a later document says that this player rested
     correction = box_doc(9, G1, box_payload(G1, 1, 2, [], [rested]), dt.datetime(2025, 12, 1))
     ingest.merge_documents(jobs.stores(spark, root)[0], "stg_player_box", frame(spark, "boxscore_feed", [correction]))
@@ -299,7 +299,7 @@ def test_refresh_keeps_lines_that_a_rebuild_drops(spark, league, tmp_path):
 
     jobs.run_refresh_warehouse(spark, root)
     assert (G1, 21) in played()
-    assert jobs.run_rebuild_warehouse(spark, root).details == {"constraint_violations": {}}
+    assert jobs.run_rebuild_warehouse(spark, root).details == {"constraint_violations": {}, "written": sorted(jobs.WAREHOUSE)}
     assert (G1, 21) not in played() and (G2, 21) in played()
 
 
