@@ -202,21 +202,23 @@ def team_home_away(fact_team: DataFrame) -> DataFrame:
                              "ppg", "off_rating", "def_rating", "net_rating"))
 
 
-TEAM_LOG = ["team_id", "season_type", "game_id", "game_date", "opponent", "is_home", "won",
-            "pts", "opp_pts", "off_rating", "def_rating", "net_rating", "pace", "true_shooting_pct",
-            "game_no", "roll_net", "roll_off", "roll_def", "roll_pace", "win_pct"]
+#: A team's game before it is logged, and what the log adds.
+TEAM_GAME = ["team_id", "season_type", "game_id", "game_date", "opponent", "is_home", "won",
+             "pts", "opp_pts", "off_rating", "def_rating", "net_rating", "pace", "true_shooting_pct"]
+TEAM_WINDOWS = {"keys": ["team_id", "season_type"], "running_wins": "won", "length": ROLLING_GAMES,
+                "rolling": {"roll_net": "net_rating", "roll_off": "off_rating", "roll_def": "def_rating", "roll_pace": "pace"}}
+TEAM_LOG = [*TEAM_GAME, "game_no", *TEAM_WINDOWS["rolling"], "win_pct"]
+
+
+def team_games(fact_team: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """Every team's games with the opponent's abbreviation."""
+    opp = dim_teams.select(F.col("team_id").alias("opponent_id"), F.col("abbreviation").alias("opponent"))
+    return fact_team.join(opp, "opponent_id", "left").select(*TEAM_GAME)
 
 
 def team_game_log(fact_team: DataFrame, dim_teams: DataFrame) -> DataFrame:
     """Game-by-game log per team and season type with 10-game rolling ratings and pace."""
-    opp = dim_teams.select(F.col("team_id").alias("opponent_id"), F.col("abbreviation").alias("opponent"))
-    rows = fact_team.join(opp, "opponent_id", "left")
-    logged = game_log_windows(
-        rows, ["team_id", "season_type"],
-        rolling={"roll_net": "net_rating", "roll_off": "off_rating",
-                 "roll_def": "def_rating", "roll_pace": "pace"},
-        running_wins="won", length=ROLLING_GAMES)
-    return logged.select(*TEAM_LOG)
+    return game_log_windows(team_games(fact_team, dim_teams), **TEAM_WINDOWS).select(*TEAM_LOG)
 
 
 def team_trend_series(team_log: DataFrame) -> DataFrame:
@@ -330,25 +332,27 @@ def player_team_history(stg_player_box: DataFrame, stg_games: DataFrame) -> Data
     return stints.withColumn("is_current", F.col("stint") == F.max("stint").over(Window.partitionBy("player_id")))
 
 
-PLAYER_LOG = ["player_id", "season_type", "game_id", "game_date", "opponent", "is_home", "min",
-              "pts", "reb", "ast", "stl", "blk", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta",
-              "turnovers", "plus_minus", "true_shooting_pct", "efg_pct", "game_no",
-              "roll_pts", "roll_min", "roll_reb", "roll_ast", "roll_ts"]
+#: A player's game before it is logged, and what the log adds.
+PLAYER_GAME = ["player_id", "season_type", "game_id", "game_date", "opponent", "is_home", "min",
+               "pts", "reb", "ast", "stl", "blk", "fgm", "fga", "fg3m", "fg3a", "ftm", "fta",
+               "turnovers", "plus_minus", "true_shooting_pct", "efg_pct"]
+PLAYER_WINDOWS = {"keys": ["player_id", "season_type"], "running_wins": None, "length": ROLLING_GAMES,
+                  "rolling": {"roll_pts": "pts", "roll_min": "min", "roll_reb": "reb", "roll_ast": "ast", "roll_ts": "true_shooting_pct"}}
+PLAYER_LOG = [*PLAYER_GAME, "game_no", *PLAYER_WINDOWS["rolling"]]
 
 
-def player_game_log(fact_player: DataFrame, dim_games: DataFrame, dim_teams: DataFrame) -> DataFrame:
-    """Game-by-game log per player and season type with 10-game rolling means."""
+def player_games(fact_player: DataFrame, dim_games: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """Every player's games with the opponent's abbreviation."""
     games = dim_games.select("game_id", "home_team_id", "away_team_id")
     opp_id = F.when(F.col("is_home"), F.col("away_team_id")).otherwise(F.col("home_team_id"))
     rows = fact_player.join(games, "game_id", "inner").withColumn("_opp_id", opp_id)
     opp = dim_teams.select(F.col("team_id").alias("_opp_id"), F.col("abbreviation").alias("opponent"))
-    rows = rows.join(opp, "_opp_id", "left")
-    logged = game_log_windows(
-        rows, ["player_id", "season_type"],
-        rolling={"roll_pts": "pts", "roll_min": "min", "roll_reb": "reb",
-                 "roll_ast": "ast", "roll_ts": "true_shooting_pct"},
-        running_wins=None, length=ROLLING_GAMES)
-    return logged.select(*PLAYER_LOG)
+    return rows.join(opp, "_opp_id", "left").select(*PLAYER_GAME)
+
+
+def player_game_log(fact_player: DataFrame, dim_games: DataFrame, dim_teams: DataFrame) -> DataFrame:
+    """Game-by-game log per player and season type with 10-game rolling means."""
+    return game_log_windows(player_games(fact_player, dim_games, dim_teams), **PLAYER_WINDOWS).select(*PLAYER_LOG)
 
 
 def player_trend_series(player_log: DataFrame) -> DataFrame:

@@ -32,7 +32,7 @@ from courtside import schemas, session
 from courtside.functions import codes
 from courtside.functions.text import clean_text
 from courtside.operators import analytics, quality, staging, warehouse
-from courtside.plans import merging
+from courtside.plans import game_logs, merging
 from courtside.plans.landing import Staging
 from courtside.plans.store import BY_SEASON, TableStore
 from courtside.sources import feeds
@@ -367,23 +367,41 @@ def run_check_warehouse(spark: SparkSession, root: str, as_of: dt.date | str | N
 
 
 def run_publish_dashboard(spark: SparkSession, root: str) -> JobResult:
-    """Write every table that the dashboard shows from one version of the published warehouse, all at once."""
-    wh = published_warehouse(spark, root)
-    teams, players = wh.fact_team_game_stats, wh.fact_player_game_stats
-    reports = {
-        "list_teams": analytics.list_teams(wh.dim_teams),
-        "list_seasons": analytics.list_seasons(wh.dim_games),
-        "qualified_players": analytics.qualified_players(players, wh.dim_players, wh.dim_teams),
-        "team_summary": analytics.team_summary(teams),
-        "team_game_log": analytics.team_game_log(teams, wh.dim_teams),
-        "team_home_away": analytics.team_home_away(teams),
-        "player_summary": analytics.player_summary(players),
-        "player_game_log": analytics.player_game_log(players, wh.dim_games, wh.dim_teams),
-        "player_home_away": analytics.player_home_away(players),
-    }
-    store = TableStore(spark, f"{root}/dashboard")
-    store.publish(reports)
-    return JobResult(_count_rows(store, list(reports)).withColumnRenamed("table_name", "report"))
+    """Write every table that the dashboard shows from one version of the published warehouse, all at once.
+
+    Stored game logs are extended from the first date with a changed game on;
+    on an unchanged warehouse nothing is written. The job's details name the
+    tables written and that date for each log, None for one logged afresh.
+    """
+    wh_store, store = stores(spark, root)[1], TableStore(spark, f"{root}/dashboard")
+    now, before = wh_store.manifest(), store.notes().get("warehouse", {})
+    names = list(store.manifest())
+    since: dict[str, dt.date | None] = {}
+    if not names or now != before:
+        wh = published_warehouse(spark, root, wh_store.read_all(manifest=now))
+        teams, players = wh.fact_team_game_stats, wh.fact_player_game_stats
+        reports = {
+            "list_teams": analytics.list_teams(wh.dim_teams),
+            "list_seasons": analytics.list_seasons(wh.dim_games),
+            "qualified_players": analytics.qualified_players(players, wh.dim_players, wh.dim_teams),
+            "team_summary": analytics.team_summary(teams),
+            "team_home_away": analytics.team_home_away(teams),
+            "player_summary": analytics.player_summary(players),
+            "player_home_away": analytics.player_home_away(players),
+        }
+        changed = game_logs.changed_parts(store, wh.dim_teams, before, now)
+        part = wh if changed is None else published_warehouse(spark, root, wh_store.read_all(changed | {""}, now))
+        cleared = {}
+        for log in game_logs.LOGS:
+            update = game_logs.update(store, log, wh, part, changed)
+            if update:
+                reports[log.name], cleared[log.name], since[log.name] = update.rows, update.parts, update.since
+        store.publish(reports, replace=False, notes={"warehouse": now}, cleared=cleared)
+        names = [*reports, *(n for n in names if n not in reports)]
+        written = sorted(reports)
+    else:
+        written = []
+    return JobResult(_count_rows(store, names).withColumnRenamed("table_name", "report"), details={"written": written, "logged_since": since})
 
 
 # --- (spark, source folder) entry points ---------------------------------------

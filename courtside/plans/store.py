@@ -29,7 +29,8 @@ from courtside.functions import codes
 COMMITS = "_commits"
 
 #: Tables kept in a part for each season, which the game id tells.
-BY_SEASON = ("stg_games", "stg_player_box", "dim_games", "fact_player_game_stats", "fact_team_game_stats")
+BY_SEASON = ("stg_games", "stg_player_box", "dim_games", "fact_player_game_stats", "fact_team_game_stats",
+             "team_game_log", "player_game_log")
 
 #: Folder of each part of a table; a table that is not cut has one part without a name.
 Parts = dict[str, str]
@@ -96,8 +97,9 @@ class TableStore:
         """The committed version of a table, or of some of its parts; None when the store has none of them."""
         return self._read(self.manifest().get(name, {}), parts)
 
-    def read_all(self, parts: Iterable[str] | None = None) -> dict[str, DataFrame]:
-        found = {n: self._read(f, parts) for n, f in self.manifest().items()}
+    def read_all(self, parts: Iterable[str] | None = None, manifest: dict[str, Parts] | None = None) -> dict[str, DataFrame]:
+        """All tables, or some of their parts, as the given manifest or the latest has them."""
+        found = {n: self._read(f, parts) for n, f in (self.manifest() if manifest is None else manifest).items()}
         return {n: df for n, df in found.items() if df is not None}
 
     def _write(self, name: str, df: DataFrame, version: str) -> Parts:
@@ -111,11 +113,11 @@ class TableStore:
         return {n.removeprefix("part="): f"{folder}/{n}" for n in sorted(names) if n.startswith("part=")}
 
     def publish(self, frames: dict[str, DataFrame], review: Callable[[dict[str, DataFrame]], None] | None = None,
-                replace: bool = True, notes: dict | None = None) -> dict[str, Parts]:
+                replace: bool = True, notes: dict | None = None, cleared: dict[str, set[str]] | None = None) -> dict[str, Parts]:
         """Write ``frames`` as new versions and commit them with the other tables unchanged.
 
         With ``replace=False`` only the parts that a frame has rows of are
-        replaced. ``review`` sees the new tables before readers do; if it
+        replaced, and those that ``cleared`` names for its table. ``review`` sees the new tables before readers do; if it
         raises, nothing is published. ``notes`` stay until others replace them.
         """
         stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -124,7 +126,8 @@ class TableStore:
         tables = dict(latest["tables"])
         for name, df in frames.items():
             written = self._write(name, df, version)
-            tables[name] = written if replace else tables.get(name, {}) | written
+            gone = (cleared or {}).get(name, set())
+            tables[name] = written if replace else {p: f for p, f in tables.get(name, {}).items() if p not in gone} | written
         if review:
             review({name: df for name in tables if (df := self._read(tables[name], None)) is not None})
         self._commit(tables, latest["notes"] if notes is None else notes, version)
