@@ -310,6 +310,8 @@ def test_dashboard_tables_come_from_the_published_warehouse(spark, league, tmp_p
                       "player_summary": 3, "player_game_log": 5, "player_home_away": 5}
     shown = jobs.TableStore(spark, f"{root}/dashboard").read("team_summary")
     assert close(shown.collect()) == close(EXPECTED["team_summary"])
+    again = jobs.run_publish_dashboard(spark, root)  # the warehouse is the same, so nothing is written
+    assert again.details["written"] == [] and {r["report"]: r["rows"] for r in again.frame.collect()} == counts
     one = jobs.published_warehouse(spark, root).only(team_id=2, season_type="regular", season="2025-26")
     assert {r["team_id"] for r in one.fact_team_game_stats.collect()} == {2} and one.fact_player_game_stats.count() == 3
     assert jobs.published_warehouse(spark, root).only(season="1999-00").fact_team_game_stats.count() == 0

@@ -2,6 +2,7 @@ import datetime as dt
 import random
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from courtside.operators import sequence
 
@@ -42,3 +43,14 @@ def test_chunked_windows_equal_one_window_per_entity(spark, monkeypatch):
         assert r["game_no"] == n
         assert (r["roll"] is None and roll is None) or abs(r["roll"] - roll) < 1e-9
         assert abs(r["win_pct"] - win) < 1e-9
+
+
+def test_a_log_without_wins_is_extended_after_its_last_games(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=3 * i) for i in range(30)]
+    rows = [(who, day, f"{i:03}", None if i % 7 == who else i * i % 23) for who in (1, 2, 3) for i, day in enumerate(days) if who < 3 or i > 20]
+    games = spark.createDataFrame(rows, "who long, game_date date, game_id string, pts int")
+    windows = {"keys": ["who"], "rolling": {"mean": "pts"}, "running_wins": None, "length": 4}
+    whole, since = sequence.game_log_windows(games, **windows), days[20]
+    later = sequence.extended_log(games, since, sequence.carried_games(whole, since, **windows), **windows)
+    expected = whole.where(F.col("game_date") >= F.lit(since)).select(*later.columns)
+    assert sorted(map(str, later.collect())) == sorted(map(str, expected.collect())) and later.count() == 29
