@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from courtside import schemas, session
 from courtside.functions import codes
 from courtside.functions.text import clean_text
-from courtside.operators import analytics, quality, staging, warehouse
+from courtside.operators import analytics, changes, quality, staging, warehouse
 from courtside.plans import game_logs, merging
 from courtside.plans.landing import Staging
 from courtside.plans.store import BY_SEASON, TableStore
@@ -366,6 +366,44 @@ def run_check_warehouse(spark: SparkSession, root: str, as_of: dt.date | str | N
                      details={"checks": sum(counts.values()), "failed": counts.get("FAIL", 0), "warned": counts.get("WARN", 0)})
 
 
+def run_published_changes(spark: SparkSession, root: str, back: int = 1) -> JobResult:
+    """Rows that the last ``back`` publications of the warehouse added, changed or removed.
+
+    Only seasons with a new folder are read. Where there were no more
+    publications than that, every row is new.
+    """
+    if back < 1:
+        raise ValueError("look back at least one publication")
+    wh_store = stores(spark, root)[1]
+    states = wh_store.history(back + 1)
+    before, now = states[0] if len(states) > back else {}, states[-1] if states else {}
+
+    def differing(state: dict, other: dict) -> warehouse.Warehouse:
+        folders = {t: {p: f for p, f in parts.items() if other.get(t, {}).get(p) != f} for t, parts in state.items()}
+        return published_warehouse(spark, root, wh_store.read_all(manifest=folders))
+
+    return JobResult(changes.warehouse_changes(differing(before, now), differing(now, before)), details={"publications": min(back, len(states))})
+
+
+def run_list_expired_versions(spark: SparkSession, root: str, keep: int = 3) -> JobResult:
+    """Every stored table with the folders that its newest ``keep`` versions do not need.
+
+    Nothing is deleted: whoever looks after the storage can remove these
+    folders once no reader that started before the newest versions is left.
+    """
+    found = []
+    for name in ("staging", "warehouse", "dashboard"):
+        store = TableStore(spark, f"{root}/{name}")
+        kept = [(name, table, *expired) for table, expired in sorted(store.expired(keep).items())]
+        if kept:
+            listed = spark.createDataFrame(kept, "store string, table_name string, versions int, expired_folders array<string>, expired_bytes long")
+            found.append(listed.join(_count_rows(store, [k[1] for k in kept]), "table_name"))
+    columns = ["store", "table_name", "rows", "versions", "expired_folders", "expired_bytes"]
+    if not found:
+        return JobResult(spark.createDataFrame([], "store string, table_name string, rows long, versions int, expired_folders array<string>, expired_bytes long"))
+    return JobResult(reduce(DataFrame.unionByName, found).select(*columns))
+
+
 def run_publish_dashboard(spark: SparkSession, root: str) -> JobResult:
     """Write every table that the dashboard shows from one version of the published warehouse, all at once.
 
@@ -510,17 +548,34 @@ def check_warehouse(spark: SparkSession, source_dir: str, root: str | None = Non
     return run_check_warehouse(spark, r, as_of, strict).frame
 
 
+def published_changes(spark: SparkSession, source_dir: str, root: str | None = None, back: int = 1) -> DataFrame:
+    """What the root's last publications changed; where none is published yet, ``source_dir`` is staged and published first."""
+    r = _root(spark, root, "changes")
+    _publish_first(spark, source_dir, r)
+    return run_published_changes(spark, r, back).frame
+
+
+def list_expired_versions(spark: SparkSession, source_dir: str, root: str | None = None, keep: int = 3) -> DataFrame:
+    """Old versions in the root's stores; where no warehouse is published yet, ``source_dir`` is staged and published first."""
+    r = _root(spark, root, "versions")
+    _publish_first(spark, source_dir, r)
+    return run_list_expired_versions(spark, r, keep).frame
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="courtside.plans.jobs")
     parser.add_argument("job", choices=["stage_all", "catch_up_ingest", "reload_date", "backfill_season",
                                         "refresh_reference_data", "refresh_warehouse",
-                                        "rebuild_warehouse", "nightly_run", "check_warehouse", "publish_dashboard"])
+                                        "rebuild_warehouse", "nightly_run", "check_warehouse", "publish_dashboard",
+                                        "published_changes", "list_expired_versions"])
     parser.add_argument("source_dir")
     parser.add_argument("root")
     parser.add_argument("--as-of")
     parser.add_argument("--date")
     parser.add_argument("--season")
     parser.add_argument("--strict", action="store_true")
+    parser.add_argument("--back", type=int, default=1)
+    parser.add_argument("--keep", type=int, default=3)
     parser.add_argument("--master")
     args = parser.parse_args(argv)
     spark = session.build_session(args.master)
@@ -537,6 +592,8 @@ def main(argv: list[str] | None = None) -> int:
         "nightly_run": lambda: run_nightly(spark, args.source_dir, args.root, args.as_of, args.strict),
         "check_warehouse": lambda: run_check_warehouse(spark, args.root, args.as_of, args.strict),
         "publish_dashboard": lambda: run_publish_dashboard(spark, args.root),
+        "published_changes": lambda: run_published_changes(spark, args.root, args.back),
+        "list_expired_versions": lambda: run_list_expired_versions(spark, args.root, args.keep),
     }
     result = runs[args.job]()
     result.frame.show(50, truncate=False)

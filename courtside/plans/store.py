@@ -8,7 +8,8 @@ then a small manifest is committed that names the current folder of every
 part of every table. The manifest is written under a temporary name and
 renamed into place, so readers see either the previous or the new set of
 tables, never a mix, and a job that dies before the rename leaves the
-published set untouched. Old versions are kept; nothing in a store is deleted.
+published set untouched. Old versions are kept, and :meth:`TableStore.expired`
+names the folders that could go; nothing in a store is deleted.
 
 One writer per store at a time is assumed (jobs of a store run in
 sequence); readers may run at any time.
@@ -20,6 +21,7 @@ import datetime as dt
 import json
 import uuid
 from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,14 @@ BY_SEASON = ("stg_games", "stg_player_box", "dim_games", "fact_player_game_stats
 Parts = dict[str, str]
 
 
+class Expired(NamedTuple):
+    """How many versions of a table stay, and the folders, with their size in bytes, that none of these needs."""
+
+    versions: int
+    folders: list[str]
+    size: int
+
+
 class TableStore:
     """Tables of one store under ``root``."""
 
@@ -50,18 +60,27 @@ class TableStore:
     def _commit_dir(self):
         return self._Path(f"{self.root}/{COMMITS}")
 
-    def _latest(self) -> dict:
-        """The last commit, or an empty one."""
+    def _commits(self) -> list[str]:
+        """File names of all commits, oldest first."""
         folder = self._commit_dir()
-        names = sorted(s.getPath().getName() for s in self._fs.listStatus(folder)
-                       if s.getPath().getName().endswith(".json")) if self._fs.exists(folder) else []
-        if not names:
-            return {"tables": {}, "notes": {}}
-        stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{names[-1]}"))
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(folder)
+                      if s.getPath().getName().endswith(".json")) if self._fs.exists(folder) else []
+
+    def _load(self, name: str) -> dict:
+        stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{name}"))
         text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         stream.close()
         return json.loads(text)
 
+    def _latest(self) -> dict:
+        """The last commit, or an empty one."""
+        names = self._commits()
+        return self._load(names[-1]) if names else {"tables": {}, "notes": {}}
+
+    def history(self, newest: int = 0) -> list[dict[str, Parts]]:
+        """The folders of all tables after every commit, oldest first; only the last ``newest`` commits where that is given."""
+        return [self._load(name)["tables"] for name in self._commits()[-newest:]]
+
     def manifest(self) -> dict[str, Parts]:
         """Table name -> folders of its latest committed version (empty when none)."""
         return self._latest()["tables"]
@@ -70,6 +89,30 @@ class TableStore:
         """What the last writer that left notes said about the tables."""
         return self._latest()["notes"]
 
+    def expired(self, keep: int) -> dict[str, Expired]:
+        """What each table could do without if only its newest ``keep`` versions were wanted.
+
+        A commit makes a new version of the tables that it changes. Seasons
+        that a kept version shares with older ones stay, and folders that are
+        gone already are not named again.
+        """
+        if keep < 1:
+            raise ValueError("at least one version of a table has to stay")
+        versions: dict[str, list[Parts]] = {}
+        for tables in self.history():
+            for name, folders in tables.items():
+                known = versions.setdefault(name, [])
+                if not known or known[-1] != folders:
+                    known.append(folders)
+        found = {}
+        for name, known in versions.items():
+            kept = {folder for version in known[-keep:] for folder in version.values()}
+            old = sorted({folder for version in known[:-keep] for folder in version.values()} - kept)
+            left = [path for path in map(self._Path, old) if self._fs.exists(path)]
+            found[name] = Expired(min(keep, len(known)), [str(path) for path in left],
+                                  sum(self._fs.getContentSummary(path).getLength() for path in left))
+        return found
+
     def _commit(self, tables: dict[str, Parts], notes: dict, version: str) -> None:
         self._fs.mkdirs(self._commit_dir())
         tmp = self._Path(f"{self.root}/{COMMITS}/.{version}.json.tmp")
