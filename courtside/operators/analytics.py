@@ -29,6 +29,16 @@ def mean(col: str | Column) -> Column:
     return F.try_divide(F.sum(col).cast("double"), F.count(col))
 
 
+def _venue() -> Column:
+    return F.when(F.col("is_home"), F.lit("Home")).otherwise(F.lit("Away"))
+
+
+def by_venue_and_whole(facts: DataFrame, entity: str, aggs: list[Column]) -> DataFrame:
+    """Aggregates per entity and season type, both by venue and over all games (``venue`` NULL), from one pass over the facts."""
+    keys = [F.col(entity), F.col("season_type")]
+    return facts.withColumn("venue", _venue()).groupingSets([keys, [*keys, F.col("venue")]], *keys, F.col("venue")).agg(*aggs)
+
+
 def list_teams(dim_teams: DataFrame) -> DataFrame:
     """The team picker: one row per team."""
     return dim_teams.select("team_id", "abbreviation", "full_name", "conference", "division")
@@ -190,8 +200,7 @@ def team_headlines(dim_teams: DataFrame, fact_team: DataFrame) -> DataFrame:
 
 def team_home_away(fact_team: DataFrame) -> DataFrame:
     """Record and mean ratings per team, season type and venue."""
-    venue = F.when(F.col("is_home"), F.lit("Home")).otherwise(F.lit("Away"))
-    return (fact_team.withColumn("venue", venue)
+    return (fact_team.withColumn("venue", _venue())
                      .groupBy("team_id", "season_type", "venue")
                      .agg(F.count(F.lit(1)).alias("games"),
                           F.count_if(F.col("won")).alias("wins"),
@@ -202,6 +211,11 @@ def team_home_away(fact_team: DataFrame) -> DataFrame:
                              "ppg", "off_rating", "def_rating", "net_rating"))
 
 
+def team_summary_and_venues(fact_team: DataFrame) -> DataFrame:
+    """The rows of :func:`team_summary` and, with a ``venue``, those of :func:`team_home_away`."""
+    return by_venue_and_whole(fact_team, "team_id", _team_aggs()).withColumn("win_pct", F.col("wins") * 100.0 / F.col("games"))
+
+
 #: A team's game before it is logged, and what the log adds.
 TEAM_GAME = ["team_id", "season_type", "game_id", "game_date", "opponent", "is_home", "won",
              "pts", "opp_pts", "off_rating", "def_rating", "net_rating", "pace", "true_shooting_pct"]
@@ -299,14 +313,18 @@ def player_season_summary(fact_player: DataFrame, dim_games: DataFrame) -> DataF
 
 def player_home_away(fact_player: DataFrame) -> DataFrame:
     """Per-game scoring, rebounding, assists and true shooting per player, season type and venue."""
-    venue = F.when(F.col("is_home"), F.lit("Home")).otherwise(F.lit("Away"))
-    return (fact_player.withColumn("venue", venue)
+    return (fact_player.withColumn("venue", _venue())
                        .groupBy("player_id", "season_type", "venue")
                        .agg(F.count(F.lit(1)).alias("games"), mean("pts").alias("ppg"),
                             mean("reb").alias("rpg"), mean("ast").alias("apg"),
                             mean("true_shooting_pct").alias("ts_pct")))
 
 
+def player_summary_and_venues(fact_player: DataFrame) -> DataFrame:
+    """The rows of :func:`player_summary` and, with a ``venue``, those of :func:`player_home_away`."""
+    return by_venue_and_whole(fact_player, "player_id", _player_aggs())
+
+
 def player_headlines(dim_players: DataFrame, fact_player: DataFrame) -> DataFrame:
     """Games and per-game means of every player in every season type of the page, at home and away, also where there are no games."""
     listed = dim_players.select("player_id", "player_name", F.explode(F.array(*map(F.lit, PAGE_SEASON_TYPES))).alias("season_type"))

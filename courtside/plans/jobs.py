@@ -422,11 +422,13 @@ def run_publish_dashboard(spark: SparkSession, root: str) -> JobResult:
             "list_teams": analytics.list_teams(wh.dim_teams),
             "list_seasons": analytics.list_seasons(wh.dim_games),
             "qualified_players": analytics.qualified_players(players, wh.dim_players, wh.dim_teams),
-            "team_summary": analytics.team_summary(teams),
-            "team_home_away": analytics.team_home_away(teams),
-            "player_summary": analytics.player_summary(players),
-            "player_home_away": analytics.player_home_away(players),
         }
+        for summary, split, both, facts in [
+                ("team_summary", "team_home_away", analytics.team_summary_and_venues, teams),
+                ("player_summary", "player_home_away", analytics.player_summary_and_venues, players)]:
+            rows = session.stored(both(facts), summary)
+            reports[summary] = rows.where("venue IS NULL").select(*getattr(analytics, summary)(facts).columns)
+            reports[split] = rows.where("venue IS NOT NULL").select(*getattr(analytics, split)(facts).columns)
         changed = game_logs.changed_parts(store, wh.dim_teams, before, now)
         part = wh if changed is None else published_warehouse(spark, root, wh_store.read_all(changed | {""}, now))
         cleared = {}

@@ -41,13 +41,18 @@ def default_team(dim_teams: DataFrame) -> DataFrame:
 
 def team_trends_page(wh: Warehouse, team_id: int | None = None,
                      season_type: str = "regular") -> DataFrame:
-    """Summary, game log with rolling trends, trend series, home/away split and report of one team."""
+    """Headline numbers, summary, game log with rolling trends, trend series, home/away split and report of one team.
+
+    A team without games of the season type has headlines with zero games and no other numbers.
+    """
     pick = (default_team(wh.dim_teams) if team_id is None
             else wh.dim_teams.filter(F.col("team_id") == F.lit(team_id)).select("team_id"))
     facts = _pick(wh.fact_team_game_stats.filter(F.col("season_type") == season_type), pick, "team_id")
     log = analytics.team_game_log(facts, wh.dim_teams)
     sections = [
         _section("team", _pick(wh.dim_teams, pick, "team_id"), "team_id", None),
+        _section("headlines", analytics.team_headlines(_pick(wh.dim_teams, pick, "team_id"), facts).where(
+            F.col("season_type") == season_type), "team_id", None),
         _section("summary", analytics.team_summary(facts), "team_id", None),
         _section("game_log", log, "team_id", "game_no"),
         _section("trend_series", analytics.team_trend_series(log).join(
@@ -62,7 +67,10 @@ def team_trends_page(wh: Warehouse, team_id: int | None = None,
 def player_deep_dive_page(wh: Warehouse, player_id: int | None = None,
                           season_type: str = "regular",
                           min_games: int = analytics.MIN_GAMES) -> DataFrame:
-    """Directory with the leading scorer preselected, then the selected player's sections."""
+    """Directory with the leading scorer preselected, then the selected player's sections.
+
+    A player without games of the season type has headlines with zero games and no other numbers.
+    """
     qualified = analytics.qualified_players(wh.fact_player_game_stats, wh.dim_players,
                                             wh.dim_teams, min_games)
     leader = analytics.leading_scorer(qualified).select("player_id")
@@ -77,6 +85,8 @@ def player_deep_dive_page(wh: Warehouse, player_id: int | None = None,
     seq = log.select("player_id", "game_id", "game_no")
     sections = [
         _section("directory", directory, "player_id", None),
+        _section("headlines", analytics.player_headlines(_pick(wh.dim_players, pick, "player_id"), facts).where(
+            F.col("season_type") == season_type), "player_id", None),
         _section("summary", analytics.player_summary(facts), "player_id", None),
         _section("game_log", log, "player_id", "game_no"),
         _section("trend_series", analytics.player_trend_series(log).join(seq, ["player_id", "game_id"]),

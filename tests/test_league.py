@@ -5,12 +5,13 @@ rating of 110.13, 90 one of 99.12 and 80 one of 88.11.
 """
 
 import datetime as dt
+import json
 from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
 
-from courtside import schemas
+from courtside import schemas, session
 from courtside.operators import quality
 from courtside.operators.warehouse import Warehouse
 from courtside.plans import jobs, landing, reports
@@ -308,8 +309,8 @@ def test_dashboard_tables_come_from_the_published_warehouse(spark, league, tmp_p
     counts = {r["report"]: r["rows"] for r in jobs.publish_dashboard(spark, league, root).collect()}
     assert counts == {"list_teams": 2, "list_seasons": 1, "qualified_players": 0, "team_summary": 2, "team_game_log": 4, "team_home_away": 4,
                       "player_summary": 3, "player_game_log": 5, "player_home_away": 5}
-    shown = jobs.TableStore(spark, f"{root}/dashboard").read("team_summary")
-    assert close(shown.collect()) == close(EXPECTED["team_summary"])
+    for shown in ("team_summary", "team_home_away", "player_summary", "player_home_away"):
+        assert close(jobs.TableStore(spark, f"{root}/dashboard").read(shown).collect()) == close(EXPECTED[shown])
     again = jobs.run_publish_dashboard(spark, root)  # the warehouse is the same, so nothing is written
     assert again.details["written"] == [] and {r["report"]: r["rows"] for r in again.frame.collect()} == counts
     one = jobs.published_warehouse(spark, root).only(team_id=2, season_type="regular", season="2025-26")
@@ -318,3 +319,15 @@ def test_dashboard_tables_come_from_the_published_warehouse(spark, league, tmp_p
     for report in ("list_teams", "team_summary", "player_summary"):
         assert close(getattr(reports, report)(spark, jobs.published_warehouse(spark, root)).collect()) == close(EXPECTED[report])
     assert {r["team_id"] for r in reports.team_game_log(spark, one).collect()} == {2}
+
+
+def test_page_headlines_hold_rates_and_zeros(spark, league):
+    wh = landing.warehouse_from_feeds(spark, league).stored(session.stored)
+
+    def headlines(page, *args):
+        return [json.loads(r["row"]) for r in page(spark, wh, *args).where("section = 'headlines'").collect()]
+
+    [team], [idle] = headlines(reports.team_trends_page, 1), headlines(reports.team_trends_page, 1, "playoffs")
+    assert (team["record"], team["win_rate"], idle["record"], idle["games"]) == ("2–0", 100.0, "0–0", 0) and "win_rate" not in idle
+    [scorer], [rested] = (headlines(reports.player_deep_dive_page, 21, kind, 1) for kind in ("regular", "playoffs"))
+    assert (scorer["games"], scorer["home_ppg"], rested["games"]) == (2, 20.0, 0) and round(scorer["away_ts_percent"], 6) == 56.31

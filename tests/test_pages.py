@@ -8,7 +8,7 @@ def test_team_page_holds_every_section_of_one_team(spark, data_root):
     src = os.path.join(data_root, "sf0.001")
     page = reports.team_trends_page(spark, src).collect()
     sections = {r["section"] for r in page}
-    assert sections == {"team", "summary", "game_log", "trend_series", "home_away", "report"}
+    assert sections == {"team", "headlines", "summary", "game_log", "trend_series", "home_away", "report"}
     assert len({r["entity_id"] for r in page}) == 1
     log = sorted(json.loads(r["row"])["game_no"] for r in page if r["section"] == "game_log")
     assert log == list(range(1, len(log) + 1))
