@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courtside.llm.common import give_back
 from courtside.llm.words import coded_words, replaced, slices
 from courtside.session import stored
 
@@ -31,6 +32,8 @@ PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else 32 if b == 9 else b + 32 if
 FILTER_BITS = 1 << 27
 #: Bits that a row of the filter holds on its way through Spark.
 ROW_BITS = 1 << 15
+#: Bytes of text whose phrases are counted together, unless one text is longer. Counting takes some 50 times that memory.
+COUNTED = 1 << 22
 #: Parts that a language's phrases are dealt to before the final ranking.
 PARTS = 64
 
@@ -69,11 +72,17 @@ class Phrases:
                                           ["lang", "size", "phrase", "n"])
 
 
-def _pair_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _counted_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of rows that are counted together; memory freed meanwhile goes back to the system."""
     for batch in batches:
-        for part in slices(batch, "text"):
-            keys, n = np.unique(Phrases(part).pairs()[1], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
+        yield from slices(batch, "text", COUNTED)
+        give_back()
+
+
+def _pair_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in _counted_together(batches):
+        keys, n = np.unique(Phrases(part).pairs()[1], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
 def frequent_pairs(docs: DataFrame, least: int) -> np.ndarray:
@@ -93,20 +102,19 @@ def _streams(bits) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = bits.value
-        for batch in batches:
-            for part in slices(batch, "text"):
-                found = Phrases(part)
-                many = len(found.words)
-                single = found.lang * many + found.codes
-                yield found.counted(single, np.arange(len(single)), 1)
-                at, keys = found.pairs()
-                bit = (keys.view(np.int64) % FILTER_BITS)
-                at = at[held[bit // 8] >> (bit % 8).astype(np.uint8) & 1 == 1]
-                pairs = single[at] * many + found.codes[at + 1]
-                yield found.counted(pairs, at, 2)
-                _, pair = np.unique(pairs, return_inverse=True)
-                follows = np.flatnonzero(at[1:] == at[:-1] + 1)  # both pairs of a triple, so in one piece
-                yield found.counted(pair[follows] * many + found.codes[at[follows] + 2], at[follows], 3)
+        for part in _counted_together(batches):
+            found = Phrases(part)
+            many = len(found.words)
+            single = found.lang * many + found.codes
+            yield found.counted(single, np.arange(len(single)), 1)
+            at, keys = found.pairs()
+            bit = (keys.view(np.int64) % FILTER_BITS)
+            at = at[held[bit // 8] >> (bit % 8).astype(np.uint8) & 1 == 1]
+            pairs = single[at] * many + found.codes[at + 1]
+            yield found.counted(pairs, at, 2)
+            _, pair = np.unique(pairs, return_inverse=True)
+            follows = np.flatnonzero(at[1:] == at[:-1] + 1)  # both pairs of a triple, so in one piece
+            yield found.counted(pair[follows] * many + found.codes[at[follows] + 2], at[follows], 3)
 
     return run
 
