@@ -150,3 +150,16 @@ def test_changes_since_a_moment(spark, data_root, league):
         want = {(k, "added" if k not in states[0] else "removed" if k not in states[1] else "changed")
                 for k in states[0].keys() | states[1].keys() if states[0].get(k) != states[1].get(k)}
         assert {(r["row_key"], r["change"]) for r in found if r["table_name"] == table} == want
+
+
+def test_only_games_with_new_documents_are_compared(spark, data_root, monkeypatch):
+    source = os.path.join(data_root, "sf0.001")
+    since = dt.datetime(2026, 2, 1)
+    states = []
+    monkeypatch.setattr(reports.changes, "warehouse_changes", lambda old, new: states.extend([old, new]))
+    reports.warehouse_changes(spark, source, since)
+    cands = landing.candidates(spark, source)
+    listed = {r["game_id"] for t in ("stg_games", "stg_player_box")
+              for r in cands[t].rows.where(cands[t].rows["src_landed_at"] >= since).select("game_id").distinct().collect()}
+    compared = {r["game_id"] for wh in states for r in wh.fact_player_game_stats.select("game_id").distinct().collect()}
+    assert compared and compared <= listed
