@@ -99,3 +99,12 @@ def test_merge_is_order_free_and_replay_changes_nothing(spark, tmp_path):
     for df in (forward, backward, again):
         assert [r["pts"] for r in df.collect()] == [104]
     assert again.select("ingested_at").first()[0] == stored.select("ingested_at").first()[0]
+
+
+def test_statistics_of_staged_lines_are_not_looked_up_by_name(spark):
+    g = "0022500005"
+    docs = frame(spark, "boxscore_feed", [box_doc(1, g, box_payload(g, 1, 2, [player(11, "Ann", "Lee")], []))])
+    rows = staging.box_candidates(docs).rows
+    assert [(r["pts"], r["minutes"]) for r in rows.collect()] == [(10, "30:00")]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "element_at" not in plan.split("Generate")[0]
