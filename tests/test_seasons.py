@@ -2,9 +2,9 @@
 
 import pytest
 
-from courtside import schemas
+from courtside import schemas, session
 from courtside.operators import quality, staging
-from courtside.plans import jobs, landing
+from courtside.plans import jobs, landing, merging
 
 from builders import T0, box_doc, box_payload, frame, player, scoreboard_doc, team_line
 
@@ -120,3 +120,12 @@ def test_warnings_fail_a_strict_run_only(spark, strict, severity, failed):
     report = spark.createDataFrame([("a", "error", 0, ""), ("b", severity, 3, "")], "check_name string, severity string, violations long, detail string")
     found = {r["check_name"]: (r["status"], r["run_failed"]) for r in quality.quality_verdict(report, strict).collect()}
     assert found == {"a": ("PASS", failed), "b": ("WARN" if severity == "warning" else "FAIL", failed)}
+
+
+def test_a_first_load_is_grouped_by_key_once(spark, source, tmp_path):
+    staged, _ = jobs.stores(spark, str(tmp_path / "root"))
+    incoming = session.stored(merging.latest(landing.candidates(spark, source)["stg_games"].rows, "stg_games"), "incoming")
+    found = merging.changed_parts(staged, "stg_games", incoming)
+    assert found.count() == 4
+    assert "Aggregate" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert merging.changed_parts(staged, "stg_games", incoming.limit(0)) is None
