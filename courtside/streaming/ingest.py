@@ -22,7 +22,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courtside.operators import staging
 from courtside.plans import merging
 from courtside.plans.store import TableStore
 from courtside.sources import feeds
@@ -48,7 +47,7 @@ def merge_documents(store: TableStore, table: str, docs: DataFrame) -> int:
 
     Returns the number of documents rejected in the batch.
     """
-    cand = staging.CANDIDATES[table][1](docs).stored()
+    cand = merging.decoded(table, docs)
     dates = merging.document_dates(docs, cand) if table == "stg_games" else None
     return merging.merge_into(store, {table: cand.rows}, [cand.rejects], dates)
 

@@ -2,7 +2,7 @@ import datetime as dt
 
 
 from courtside.operators import staging
-from courtside.plans import landing
+from courtside.plans import landing, merging
 
 from builders import (GAME_HEADERS, T0, box_doc, box_payload, frame, player, scoreboard_doc,
                       team_line)
@@ -108,3 +108,34 @@ def test_statistics_of_staged_lines_are_not_looked_up_by_name(spark):
     assert [(r["pts"], r["minutes"]) for r in rows.collect()] == [(10, "30:00")]
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "element_at" not in plan.split("Generate")[0]
+
+
+def test_numbers_written_as_text_stage_like_json_numbers(spark):
+    g = "0022500006"
+    as_numbers, as_text, odd = (player(11, "Ann", "Lee") for _ in range(3))
+    as_text["personId"] = " 11 "
+    as_text["statistics"] = {k: str(v) for k, v in as_text["statistics"].items()}
+    odd["statistics"]["plusMinusPoints"] = "three"
+    docs = [box_doc(i, g, box_payload(g, 1, 2, [p], [], home_pts=10)) for i, p in enumerate((as_numbers, as_text, odd), 1)]
+    found = staging.box_candidates(frame(spark, "boxscore_feed", docs))
+    rows = {r["src_feed_id"]: r.asDict() | {"src_feed_id": 0, "src_landed_at": 0} for r in found.rows.collect()}
+    assert set(rows) == {1, 2} and rows[1] == rows[2] and str(rows[1]["plus_minus"]) == "3.00"
+    assert [(r["feed_id"], r["reason"]) for r in found.rejects.collect()] == [(3, "invalid_value")]
+    plan = found.tagged._jdf.queryExecution().optimizedPlan().toString()
+    assert "fieldGoalsMade,IntegerType" in plan  # numbers are read as such and not by way of text
+
+
+def test_latest_lines_carry_only_the_columns_that_are_read(spark):
+    docs = frame(spark, "boxscore_feed", [box_doc(1, "1", box_payload("1", 1, 2, [player(11, "Ann", "Lee")], []))])
+    lines = staging.box_candidates(docs).stored().rows
+    plan = staging.keep_latest(lines, ["game_id", "player_id"]).select("game_id", "minutes")._jdf.queryExecution().optimizedPlan().toString()
+    assert "first_name" not in plan.split("Relation")[0]
+
+
+def test_stored_increment_holds_the_last_line_of_a_player_and_every_rejected_document_once(spark):
+    g = "0022500007"
+    versions = [box_doc(i, g, box_payload(g, 1, 2, [player(11, "Ann", "Lee", pts=i)], [])) for i in (1, 2)]
+    bad = box_doc(3, g, "{")  # made up: a payload that was cut off
+    found = merging.decoded("stg_player_box", frame(spark, "boxscore_feed", [*versions, bad, bad]))
+    assert sorted((r["src_feed_id"], r["pts"]) for r in found.tagged.collect()) == [(2, 2), (3, None)]
+    assert [r["pts"] for r in found.rows.collect()] == [2] and found.rejects.count() == 1
