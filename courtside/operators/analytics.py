@@ -373,6 +373,11 @@ def player_game_log(fact_player: DataFrame, dim_games: DataFrame, dim_teams: Dat
     return game_log_windows(player_games(fact_player, dim_games, dim_teams), **PLAYER_WINDOWS).select(*PLAYER_LOG)
 
 
+#: The part of a player's log that the trend series show.
+PLAYER_TREND_GAME = ["player_id", "season_type", "game_id", "game_date", "reb", "ast"]
+PLAYER_TREND_WINDOWS = PLAYER_WINDOWS | {"rolling": {"roll_reb": "reb", "roll_ast": "ast"}}
+
+
 def player_trend_series(player_log: DataFrame) -> DataFrame:
     """Rolling rebounds and assists in long form, NULLs kept."""
     wide = player_log.select("player_id", "season_type", "game_id", "game_date",

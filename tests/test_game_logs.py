@@ -4,11 +4,14 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from courtside import session
 from courtside.operators import analytics
 from courtside.operators.warehouse import Warehouse
-from courtside.plans import game_logs
+from courtside.plans import game_logs, reports
 from courtside.plans.store import TableStore
 
+from builders import box_doc, box_payload, frame, player, scoreboard_doc, team_line
+
 TEAM, OTHER = game_logs.LOGS[0], {1: 2, 2: 1}
 
 
@@ -55,3 +58,23 @@ def test_a_log_grows_from_the_first_changed_game(spark, tmp_path):
     assert refresh(games, {"25"}) == night and set(store.manifest()[TEAM.name]) == {"24"}  # a season taken back
     assert refresh(games, None, names=("AAA", "BBX")) == dt.date(2024, 12, 10)
     assert refresh(games | {("0022400099", None): 88}, {"24"}) is None  # a game without a date comes first
+
+
+def test_player_trends_store_only_what_they_show(spark, tmp_path, monkeypatch):
+    g, lines = "0022500001", [player(11, "Ann", "Lee"), player(12, "Bo", "Ng")]
+    games = [scoreboard_doc(1, [team_line(g, 1, "AAA", "AAA vs. BBB", "W", 100), team_line(g, 2, "BBB", "BBB @ AAA", "L", 90)])]
+    landed = {"scoreboard_feed": games, "boxscore_feed": [box_doc(1, g, box_payload(g, 1, 2, lines, []))], "standings_feed": [], "roster_feed": []}
+    for feed, rows in landed.items():
+        frame(spark, feed, rows).write.parquet(f"{tmp_path}/{feed}.parquet")
+    written, write = {}, session.stored
+
+    def stored(df, purpose):
+        written[purpose] = df.columns
+        return write(df, purpose)
+
+    monkeypatch.setattr(session, "stored", stored)
+    found = reports.player_trend_series(spark, str(tmp_path))
+    assert "fact_player_game_stats" not in written and "stg_player_box" not in written
+    assert written["player_games"] == ["player_id", "season_type", "game_id", "game_date", "reb", "ast"]
+    log = reports.player_game_log(spark, str(tmp_path))
+    assert sorted(found.collect()) == sorted(analytics.player_trend_series(log).collect()) and found.count() == 4
