@@ -47,9 +47,7 @@ def merge_documents(store: TableStore, table: str, docs: DataFrame) -> int:
 
     Returns the number of documents rejected in the batch.
     """
-    cand = merging.decoded(table, docs)
-    dates = merging.document_dates(docs, cand) if table == "stg_games" else None
-    return merging.merge_into(store, {table: cand.rows}, [cand.rejects], dates)
+    return merging.load(store, {table: docs})[0]
 
 
 def catch_up(spark: SparkSession, landing: dict[str, str], store: TableStore,
