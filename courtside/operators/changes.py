@@ -23,6 +23,21 @@ def _changed_rows(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
         F.col("change").isNotNull())
 
 
+def _one_sided(table: str, rows: DataFrame, change: str) -> DataFrame:
+    """Every key of a table that only one state has; no other column is read."""
+    key = schemas.WAREHOUSE_KEYS[table]
+    return rows.select(*key).distinct().select(F.lit(table).alias("table_name"), F.concat_ws("/", *key).alias("row_key"), F.lit(change).alias("change"))
+
+
+def table_changes(table: str, old: DataFrame | None, new: DataFrame | None) -> DataFrame | None:
+    """The changed rows of one table, which either state may lack; None where both do."""
+    if old is not None and new is not None:
+        return _changed_rows(table, old, new)
+    if old is not None:
+        return _one_sided(table, old, "removed")
+    return None if new is None else _one_sided(table, new, "added")
+
+
 def warehouse_changes(old: Warehouse, new: Warehouse) -> DataFrame:
     """Every row that one state of the warehouse has more, less or otherwise than the other: table, key as text, change."""
     return reduce(DataFrame.unionByName, (_changed_rows(name, old.table(name), new.table(name)) for name in Warehouse.NAMES))

@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from courtside import schemas
+from courtside.operators import changes
 from courtside.plans import jobs
 from courtside.plans.store import TableStore
 
@@ -63,3 +65,10 @@ def test_versions_of_an_empty_root(spark, tmp_path):
         TableStore(spark, str(tmp_path)).expired(0)
     with pytest.raises(ValueError):
         jobs.run_published_changes(spark, str(tmp_path), back=0)
+
+
+def test_a_table_that_one_state_lacks_is_listed_by_its_keys_alone(spark):
+    teams = spark.range(1, 3).select(F.col("id").alias("team_id"), F.raise_error(F.lit("only keys are needed")).cast("string").alias("full_name"))
+    for old, new, change in [(None, teams, "added"), (teams, None, "removed")]:
+        assert sorted(changes.table_changes("dim_teams", old, new).collect()) == [("dim_teams", "1", change), ("dim_teams", "2", change)]
+    assert changes.table_changes("dim_teams", None, None) is None
